@@ -1,0 +1,12 @@
+from riverbed.plans import behavior
+from tests.oracle import assert_same
+
+
+def test_hot_items_matches_sql(spark, sf_small):
+    n = assert_same(behavior.hot_items(spark, sf_small), behavior.HOT_ITEMS_SQL, sf_small)
+    assert n > 0
+
+
+def test_hot_items_report_matches_sql(spark, sf_small):
+    df = behavior.hot_items_report(spark, sf_small)
+    assert assert_same(df, behavior.HOT_ITEMS_REPORT_SQL, sf_small) > 0
