@@ -27,7 +27,10 @@ SPACE_CHAR = "[ \\t\\n\\x0B\\f\\r]"
 
 MODES = ("words", "raw", "fields", "whitespace")
 
-_EMPTY = F.array().cast("array<string>")
+
+def empty_strings() -> Column:
+    """An empty ``ARRAY<STRING>``."""
+    return F.array().cast("array<string>")
 
 
 def _split_drop_trailing(line: Column, piece_sep: str, run_sep: str) -> Column:
@@ -37,7 +40,7 @@ def _split_drop_trailing(line: Column, piece_sep: str, run_sep: str) -> Column:
     yields no piece at all.
     """
     stripped = F.regexp_replace(line, run_sep + "\\z", "")
-    return F.when(stripped == "", _EMPTY).otherwise(F.split(stripped, piece_sep, -1))
+    return F.when(stripped == "", empty_strings()).otherwise(F.split(stripped, piece_sep, -1))
 
 
 def tokens(line: Column | str, mode: str = "fields") -> Column:
