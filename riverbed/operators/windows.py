@@ -60,3 +60,41 @@ def sliding_counts(
         "__n",
     )
     return fanned.groupBy(*keys, "window_end_ms").agg(F.sum("__n").cast("bigint").alias(count_col))
+
+
+def count_windows(
+    df: DataFrame, keys: Sequence[str], position: str, size: int, aggs: Sequence[Column]
+) -> DataFrame:
+    """Tumbling count windows: per key, rows ``size*g + 1 .. size*(g + 1)`` of
+    the 1-based ``position``; only full windows are kept. ``window_index`` is ``g``."""
+    grouped = (
+        df.withColumn("window_index", F.floor((F.col(position) - 1) / F.lit(size)).cast("bigint"))
+        .groupBy(*keys, "window_index")
+        .agg(F.count(F.lit(1)).alias("__n"), *aggs)
+    )
+    return grouped.where(F.col("__n") == size).drop("__n")
+
+
+def sliding_count_windows(
+    df: DataFrame, keys: Sequence[str], position: str, size: int, slide: int, aggs: Sequence[Column]
+) -> DataFrame:
+    """Every ``slide`` rows of a key, aggregates over its last ``size`` rows.
+
+    Row ``k`` belongs to the firings ``e`` (multiples of ``slide``) with
+    ``k <= e <= k + size - 1``; the rows fan out to those firings and are
+    aggregated per ``(key, e)`` in parallel, so a hot key is not one task.
+    A firing exists only if row ``e`` itself exists.
+    """
+    if size % slide:
+        raise ValueError("count window size must be a multiple of the slide")
+    k = F.col(position)
+    first = F.ceil(k / F.lit(slide)).cast("bigint") * F.lit(slide)
+    fanned = df.withColumn(
+        "__fire", F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide).cast("bigint")))
+    )
+    grouped = fanned.groupBy(*keys, "__fire").agg(F.max(k).alias("__last"), *aggs)
+    return (
+        grouped.where(F.col("__last") == F.col("__fire"))
+        .drop("__last")
+        .withColumnRenamed("__fire", position)
+    )

@@ -27,11 +27,25 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     rel = con.sql(sql)
     cols = rel.columns
+    exprs = []
+    for c, t in zip(cols, rel.types):
+        q = '"' + c + '"'
+        exprs.append(f"epoch_us({q}) AS {q}" if str(t).startswith("TIMESTAMP") else q)
+    rel = rel.select(", ".join(exprs))
     return cols, [tuple(_norm(v) for v in row) for row in rel.fetchall()]
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    rows = df.collect()
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (TimestampType, TimestampNTZType)):
+            cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    rows = df.select(*cols).collect()
     return df.columns, [tuple(_norm(v) for v in r) for r in rows]
 
 

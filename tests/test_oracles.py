@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from riverbed.plans import behavior, students
+from riverbed.plans import behavior, events, students
 from tests.oracle import assert_same
 
 CASES = [
@@ -27,12 +27,52 @@ CASES = [
     ("rolling_min", students.rolling_min_job, students.ROLLING_MIN_SQL),
     ("rolling_max", students.rolling_max_job, students.ROLLING_MAX_SQL),
     ("union_rolling_reduce", students.union_rolling_reduce, students.UNION_ROLLING_REDUCE_SQL),
+    ("decode_event_log", events.decode_event_log, events.DECODE_EVENT_LOG_SQL),
+    ("tumbling_window", events.tumbling_window, events.TUMBLING_WINDOW_SQL),
+    ("window_summary", events.window_summary, events.WINDOW_SUMMARY_SQL),
+    ("window_sorted_events", events.window_sorted_events, events.WINDOW_SORTED_EVENTS_SQL),
+    ("window_report", events.window_report, events.WINDOW_REPORT_SQL),
+    ("window_builtin_aggs", events.window_builtin_aggs, events.WINDOW_BUILTIN_AGGS_SQL),
+    ("window_fold", events.window_fold, events.WINDOW_FOLD_SQL),
+    ("count_window_tumbling", events.count_window_tumbling, events.COUNT_WINDOW_TUMBLING_SQL),
+    ("count_window_sliding", events.count_window_sliding, events.COUNT_WINDOW_SLIDING_SQL),
+    ("window_early_results", events.window_early_results, events.WINDOW_EARLY_RESULTS_SQL),
+    ("window_keep_last", events.window_keep_last, events.WINDOW_KEEP_LAST_SQL),
+    ("late_rows_drop", events.late_rows_drop, events.LATE_ROWS_DROP_SQL),
+    ("late_rows_side_output", events.late_rows_side_output, events.LATE_ROWS_SIDE_OUTPUT_SQL),
+    ("late_rows_allowed", events.late_rows_allowed, events.LATE_ROWS_ALLOWED_SQL),
+    ("late_rows_per_window_report", events.late_rows_per_window_report, events.LATE_ROWS_PER_WINDOW_REPORT_SQL),
+    ("out_of_order_windows_table", events.out_of_order_windows_table, events.OUT_OF_ORDER_WINDOWS_SQL),
+    ("event_time_bounded_disorder", events.event_time_bounded_disorder, events.EVENT_TIME_BOUNDED_DISORDER_SQL),
+    ("arrival_time_stamp", events.arrival_time_stamp_clocked, events.ARRIVAL_TIME_STAMP_SQL),
+    ("window_count", behavior.window_count, behavior.WINDOW_COUNT_SQL),
+    ("window_top_n", behavior.window_top_n, behavior.WINDOW_TOP_N_SQL),
+    ("sliding_window", behavior.sliding_window, behavior.SLIDING_WINDOW_SQL),
+    ("category_hot_items", behavior.category_hot_items, behavior.CATEGORY_HOT_ITEMS_SQL),
+    ("session_window", behavior.session_window, behavior.SESSION_WINDOW_SQL),
+    ("session_window_dynamic", behavior.session_window_dynamic, behavior.SESSION_WINDOW_DYNAMIC_SQL),
+    ("user_session_summary", behavior.user_session_summary, behavior.USER_SESSION_SUMMARY_SQL),
+    ("behavior_funnel_windows", behavior.behavior_funnel_windows, behavior.BEHAVIOR_FUNNEL_WINDOWS_SQL),
+    ("custom_window_assign", behavior.custom_window_assign, behavior.CUSTOM_WINDOW_ASSIGN_SQL),
+    ("window_join", behavior.window_join_job, behavior.WINDOW_JOIN_SQL),
+    ("window_cogroup", behavior.window_cogroup_job, behavior.WINDOW_COGROUP_SQL),
+    ("dedup_replayed_events", behavior.dedup_replayed_events, behavior.DEDUP_REPLAYED_EVENTS_SQL),
+    ("event_time_ascending", behavior.event_time_ascending, behavior.EVENT_TIME_ASCENDING_SQL),
+    ("project_positions", behavior.project_positions, behavior.PROJECT_POSITIONS_SQL),
+    ("connect_shared_state", behavior.connect_shared_state, behavior.CONNECT_SHARED_STATE_SQL),
+    ("behavior_log_ingest", behavior.behavior_log_ingest, behavior.BEHAVIOR_LOG_INGEST_SQL),
+    ("keyed_buffer_flush", behavior.keyed_buffer_flush, behavior.KEYED_BUFFER_FLUSH_SQL),
 ]
 
 
+#: Results that are empty on the small tables: no key reaches 10 rows in a minute.
+MAY_BE_EMPTY = {"window_early_results"}
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_regular(spark, sf_small, name, job, sql):
-    assert assert_same(job(spark, sf_small), sql, sf_small) > 0
+    n = assert_same(job(spark, sf_small), sql, sf_small)
+    assert n > 0 or name in MAY_BE_EMPTY
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
