@@ -71,6 +71,15 @@ def _json_int(payload: Column, path: str) -> Column:
     )
 
 
+def _json_has_int(payload: Column, path: str) -> Column:
+    """True when the field is a JSON integer or a string of ASCII digits."""
+    kind = F.schema_of_variant(F.variant_get(payload, path, "variant"))
+    as_text = F.try_variant_get(payload, path, "string")
+    return F.coalesce(
+        kind.isin(*_INTEGER_VARIANTS) | ((kind == "STRING") & as_text.rlike("^[0-9]+$")), F.lit(False)
+    )
+
+
 def _json_string(payload: Column, path: str) -> Column:
     kind = F.schema_of_variant(F.variant_get(payload, path, "variant"))
     return F.when(kind == "STRING", F.try_variant_get(payload, path, "string"))
@@ -83,6 +92,7 @@ def check_in_columns(value: Column | str = "value") -> list[Column]:
     JSON object; then every field is null. Fields are matched by exact key:
     ``id`` and ``age`` default to 0 when missing or not an integer,
     ``checkInTime`` is epoch milliseconds, ``successTimeStamp`` stays BIGINT.
+    ``has_id`` tells whether the payload carried an integer id.
     """
     if isinstance(value, str):
         value = F.col(value)
@@ -98,4 +108,5 @@ def check_in_columns(value: Column | str = "value") -> list[Column]:
         _json_string(obj, "$.address").alias("address"),
         F.timestamp_millis(F.try_variant_get(obj, "$.checkInTime", "bigint")).alias("check_in_time"),
         F.try_variant_get(obj, "$.successTimeStamp", "bigint").alias("success_ts_ms"),
+        F.coalesce(_json_has_int(obj, "$.id"), F.lit(False)).alias("has_id"),
     ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from riverbed.plans import behavior, events, students
+from riverbed.plans import behavior, check_ins, events, kv, students, text
 from tests.oracle import assert_same
 
 CASES = [
@@ -62,6 +62,22 @@ CASES = [
     ("connect_shared_state", behavior.connect_shared_state, behavior.CONNECT_SHARED_STATE_SQL),
     ("behavior_log_ingest", behavior.behavior_log_ingest, behavior.BEHAVIOR_LOG_INGEST_SQL),
     ("keyed_buffer_flush", behavior.keyed_buffer_flush, behavior.KEYED_BUFFER_FLUSH_SQL),
+    ("decode_json_messages", check_ins.decode_json_messages, check_ins.DECODE_JSON_MESSAGES_SQL),
+    ("keyed_sliding_counts", check_ins.keyed_sliding_counts, check_ins.KEYED_SLIDING_COUNTS_SQL),
+    ("window_all_rows", check_ins.window_all_rows, check_ins.WINDOW_ALL_ROWS_SQL),
+    ("window_all_batches", check_ins.window_all_batches, check_ins.WINDOW_ALL_BATCHES_SQL),
+    ("check_in_delivery_lag", check_ins.check_in_delivery_lag, check_ins.CHECK_IN_DELIVERY_LAG_SQL),
+    ("student_latest_table", check_ins.student_latest_table, check_ins.STUDENT_LATEST_UPSERT_SQL),
+    ("connect_flatmap", check_ins.connect_flatmap, check_ins.CONNECT_FLATMAP_SQL),
+    ("kv_current_table", kv.kv_current_table, kv.KV_CURRENT_STATE_SQL),
+    ("kv_snapshot_sample", kv.kv_snapshot_sample, kv.KV_SNAPSHOT_SAMPLE_SQL),
+    ("flatmap_tokens", text.flatmap_tokens, text.FLATMAP_TOKENS_SQL),
+    ("word_count_running_table", text.word_count_running_table, text.WORD_COUNT_RUNNING_SQL),
+    ("word_count_running_raw", text.word_count_running_raw, text.WORD_COUNT_RUNNING_RAW_SQL),
+    ("word_count_sliding_table", text.word_count_sliding_table, text.WORD_COUNT_SLIDING_SQL),
+    ("window_reduce", text.window_reduce, text.WINDOW_REDUCE_SQL),
+    ("word_count_sliding_top", text.word_count_sliding_top, text.WORD_COUNT_SLIDING_TOP_SQL),
+    ("sliding_window_arrival_table", text.sliding_window_arrival_table, text.SLIDING_WINDOW_ARRIVAL_SQL),
 ]
 
 
