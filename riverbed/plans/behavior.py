@@ -380,6 +380,21 @@ def keyed_buffer_flush(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-window item counts of the hot items job, released per window."""
     return buffered_window_release(item_view_counts(_log(spark, base_dir)))
 
+
+#: JSON field names of a published action, in message order, and their columns.
+ACTION_JSON_FIELDS = {"userId": "user_id", "itemId": "item_id", "categoryId": "category_id", "behavior": "behavior", "timestamp": "ts_s"}
+
+
+def sink_topic_json(spark: SparkSession, base_dir: str, topic: str = "user_behavior", folder: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish every action as a JSON message with a null key, then read the
+    topic back (from the topic folder; a broker is read with the topic source)."""
+    from riverbed.sinks import topic as topic_sink
+
+    folder = folder or scratch_path(spark, "topics")
+    messages = topic_sink.json_messages(_log(spark, base_dir), ACTION_JSON_FIELDS)
+    topic_sink.publish(messages, topic, bootstrap_servers=bootstrap_servers, folder=folder)
+    return topic_sink.read_topic_folder(spark, folder, topic)
+
 HOT_ITEMS_SQL = """
 WITH views AS (
   SELECT item_id, ts_s * 1000 AS t FROM user_behavior
