@@ -105,3 +105,50 @@ def test_sink_topic_json_round_trip(spark, sf_small, scratch):
         got[tuple(obj.get(k) for k in ("userId", "itemId", "categoryId", "behavior", "timestamp"))] += 1
     src = duckdb.sql(f"SELECT user_id, item_id, category_id, behavior, ts_s FROM '{sf_small}/user_behavior.parquet'").fetchall()
     assert got == Counter(tuple(r) for r in src)
+
+
+def test_multi_input_windows_wait_for_slower_feed(spark, scratch):
+    """A far-ahead sensor feed cannot close a window the lagging behaviour feed still holds open."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from riverbed.streaming.multi_input import start_multi_input_windows
+
+    t0 = 1_800_000_000  # made-up epoch seconds, on a minute boundary
+    sensor_dir, behavior_dir, root = (os.path.join(scratch, n) for n in ("sensor", "behavior", "out"))
+    os.makedirs(sensor_dir)
+    os.makedirs(behavior_dir)
+    utc = dt.timezone.utc
+
+    def sensor(name, rows):
+        pq.write_table(pa.table({
+            "seq": pa.array([s for s, _ in rows], pa.int64()),
+            "arrival_ts": pa.array([dt.datetime.fromtimestamp(t0, utc)] * len(rows), pa.timestamp("us", tz="UTC")),
+            "line": pa.array([f"s1,{(t0 + off) * 1000}" for _, off in rows]),
+        }), os.path.join(sensor_dir, name))
+
+    def behavior(name, rows):
+        pq.write_table(pa.table({
+            "seq": pa.array([s for s, _ in rows], pa.int64()), "user_id": pa.array([1] * len(rows), pa.int64()),
+            "item_id": pa.array([2] * len(rows), pa.int64()), "category_id": pa.array([3] * len(rows), pa.int32()),
+            "behavior": pa.array(["pv"] * len(rows)), "ts_s": pa.array([t0 + off for _, off in rows], pa.int64()),
+        }), os.path.join(behavior_dir, name))
+
+    def run():
+        s = spark.readStream.schema(SCHEMAS["event_lines"]).parquet(sensor_dir)
+        b = spark.readStream.schema(SCHEMAS["user_behavior"]).parquet(behavior_dir)
+        start_multi_input_windows(s, b, root).awaitTermination()
+        path = os.path.join(root, "windows")
+        if not os.path.exists(path):
+            return set()
+        return {(r["feed"], int(r["window_start"].timestamp()), r["n"]) for r in spark.read.parquet(path).collect()}
+
+    sensor("a.parquet", [(0, 10), (1, 1800)])
+    behavior("a.parquet", [(0, 20)])
+    assert run() == set()
+    # After a restart every feed must report again before the watermark moves.
+    sensor("b.parquet", [(2, 1900)])
+    behavior("b.parquet", [(1, 600)])
+    assert run() == {("sensor", t0, 1), ("behavior", t0, 1)}
