@@ -303,7 +303,14 @@ def project_positions(spark: SparkSession, base_dir: str, positions=(1, 3)) -> D
     return rec.project_positions(_log(spark, base_dir), positions, keep=["seq"])
 
 
-def distinct_users_per_item_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+#: Relative standard deviation of the distinct-viewer sketch. At 0.02 a 15%
+#: error is 7.5 standard deviations, so the bound holds over millions of
+#: groups, while a group's registers stay at about 3 KB (0.01 needs 12 KB and
+#: was 3x slower; 0.04 already broke the 15% bound on small groups).
+DISTINCT_RSD = 0.02
+
+
+def distinct_users_per_item_approx(spark: SparkSession, base_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per item and hour: exact views and a HyperLogLog estimate of distinct viewers."""
     views = _timed(page_views(_log(spark, base_dir)))
     out = views.groupBy("item_id", floor_to(F.col("t"), HOUR_MS).alias("__h")).agg(
