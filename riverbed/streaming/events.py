@@ -70,7 +70,7 @@ def _process(snaps: BatchSnapshots):
             batch_max = events.agg(F.max("ts_ms")).first()[0]
             known = [v for v in (carry, batch_max) if v is not None]
             new_max = max(known) if known else None
-            c = _classify(events, carry)
+            c = _classify(events, carry).persist()
             snaps.write("late", batch_id, c.where(~F.col("accepted")).select("seq", "key", "ts_ms", "window_end_ms", "watermark_before_ms"))
             parts = _partials(c.where("accepted"))
             prev_open = snaps.read("open", batch_id - 1)
@@ -86,6 +86,7 @@ def _process(snaps: BatchSnapshots):
             snaps.write("open", batch_id, still_open)
             snaps.write_carry(batch_id, new_max)
             merged.unpersist()
+            c.unpersist()
             events.unpersist()
         finally:
             batch.unpersist()
