@@ -66,3 +66,14 @@ def union_all(inputs: Sequence[DataFrame], name: str = "input") -> DataFrame:
     for d in tagged[1:]:
         out = out.unionByName(d)
     return out
+
+
+def even_to_records(df: DataFrame, n: str, mask: str) -> DataFrame:
+    """Zero or one record per number: an even ``n`` becomes
+    ``(id=n, name='name<n>', age=n, address=mask)``; odd and null ``n`` give none."""
+    return df.where(F.col(n) % 2 == 0).select(
+        F.col(n).cast("int").alias("id"),
+        F.concat(F.lit("name"), F.col(n).cast("string")).alias("name"),
+        F.col(n).cast("int").alias("age"),
+        F.lit(mask).alias("address"),
+    )

@@ -58,8 +58,9 @@ def running(
     by: Sequence[str] = (),
     *,
     inclusive: bool = True,
-    chunk: Column | None = None,
+    chunk: Column | str | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    null_keys: bool = False,
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the rows of the same
     ``by`` key that come at or before (``inclusive``) or strictly before each
@@ -68,8 +69,13 @@ def running(
     ``order`` must be unique within a key. ``chunk`` is a column that never
     decreases along ``order`` within a key; it defaults to
     ``floor(order[0] / chunk_rows)``, which bounds a chunk to ``chunk_rows``
-    rows when ``order[0]`` is unique. Keys may be null (compared null-safe).
-    An exclusive aggregate is null for a key's first row (0 for sum/count).
+    rows when ``order[0]`` is unique. Passing the *name* of a chunk column
+    already in ``df`` reuses it (and the ``(key, chunk)`` partitioning an
+    earlier pass left), so chained passes shuffle the rows only once.
+    Keys must not be null unless ``null_keys`` is set, which compares them
+    null-safe at the price of one more exchange of the rows (Spark cannot
+    match a null-safe join key to the window's hash partitioning). An
+    exclusive aggregate is null for a key's first row (0 for sum/count).
     """
     if not specs:
         return df
@@ -77,10 +83,13 @@ def running(
         if s.kind not in _AGGS:
             raise ValueError(f"{s.name}: unsupported running aggregate {s.kind!r}")
     by = list(by)
-    chunk_col = "__chunk"
-    if chunk is None:
-        chunk = F.floor(F.col(order[0]) / F.lit(chunk_rows)).cast("bigint")
-    base = df.withColumn(chunk_col, chunk)
+    if isinstance(chunk, str):
+        chunk_col, base = chunk, df
+    else:
+        chunk_col = "__chunk"
+        if chunk is None:
+            chunk = F.floor(F.col(order[0]) / F.lit(chunk_rows)).cast("bigint")
+        base = df.withColumn(chunk_col, chunk)
     for i, s in enumerate(specs):
         base = base.withColumn(f"__m{i}", s.measure())
 
@@ -103,11 +112,12 @@ def running(
         F.col(chunk_col).alias("__k_chunk"),
         *[_AGGS[s.kind](f"__t{i}").over(earlier).alias(f"__c{i}") for i, s in enumerate(specs)],
     )
-    cond = [inner[c].eqNullSafe(carry[f"__k_{c}"]) for c in by] + [
+    same = (lambda a, b: a.eqNullSafe(b)) if null_keys else (lambda a, b: a == b)
+    cond = [same(inner[c], carry[f"__k_{c}"]) for c in by] + [
         inner[chunk_col] == carry["__k_chunk"]
     ]
     joined = inner.join(carry, cond, "left")
-    out_cols = [F.col(c) for c in df.columns]
+    out_cols = [inner[c] for c in df.columns]
     for i, s in enumerate(specs):
         value = _COMBINE[s.kind](F.col(f"__r{i}"), F.col(f"__c{i}"))
         if s.kind in ("sum", "count"):
@@ -122,3 +132,11 @@ def row_number_in_order(
     """1-based position of each row within its key in ``order``; a running
     count, so it stays parallel on hot keys."""
     return running(df, [Running(name, "count")], order, by, **kw)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate result that later steps read more
+    than once: ``checkpoint()`` writes it to the shared checkpoint folder, so
+    it is computed once and survives the loss of an executor. The result
+    keeps its partitioning."""
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.operators.running import Running, running
+from riverbed.operators.running import Running, materialize, running
 
 #: Width of the time chunks the running steps are cut into.
 DEFAULT_CHUNK_MS = 3_600_000
@@ -28,17 +28,18 @@ def sessionize(
     chunk_ms: int = DEFAULT_CHUNK_MS,
 ) -> DataFrame:
     """Add ``session_start_ms`` (and ``__end``, the row's own end) to every row."""
-    chunk = F.floor(F.col(t_ms) / F.lit(chunk_ms)).cast("bigint")
-    ends = df.withColumn("__end", F.col(t_ms) + gap_ms)
+    ends = df.withColumn("__end", F.col(t_ms) + gap_ms).withColumn(
+        "__tchunk", F.floor(F.col(t_ms) / F.lit(chunk_ms)).cast("bigint")
+    )
     with_prev = running(
-        ends, [Running("__prev_end", "max", F.col("__end"))], [t_ms, tiebreak], [key], inclusive=False, chunk=chunk
+        ends, [Running("__prev_end", "max", F.col("__end"))], [t_ms, tiebreak], [key], inclusive=False, chunk="__tchunk"
     )
     opens = F.col("__prev_end").isNull() | (F.col(t_ms) > F.col("__prev_end"))
-    flagged = with_prev.withColumn("__open", F.when(opens, F.col(t_ms)))
+    flagged = materialize(with_prev.withColumn("__open", F.when(opens, F.col(t_ms))))
     started = running(
-        flagged, [Running("session_start_ms", "max", F.col("__open"))], [t_ms, tiebreak], [key], chunk=chunk
+        flagged, [Running("session_start_ms", "max", F.col("__open"))], [t_ms, tiebreak], [key], chunk="__tchunk"
     )
-    return started.drop("__prev_end", "__open")
+    return started.drop("__prev_end", "__open", "__tchunk")
 
 
 def sessions(df: DataFrame, key: str, t_ms: str, gap_ms: Column, extra_aggs=(), **kw) -> DataFrame:

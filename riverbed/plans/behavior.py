@@ -93,9 +93,20 @@ def render_hot_items_report(ranked: DataFrame) -> DataFrame:
     )
 
 
-def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The hot items as one printed report per window."""
-    return render_hot_items_report(hot_items(spark, base_dir))
+def hot_items_report(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The hot items as one printed report per window.
+
+    The reports land once as a table under ``<out_path>/table``; their text,
+    one group of lines per window, is written from that table to
+    ``<out_path>/text``. Returns the landed table.
+    """
+    from riverbed.sinks.text import write_lines
+
+    root = out_path or scratch_path(spark, "hot_items_report")
+    render_hot_items_report(hot_items(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    landed = spark.read.parquet(f"{root}/table").select("window_end_ms", "n_items", "report")
+    write_lines(landed.orderBy("window_end_ms").select(F.col("report").alias("line")), f"{root}/text")
+    return landed
 
 
 
@@ -146,7 +157,8 @@ SESSION_GAP_MS = 10 * 60_000
 
 
 def _session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _timed(_log(spark, base_dir).where(F.col("user_id").isNotNull()))
+    log = _log(spark, base_dir).select("seq", "user_id", "item_id", "behavior", "ts_s")
+    return _timed(log.where(F.col("user_id").isNotNull()))
 
 
 def session_window(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

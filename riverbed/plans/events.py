@@ -109,11 +109,15 @@ def render_window_report(summary: DataFrame) -> DataFrame:
 
 
 def window_report(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Window summaries as readable text; written as text lines when ``out_path`` is given."""
-    reports = render_window_report(window_summary(spark, base_dir))
-    if out_path:
-        reports.select("report").write.mode("overwrite").text(out_path)
-    return reports
+    """Window summaries as readable text: landed once as a table under
+    ``<out_path>/table`` and written as text lines to ``<out_path>/text``."""
+    from riverbed.sinks.text import write_lines
+
+    root = out_path or scratch_path(spark, "window_report")
+    render_window_report(window_summary(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    landed = spark.read.parquet(f"{root}/table").select("key", "window_start_ms", "report")
+    write_lines(landed.select(F.col("report").alias("line")), f"{root}/text")
+    return landed
 
 
 def _minute(df: DataFrame) -> DataFrame:
@@ -214,14 +218,14 @@ def late_rows_drop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_rows_side_output(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """The rows :func:`late_rows_drop` rejects, with the watermark they saw;
-    written to their own table when ``out_path`` is given."""
+    """The rows :func:`late_rows_drop` rejects, with the watermark they saw,
+    written to their own table (a fresh folder by default) and read back."""
     late = _classified(spark, base_dir).where(~F.col("accepted")).select(
         "seq", "key", "ts_ms", "window_end_ms", "watermark_before_ms"
     )
-    if out_path:
-        late.write.mode("overwrite").parquet(out_path)
-    return late
+    path = out_path or scratch_path(spark, "late_rows")
+    late.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("seq", "key", "ts_ms", "window_end_ms", "watermark_before_ms")
 
 
 def late_rows_allowed(spark: SparkSession, base_dir: str, grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:

@@ -102,12 +102,15 @@ def split_tag(spark: SparkSession, base_dir: str) -> DataFrame:
 def select_routes(
     spark: SparkSession, base_dir: str, names: Sequence[str] = ("even", "odd"), out_path: str | None = None
 ) -> DataFrame:
-    """Rows of the requested routes, one per (row, route); when ``out_path``
-    is given each route is also written to its own folder."""
+    """Rows of the requested routes, one per (row, route). Each route is
+    written to its own folder ``<out_path>/route=<name>`` (a fresh folder by
+    default) and the routes are read back."""
+    from riverbed.session import scratch_path
+
     picked = rec.select_routes(split_tag(spark, base_dir), list(names)).select("seq", "route", "line")
-    if out_path:
-        rec.write_routes(picked, out_path)
-    return picked
+    path = out_path or scratch_path(spark, "routes")
+    rec.write_routes(picked, path)
+    return spark.read.parquet(path).select("seq", "route", "line")
 
 
 def union_all(spark: SparkSession, base_dir: str, copies: int = 2) -> DataFrame:

@@ -109,3 +109,9 @@ def read_table_stream(
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+
+
+def sequence(spark: SparkSession, first: int, last: int, partitions: int | None = None) -> DataFrame:
+    """``value BIGINT`` from ``first`` to ``last``, both ends included, generated
+    in parallel on the executors."""
+    return spark.range(first, last + 1, 1, partitions).withColumnRenamed("id", "value")

@@ -8,6 +8,7 @@ end has passed, and whatever is open at the end of input is emitted then.
 
 Each micro-batch (in ``foreachBatch``):
 
+0. sets its invalid rows aside under its batch id,
 1. reads the greatest time carried out of the previous batch,
 2. computes every row's watermark (a chunked running maximum in ``seq``
    order, combined with the carry) and keeps the on-time (view, window) pairs,
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.timing import sliding_ends
 from riverbed.operators.running import Running, running
-from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_WINDOW_MS, rank_hot_items, valid_actions
+from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_WINDOW_MS, invalid_actions, rank_hot_items, valid_actions
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table_stream
 from riverbed.streaming.ordered import BatchSnapshots, run_to_end
@@ -52,6 +53,7 @@ def _process(snaps: BatchSnapshots):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            snaps.write("invalid", batch_id, invalid_actions(batch))
             carry = snaps.read_carry(batch_id - 1)
             counts, valid = on_time_counts(batch, carry)
             batch_max = valid.agg(F.max("t")).first()[0]
