@@ -52,8 +52,8 @@ def select_routes(df: DataFrame, names: Sequence[str], tags: str = "tags", route
     )
 
 
-def write_routes(df: DataFrame, path: str, route: str = "route", mode: str = "overwrite") -> None:
-    """Write each route to its own folder ``<path>/route=<name>``."""
+def write_routes(df: DataFrame, path: str, route: str = "route", mode: str = "errorifexists") -> None:
+    """Write each route to its own folder ``<path>/route=<name>``; ``path`` must be new."""
     df.write.mode(mode).partitionBy(route).parquet(path)
 
 

@@ -103,7 +103,7 @@ def hot_items_report(spark: SparkSession, base_dir: str, out_path: str | None =
     from riverbed.sinks.text import write_lines
 
     root = out_path or scratch_path(spark, "hot_items_report")
-    render_hot_items_report(hot_items(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    render_hot_items_report(hot_items(spark, base_dir)).write.mode("errorifexists").parquet(f"{root}/table")
     landed = spark.read.parquet(f"{root}/table").select("window_end_ms", "n_items", "report")
     write_lines(landed.orderBy("window_end_ms").select(F.col("report").alias("line")), f"{root}/text")
     return landed
@@ -372,8 +372,8 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
         F.to_date(F.timestamp_seconds("ts_s")).alias("event_date"),
     )
     root = out_path or scratch_path(spark, "behavior_log")
-    good.write.mode("overwrite").partitionBy("event_date").parquet(f"{root}/actions")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    good.write.mode("errorifexists").partitionBy("event_date").parquet(f"{root}/actions")
+    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
     landed = spark.read.parquet(f"{root}/actions")
     return landed.select("seq", "user_id", "item_id", "category_id", "behavior", "event_ts", "event_date")
 

@@ -48,7 +48,7 @@ def decode_event_log(spark: SparkSession, base_dir: str, quarantine_path: str |
     ``quarantine_path`` (a fresh folder under the checkpoint root by default)."""
     lines = read_table(spark, base_dir, "event_lines")
     path = quarantine_path or scratch_path(spark, "event_rejects")
-    event_rejects(lines).write.mode("overwrite").parquet(path)
+    event_rejects(lines).write.mode("errorifexists").parquet(path)
     return decode_events(lines)
 
 
@@ -114,7 +114,7 @@ def window_report(spark: SparkSession, base_dir: str, out_path: str | None = Non
     from riverbed.sinks.text import write_lines
 
     root = out_path or scratch_path(spark, "window_report")
-    render_window_report(window_summary(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    render_window_report(window_summary(spark, base_dir)).write.mode("errorifexists").parquet(f"{root}/table")
     landed = spark.read.parquet(f"{root}/table").select("key", "window_start_ms", "report")
     write_lines(landed.select(F.col("report").alias("line")), f"{root}/text")
     return landed
@@ -224,7 +224,7 @@ def late_rows_side_output(spark: SparkSession, base_dir: str, out_path: str | No
         "seq", "key", "ts_ms", "window_end_ms", "watermark_before_ms"
     )
     path = out_path or scratch_path(spark, "late_rows")
-    late.write.mode("overwrite").parquet(path)
+    late.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("seq", "key", "ts_ms", "window_end_ms", "watermark_before_ms")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write ``column`` as UTF-8, line-feed ended text files under ``path``."""
-    lines.select(column).write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.select(column).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def start_line_stream(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, column: str = "line"):

@@ -38,5 +38,5 @@ def read_csv_typed(
         .csv(path)
     ).persist()
     if quarantine_path:
-        raw.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("line")).write.mode("overwrite").text(quarantine_path)
+        raw.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("line")).write.mode("errorifexists").text(quarantine_path)
     return raw.where(F.col(_CORRUPT).isNull()).select(*[f.name for f in schema.fields])

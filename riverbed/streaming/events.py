@@ -113,8 +113,10 @@ def out_of_order_windows_result(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "key string, window_start_ms bigint, window_end_ms bigint, row_count bigint, first_ms bigint, last_ms bigint, members array<bigint>"
         )
-    _emit(snaps.read("open", last)).write.mode("overwrite").parquet(f"{root}/final")
-    final = spark.read.parquet(f"{root}/final").select(*SUMMARY_COLS)
+    final_path = f"{root}/final/after={last}"
+    if not snaps.exists(final_path):
+        _emit(snaps.read("open", last)).write.mode("append").parquet(final_path)
+    final = spark.read.parquet(final_path).select(*SUMMARY_COLS)
     if snaps.last_batch("emitted") is None:
         return final
     return snaps.read_all("emitted").select(*SUMMARY_COLS).unionByName(final)

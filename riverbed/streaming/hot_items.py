@@ -16,7 +16,8 @@ Each micro-batch (in ``foreachBatch``):
 4. ranks the windows that closed and writes them under its batch id, and
    writes the remaining open counts and the new carry.
 
-All writes are per batch id and overwrite, so retries and restarts from the
+All writes are per batch id; a retried batch keeps what an earlier attempt
+committed (the content is the same), so retries and restarts from the
 checkpoint neither lose nor double a row.
 """
 
@@ -97,8 +98,10 @@ def hot_items_stream_result(spark: SparkSession, root: str) -> DataFrame:
     last = snaps.last_batch("open")
     if last is None:
         return spark.createDataFrame([], "window_end_ms bigint, rank int, item_id bigint, view_count bigint")
-    rank_hot_items(snaps.read("open", last)).write.mode("overwrite").parquet(f"{root}/final")
-    final = spark.read.parquet(f"{root}/final").select(*cols)
+    final_path = f"{root}/final/after={last}"
+    if not snaps.exists(final_path):
+        rank_hot_items(snaps.read("open", last)).write.mode("append").parquet(final_path)
+    final = spark.read.parquet(final_path).select(*cols)
     emitted = snaps.read_all("emitted").select(*cols) if snaps.last_batch("emitted") is not None else None
     return final if emitted is None else emitted.unionByName(final)
 

@@ -132,8 +132,8 @@ def sink_jdbc_batch(spark: SparkSession, base_dir: str, root: str | None = None)
     root = root or scratch_path(spark, "sink_jdbc_batch")
     decoded = decode_check_ins(read_table(spark, base_dir, "check_in_messages"))
     good, bad = split_loadable(decoded, require_id=False)
-    bad.write.mode("overwrite").parquet(f"{root}/reported")
-    good.select("row_id", "name", "age", "address").write.mode("overwrite").parquet(f"{root}/table")
+    bad.write.mode("errorifexists").parquet(f"{root}/reported")
+    good.select("row_id", "name", "age", "address").write.mode("errorifexists").parquet(f"{root}/table")
     return spark.read.parquet(f"{root}/table")
 
 

@@ -8,9 +8,11 @@ this package decide lateness row by row instead: each micro-batch reads the
 greatest event time seen before it (the carry) and the still-open windows
 written by the previous batch, and writes its own.
 
-Every write goes to a folder named after the batch id and overwrites it, so
-a retried batch reproduces the same files and a restart from the checkpoint
-continues from the last committed batch: nothing is lost or doubled.
+Every write goes to a folder named after the batch id. A batch's snapshots
+depend only on its input and the previous batch's snapshots, so a retried
+batch finds its committed folders and leaves them as they are; a restart from
+the checkpoint continues from the last committed batch: nothing is lost or
+doubled, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ class BatchSnapshots:
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id}"
 
+    def exists(self, path: str) -> bool:
+        """True when a committed write (a `_SUCCESS` marker) is at ``path``."""
+        return self._exists(path)
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -50,7 +56,13 @@ class BatchSnapshots:
         return self.spark.read.parquet(path)
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        """Store batch ``batch_id``'s snapshot of ``name`` unless an earlier
+        attempt of the same batch already committed it (same input, same
+        content); nothing is ever deleted."""
+        path = self.path(name, batch_id)
+        if self._exists(path):
+            return
+        df.write.mode("append").parquet(path)
 
     def read_all(self, name: str) -> DataFrame:
         """Every batch's snapshot of ``name`` (a partitioned read)."""

@@ -4,7 +4,8 @@ changed keys are merged into the table after every micro-batch.
 The aggregation state lives in Spark's state store (checkpointed), so a
 restart neither loses nor double-counts a change. The table is stored as one
 snapshot per batch id: batch ``n`` merges its changed keys into the latest
-snapshot before it and overwrites its own, which keeps retries idempotent.
+snapshot before it and writes its own; a retried batch keeps the snapshot an
+earlier attempt committed, which keeps retries idempotent.
 (A table format with ``MERGE INTO`` can take the snapshot's place; the merge
 logic is the same.)
 """
