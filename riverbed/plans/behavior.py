@@ -7,7 +7,7 @@ or above 1e11 are milliseconds written by mistake and are set aside).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms
@@ -37,8 +37,9 @@ def valid_actions(log: DataFrame) -> DataFrame:
     )
 
 
-def invalid_actions(log: DataFrame) -> DataFrame:
-    """The complement of :func:`valid_actions`, with the first failed rule."""
+def invalid_actions(log: DataFrame, extra=None) -> DataFrame:
+    """The complement of :func:`valid_actions`, with the first failed rule as
+    ``reason``; ``extra`` is one more ``(condition, reason)`` rule."""
     reason = (
         F.when(F.col("user_id").isNull(), "missing user_id")
         .when(F.col("item_id").isNull(), "missing item_id")
@@ -46,6 +47,8 @@ def invalid_actions(log: DataFrame) -> DataFrame:
         .when(F.col("ts_s").isNull(), "missing ts_s")
         .when(F.col("ts_s") >= SECONDS_LIMIT, "ts_s not in seconds")
     )
+    if extra is not None:
+        reason = reason.when(extra[0], extra[1])
     return log.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -363,9 +366,7 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
     go to a quarantine table with a reason. Returns the landed table."""
     log = _log(spark, base_dir)
     b = F.col("behavior")
-    checked = invalid_actions(log).select(*log.columns, "reason")
-    bad_behavior = log.join(checked.select("seq"), "seq", "left_anti").where(~b.isin(*BEHAVIORS))
-    quarantine = checked.unionByName(bad_behavior.withColumn("reason", F.lit("unknown behavior")))
+    quarantine = invalid_actions(log, extra=(~b.isin(*BEHAVIORS), "unknown behavior"))
     good = valid_actions(log).where(b.isin(*BEHAVIORS)).select(
         "seq", "user_id", "item_id", "category_id", "behavior",
         F.timestamp_seconds("ts_s").alias("event_ts"),
@@ -381,16 +382,21 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
 def buffered_window_release(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
     """Per window: number of items, total views and the top ``n`` item ids.
 
-    The top items come from a group-limited ranking, so no window's full item
-    list is ever gathered in one place.
+    One exchange by window serves the window totals and the ranking; only the
+    top ``n`` rows of a window are then gathered, never its full item list.
     """
-    totals = counts.groupBy("window_end_ms").agg(
-        F.count(F.lit(1)).alias("n_items"), F.sum("view_count").cast("bigint").alias("total_views")
+    whole = Window.partitionBy("window_end_ms")
+    ranked = Window.partitionBy("window_end_ms").orderBy(F.col("view_count").desc(), F.col("item_id").asc())
+    top = counts.select(
+        "window_end_ms", "item_id",
+        F.count(F.lit(1)).over(whole).alias("n_items"),
+        F.sum("view_count").over(whole).cast("bigint").alias("total_views"),
+        F.row_number().over(ranked).alias("__rn"),
+    ).where(F.col("__rn") <= n)
+    grouped = top.groupBy("window_end_ms", "n_items", "total_views").agg(
+        F.sort_array(F.collect_list(F.struct("__rn", "item_id"))).alias("__top")
     )
-    best = rank_hot_items(counts, n).groupBy("window_end_ms").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("__top")
-    )
-    return totals.join(best, "window_end_ms").select(
+    return grouped.select(
         "window_end_ms", "n_items", "total_views", F.transform("__top", lambda r: r["item_id"]).alias("top_items")
     )
 

@@ -17,6 +17,8 @@ from riverbed.sources.topic import topic_text
 from riverbed.streaming.ordered import BatchSnapshots, run_to_end
 
 TOPIC = "student_check_in"
+#: Outcome of a row that was inserted (other outcomes name the failed rule).
+LOADED = "loaded"
 
 
 def start_topic_landing(records: DataFrame, root: str, trigger: dict | None = None):
@@ -131,10 +133,15 @@ def sink_jdbc_batch(spark: SparkSession, base_dir: str, root: str | None = None)
 
     root = root or scratch_path(spark, "sink_jdbc_batch")
     decoded = decode_check_ins(read_table(spark, base_dir, "check_in_messages"))
-    good, bad = split_loadable(decoded, require_id=False)
-    bad.write.mode("errorifexists").parquet(f"{root}/reported")
-    good.select("row_id", "name", "age", "address").write.mode("errorifexists").parquet(f"{root}/table")
-    return spark.read.parquet(f"{root}/table")
+    checked = decoded.select(
+        student_row_id().alias("row_id"), "name", "age", "address", "topic", "partition", "offset",
+        F.coalesce(rejection_reason(require_id=False), F.lit(LOADED)).alias("outcome"),
+    )
+    # One pass over the messages lands both outcomes: the loaded rows and,
+    # in the other partitions, the rows reported with their reason.
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/load")
+    landed = spark.read.parquet(f"{root}/load")
+    return landed.where(F.col("outcome") == LOADED).select("row_id", "name", "age", "address")
 
 
 
