@@ -2,25 +2,21 @@
 
 Numeric, min-by and max-by aggregates go through
 :func:`riverbed.operators.running.running`, which stays parallel on hot keys.
-The string-accumulating ones (merged names, folds) grow with every row of a
+The string-accumulating jobs (merged names, folds) grow with every row of a
 key, so their output is quadratic in the key's size whatever the plan; they
-use a per-key window.
+use a per-key window (see :mod:`riverbed.plans.students`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.operators.running import Running, running
 
 
-def _run_window(by: Sequence[str], order: Sequence[str]) -> Window:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
 def rolling_sum(df: DataFrame, key: str, value: str, order: Sequence[str], out: str) -> DataFrame:
     """Running BIGINT sum of ``value`` per ``key``."""
     return running(df, [Running(out, "sum", F.col(value).cast("bigint"))], order, [key])
@@ -55,17 +51,3 @@ def rolling_extreme_keep_first(df: DataFrame, key: str, value: str, order: Seque
         else:
             cols.append(F.col(c))
     return out.select(*cols)
-
-
-def running_join(df: DataFrame, key: str, order: Sequence[str], text: Column, sep: str) -> Column:
-    """Expression: the ``text`` of the key's rows so far joined by ``sep``."""
-    return F.array_join(F.collect_list(text).over(_run_window([key], order)), sep)
-
-
-def running_first(key: str, order: Sequence[str], expr: Column) -> Column:
-    """Expression: ``expr`` of the key's first row."""
-    return F.first(expr).over(_run_window([key], order))
-
-
-def is_first_of_key(key: str, order: Sequence[str]) -> Column:
-    return F.row_number().over(Window.partitionBy(key).orderBy(*order)) == 1

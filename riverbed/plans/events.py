@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.records import event_line_columns, millis_to_ts
-from riverbed.functions.timing import HOUR_MS, MINUTE_MS, floor_to, render_ms
+from riverbed.functions.timing import MINUTE_MS, floor_to, render_ms
 from riverbed.operators.lateness import classify_late, with_running_max
 from riverbed.operators.ranking import top_n
 from riverbed.operators.running import Running, running

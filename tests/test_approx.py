@@ -45,14 +45,14 @@ def test_heavy_hitters_within_bounds(spark, sf_small):
 
 
 def test_arrival_lag_quantiles_within_rank_error(spark, sf_small):
-    got = behavior_rows = events.arrival_lag_quantiles_approx(spark, sf_small).collect()
+    got = events.arrival_lag_quantiles_approx(spark, sf_small).collect()
     lags = {}
     for hour, lag in duckdb.sql(f"""
         SELECT (floor(epoch_us(arrival_ts) / 3600000000) * 3600)::BIGINT, floor(epoch_us(arrival_ts) / 1000)::BIGINT - ts_ms
         FROM ({events.DECODED_EVENTS_SQL.replace('event_lines', chr(39) + sf_small + '/event_lines.parquet' + chr(39))})""").fetchall():
         lags.setdefault(hour, []).append(lag)
     assert len(got) == len(lags)
-    for r in behavior_rows:
+    for r in got:
         values = sorted(lags[int(r["hour_start"].timestamp())])
         n = len(values)
         assert r["n"] == n
