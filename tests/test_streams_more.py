@@ -152,3 +152,30 @@ def test_multi_input_windows_wait_for_slower_feed(spark, scratch):
     sensor("b.parquet", [(2, 1900)])
     behavior("b.parquet", [(1, 600)])
     assert run() == {("sensor", t0, 1), ("behavior", t0, 1)}
+
+
+def test_session_stream_emits_table_sessions(spark, sf_small, scratch):
+    """Every session the stream closed equals a table session, and every table
+    session that ended before the final watermark was closed."""
+    from riverbed.plans import behavior
+    from riverbed.streaming.sessions import start_sessions
+
+    staged = split_by_order(os.path.join(sf_small, "user_behavior.parquet"), os.path.join(scratch, "staged"), 4)
+    watched = os.path.join(scratch, "feed")
+    root = os.path.join(scratch, "out")
+    land(staged, watched)
+    stream = spark.readStream.schema(SCHEMAS["user_behavior"]).option("maxFilesPerTrigger", 1).parquet(watched)
+    q = start_sessions(stream, root)
+    q.awaitTermination()
+    watermark = q.lastProgress["eventTime"]["watermark"]
+    import datetime as dt
+
+    wm_ms = int(dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).timestamp() * 1000)
+    got = {(r["user_id"], r["session_start_ms"]): (r["session_end_ms"], r["n"]) for r in spark.read.parquet(os.path.join(root, "sessions")).collect()}
+    table = {(r["user_id"], r["session_start_ms"]): (r["session_end_ms"], r["n"]) for r in behavior.session_window(spark, sf_small).collect()}
+    assert got
+    for k, v in got.items():
+        assert table[k] == v
+    for k, (end, _) in table.items():
+        if end < wm_ms:
+            assert k in got
