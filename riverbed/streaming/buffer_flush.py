@@ -98,3 +98,36 @@ def start_buffer_flush(log_stream: DataFrame, root: str, trigger: dict | None =
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_with_rocksdb(spark, start):
+    """Call ``start()`` with the RocksDB state store; the query keeps it (a
+    stream copies the session's settings when it starts), and the session's
+    own setting is put back afterwards."""
+    previous = spark.conf.get(_PROVIDER_CONF, None)
+    spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        return start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_CONF)
+        else:
+            spark.conf.set(_PROVIDER_CONF, previous)
+
+
+def keyed_buffer_flush_stream(spark, base_dir: str, root: str | None = None):
+    """Run the keyed window buffer over the behaviour log to the end of the
+    available input; returns the windows released by then (a window is
+    released once the watermark passes its end + 1 ms)."""
+    from riverbed.session import scratch_path
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.ordered import run_to_end
+
+    root = root or scratch_path(spark, "keyed_buffer_flush_stream")
+    stream = read_table_stream(spark, base_dir, "user_behavior")
+    run_to_end(start_with_rocksdb(spark, lambda: start_buffer_flush(stream, root)))
+    return spark.read.schema(RELEASE_SCHEMA).parquet(f"{root}/released")

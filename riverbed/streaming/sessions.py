@@ -40,3 +40,17 @@ def start_sessions(log_stream: DataFrame, root: str, gap: str | Column = "10 min
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def session_window_stream(spark, base_dir: str, root: str | None = None):
+    """Run the session stream over the behaviour log to the end of the
+    available input; returns the sessions closed by then."""
+    from riverbed.session import scratch_path
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.ordered import run_to_end
+
+    root = root or scratch_path(spark, "session_window_stream")
+    run_to_end(start_sessions(read_table_stream(spark, base_dir, "user_behavior"), root))
+    return spark.read.schema(
+        "user_id bigint, session_start_ms bigint, session_end_ms bigint, n bigint"
+    ).parquet(f"{root}/sessions")

@@ -63,3 +63,18 @@ def test_windows_released_once_at_deadline(spark, scratch):
         assert run() == _brute(views, (t0 + 4000) * 1000 - 1)
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+
+
+def test_stream_release_matches_table_counts(spark, sf_small):
+    """On the whole log (one micro-batch) every released window equals the table form."""
+    from riverbed.plans import behavior
+    from riverbed.streaming.buffer_flush import keyed_buffer_flush_stream
+
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    got = {r["window_end_ms"]: (r["n_items"], r["total_views"], list(r["top_items"])) for r in keyed_buffer_flush_stream(spark, sf_small).collect()}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    table = {r["window_end_ms"]: (r["n_items"], r["total_views"], list(r["top_items"])) for r in behavior.keyed_buffer_flush(spark, sf_small).collect()}
+    assert got and set(got) <= set(table)
+    assert len(table) - len(got) <= 12
+    for end, v in got.items():
+        assert table[end] == v
