@@ -4,7 +4,7 @@ producer timestamp)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.records import check_in_columns
@@ -57,12 +57,16 @@ def _timed(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
 
 
 def window_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every check-in with the number of check-ins in its millisecond."""
+    """Every check-in with the number of check-ins in its millisecond.
+
+    The counts come from a partially aggregated ``groupBy`` and are joined
+    back, so a millisecond holding a large share of the rows is collapsed
+    map-side and its join is split by adaptive skew handling, instead of
+    landing in one window task.
+    """
     d = _timed(spark, base_dir).withColumn("__ms", F.unix_millis("check_in_time"))
-    return d.select(
-        "topic", "partition", "offset", "id", "check_in_time",
-        F.count(F.lit(1)).over(Window.partitionBy("__ms")).alias("window_count"),
-    )
+    counts = d.groupBy("__ms").agg(F.count(F.lit(1)).alias("window_count"))
+    return d.join(counts, "__ms").select("topic", "partition", "offset", "id", "check_in_time", "window_count")
 
 
 def window_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,19 +80,29 @@ def window_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_in_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per 10 s window: messages, max and mean delivery lag, and replays."""
-    d = _timed(spark, base_dir, keep=("value", "timestamp"))
-    first_copy = F.row_number().over(Window.partitionBy("value").orderBy("partition", "offset")) == 1
-    d = d.select(
-        (floor_to(F.unix_millis("check_in_time"), BATCH_WINDOW_MS) + BATCH_WINDOW_MS).alias("window_end_ms"),
-        (F.unix_millis("timestamp") - F.unix_millis("check_in_time")).alias("lag_ms"),
-        (~first_copy).alias("replay"),
+    """Per 10 s window: messages, max and mean delivery lag, and replays.
+
+    A replay is a message whose bytes equal those of a message with a smaller
+    (partition, offset). Each window's replays are its messages less the
+    first copies it holds; the first copy of every payload is a ``min``
+    aggregate, so even a payload sent very many times is reduced map-side.
+    """
+    d = _timed(spark, base_dir, keep=("value", "timestamp")).withColumn(
+        "window_end_ms", floor_to(F.unix_millis("check_in_time"), BATCH_WINDOW_MS) + BATCH_WINDOW_MS
     )
-    return d.groupBy("window_end_ms").agg(
+    per_window = d.groupBy("window_end_ms").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("lag_ms").alias("max_lag_ms"),
-        F.avg("lag_ms").alias("avg_lag_ms"),
-        F.count(F.when(F.col("replay"), True)).alias("n_replays"),
+        F.max(F.unix_millis("timestamp") - F.unix_millis("check_in_time")).alias("max_lag_ms"),
+        F.avg(F.unix_millis("timestamp") - F.unix_millis("check_in_time")).alias("avg_lag_ms"),
+    )
+    firsts = (
+        d.groupBy("value").agg(F.min(F.struct("partition", "offset", "window_end_ms")).alias("__first"))
+        .groupBy(F.col("__first.window_end_ms").alias("window_end_ms"))
+        .agg(F.count(F.lit(1)).alias("__firsts"))
+    )
+    return per_window.join(firsts, "window_end_ms", "left").select(
+        "window_end_ms", "n", "max_lag_ms", "avg_lag_ms",
+        (F.col("n") - F.coalesce("__firsts", F.lit(0))).alias("n_replays"),
     )
 
 
