@@ -2,15 +2,12 @@
 release them at once and clear them (a keyed buffer with a timer).
 
 Views fan out to the sliding windows that hold them and are grouped by
-window end; ``transformWithStateInPandas`` keeps, per window, a list state of
-per-batch partial counts and an event-time timer at ``window_end + 1 ms``.
-When the watermark passes the timer, the window's counts are merged, its
-number of items, total views and top items are emitted, and its state is
-cleared, so state holds only windows that are still open.
-
-Spark needs the RocksDB state store for this operator:
-``spark.sql.streaming.stateStore.providerClass`` =
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``.
+window end. ``applyInPandasWithState`` keeps one state row per open window
+(its item ids and counts so far) and an event-time timeout at
+``window_end + 1 ms``. When the watermark passes it, the window's number of
+items, total views and top items are emitted and its state is removed, so
+state holds only windows that are still open. Rows for a window that was
+already released are late and are dropped.
 """
 
 from __future__ import annotations
@@ -18,75 +15,56 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import (
-    ExpiredTimerInfo,
-    StatefulProcessor,
-    StatefulProcessorHandle,
-    TimerValues,
-)
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbed.functions.timing import sliding_ends
 from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_TOP_N, HOT_WINDOW_MS, page_views
-
-RELEASE_SCHEMA = StructType(
-    [
-        StructField("window_end_ms", LongType()),
-        StructField("n_items", LongType()),
-        StructField("total_views", LongType()),
-        StructField("top_items", ArrayType(LongType())),
-    ]
-)
-_PARTIAL = StructType([StructField("item_id", LongType()), StructField("view_count", LongType())])
-
-
-class WindowBuffer(StatefulProcessor):
-    """Buffers one window's partial item counts; releases them at its deadline."""
-
-    def __init__(self, top_n: int = HOT_TOP_N):
-        self.top_n = top_n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.partials = handle.getListState("partials", _PARTIAL)
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        counts = batch.groupby("item_id").size()
-        if not self.partials.exists():
-            self.handle.registerTimer(int(key[0]) + 1)
-        self.partials.appendList([(int(i), int(c)) for i, c in counts.items()])
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        merged = pd.DataFrame(list(self.partials.get()), columns=["item_id", "view_count"])
-        self.partials.clear()
-        totals = merged.groupby("item_id")["view_count"].sum()
-        ranked = totals.reset_index().sort_values(["view_count", "item_id"], ascending=[False, True])
-        yield pd.DataFrame(
-            {
-                "window_end_ms": [int(key[0])],
-                "n_items": [int(len(totals))],
-                "total_views": [int(totals.sum())],
-                "top_items": [[int(i) for i in ranked["item_id"].head(self.top_n)]],
-            }
-        )
-
-    def close(self) -> None:
-        pass
+from riverbed.session import scratch_path
+from riverbed.sources.tables import read_table_stream
+from riverbed.streaming.ordered import run_to_end
+
+RELEASE_SCHEMA = "window_end_ms bigint, n_items bigint, total_views bigint, top_items array<bigint>"
+STATE_SCHEMA = "item_ids array<bigint>, view_counts array<bigint>"
+
+
+def _buffer(top_n: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        end = int(key[0])
+        if state.hasTimedOut:
+            ids, counts = state.get
+            state.remove()
+            ranked = sorted(zip(counts, ids), key=lambda p: (-p[0], p[1]))
+            yield pd.DataFrame(
+                {
+                    "window_end_ms": [end],
+                    "n_items": [len(ids)],
+                    "total_views": [int(sum(counts))],
+                    "top_items": [[int(i) for _, i in ranked[:top_n]]],
+                }
+            )
+            return
+        if end + 1 <= state.getCurrentWatermarkMs():
+            return
+        fresh = pd.concat(list(batches), ignore_index=True).groupby("item_id").size()
+        if state.exists:
+            ids, counts = state.get
+            fresh = fresh.add(pd.Series(list(counts), index=list(ids)), fill_value=0)
+        state.update(([int(i) for i in fresh.index], [int(c) for c in fresh.values]))
+        state.setTimeoutTimestamp(end + 1)
+
+    return step
 
 
 def release_windows(log_stream: DataFrame, delay: str = "1 millisecond", top_n: int = HOT_TOP_N) -> DataFrame:
     """Streaming release of per-window view counts at each window's deadline."""
     views = page_views(log_stream).select("item_id", F.timestamp_seconds("ts_s").alias("ts"), (F.col("ts_s") * 1000).alias("t"))
-    views = views.withWatermark("ts", delay)
-    fanned = views.select(
+    fanned = views.withWatermark("ts", delay).select(
         "item_id", "ts", F.explode(sliding_ends(F.col("t"), HOT_WINDOW_MS, HOT_SLIDE_MS)).alias("window_end_ms")
     )
-    return fanned.groupBy("window_end_ms").transformWithStateInPandas(
-        WindowBuffer(top_n), RELEASE_SCHEMA, "Append", "EventTime"
+    return fanned.groupBy("window_end_ms").applyInPandasWithState(
+        _buffer(top_n), RELEASE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -100,34 +78,10 @@ def start_buffer_flush(log_stream: DataFrame, root: str, trigger: dict | None =
     )
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
-def start_with_rocksdb(spark, start):
-    """Call ``start()`` with the RocksDB state store; the query keeps it (a
-    stream copies the session's settings when it starts), and the session's
-    own setting is put back afterwards."""
-    previous = spark.conf.get(_PROVIDER_CONF, None)
-    spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
-    try:
-        return start()
-    finally:
-        if previous is None:
-            spark.conf.unset(_PROVIDER_CONF)
-        else:
-            spark.conf.set(_PROVIDER_CONF, previous)
-
-
-def keyed_buffer_flush_stream(spark, base_dir: str, root: str | None = None):
+def keyed_buffer_flush_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the keyed window buffer over the behaviour log to the end of the
     available input; returns the windows released by then (a window is
     released once the watermark passes its end + 1 ms)."""
-    from riverbed.session import scratch_path
-    from riverbed.sources.tables import read_table_stream
-    from riverbed.streaming.ordered import run_to_end
-
     root = root or scratch_path(spark, "keyed_buffer_flush_stream")
-    stream = read_table_stream(spark, base_dir, "user_behavior")
-    run_to_end(start_with_rocksdb(spark, lambda: start_buffer_flush(stream, root)))
+    run_to_end(start_buffer_flush(read_table_stream(spark, base_dir, "user_behavior"), root))
     return spark.read.schema(RELEASE_SCHEMA).parquet(f"{root}/released")

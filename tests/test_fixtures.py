@@ -129,3 +129,47 @@ def test_kv_sampling(spark, scratch):
     })
     got = [r["value"] for r in sorted(kv.kv_snapshot_sample(spark, scratch).collect(), key=lambda r: r["tick_ts"])]
     assert got == ["0", "0", "0", "100", "200", "0", "0", "400", "400", "400"]
+
+
+def _brute_hot_items(rows, n=3):
+    """Brute force: sliding hour windows every 5 minutes over valid 'pv' rows."""
+    counts = {}
+    for user, item, behavior, ts in rows:
+        if None in (user, item, behavior, ts) or ts >= 100_000_000_000 or behavior != "pv":
+            continue
+        t = ts * 1000
+        for end in range((t // 300_000 + 1) * 300_000, t + 3_600_000 + 1, 300_000):
+            if end - 3_600_000 <= t < end:
+                counts.setdefault(end, {}).setdefault(item, 0)
+                counts[end][item] += 1
+    out = set()
+    for end, items in counts.items():
+        ranked = sorted(items.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        out |= {(end, r, item, c) for r, (item, c) in enumerate(ranked)}
+    return out
+
+
+def test_hot_items_fixture(spark, scratch):
+    from riverbed.plans import behavior
+
+    base = 1_793_577_600  # made-up times: 2026-11-02 00:00 UTC, on every window boundary
+    rows = [
+        (1, 10, "pv", base), (2, 10, "pv", base + 1), (3, 20, "pv", base + 2), (4, 20, "pv", base + 3),
+        (5, 30, "pv", base + 4), (6, 40, "pv", base + 5),            # tie at third place: 30 and 40 once each
+        (7, 50, "buy", base + 6), (8, 50, "PV", base + 7), (9, 50, " pv", base + 8),  # not views
+        (10, 60, "pv", base + 300),                                 # exactly on a 5-minute boundary
+        (11, 70, "pv", None), (12, None, "pv", base + 9), (13, 80, "pv", base * 1000),  # invalid rows
+        (14, 90, "cart", base + 3 * 3600),                          # a long stretch without views
+        (15, 91, "pv", base + 5 * 3600),                            # a window with one viewed item
+    ]
+    _write(scratch, "user_behavior", {
+        "seq": pa.array(range(len(rows)), pa.int64()), "user_id": pa.array([r[0] for r in rows], pa.int64()),
+        "item_id": pa.array([r[1] for r in rows], pa.int64()), "category_id": pa.array([1] * len(rows), pa.int32()),
+        "behavior": pa.array([r[2] for r in rows]), "ts_s": pa.array([r[3] for r in rows], pa.int64()),
+    })
+    got = {(r["window_end_ms"], r["rank"], r["item_id"], r["view_count"]) for r in behavior.hot_items(spark, scratch).collect()}
+    expect = _brute_hot_items(rows)
+    assert got == expect
+    first = sorted(x for x in got if x[0] == (base + 300) * 1000)
+    assert [x[2] for x in first] == [10, 20, 30]
+    assert any(item == 91 for _, _, item, _ in got)
