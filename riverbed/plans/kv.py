@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.running import Running, running
 from riverbed.sources.tables import read_table
 
-#: The key the original source polled, and the value it reports for an unset or blank key.
+#: The key sampled by default, and the value reported for an unset, deleted or blank key.
 DEFAULT_KEYS = ("maxNumber",)
 UNSET_VALUE = "0"
 TICK_US = 1_000_000

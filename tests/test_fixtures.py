@@ -1,4 +1,4 @@
-"""The demo inputs of the original jobs, with their recorded or derived results."""
+"""Small hand-made inputs (student records, events, word lines, key-value changes) with known results."""
 
 from __future__ import annotations
 
