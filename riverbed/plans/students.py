@@ -22,7 +22,7 @@ from riverbed.operators.rolling import (
 )
 from riverbed.sources.tables import read_table
 
-#: Seed of the running fold (spelled this way on purpose: downstream readers match it).
+#: Seed string the running fold starts from.
 FOLD_SEED = "strat"
 #: Separator of merged names and folded records.
 MERGE_SEP = " || "
