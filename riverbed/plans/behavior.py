@@ -585,3 +585,13 @@ SELECT window_end_ms::BIGINT AS window_end_ms, count(*) AS n_items, sum(view_cou
   list(item_id ORDER BY view_count DESC, item_id)[1:3] AS top_items
 FROM c GROUP BY 1
 """
+
+SINK_TOPIC_JSON_SQL = """
+SELECT NULL::VARCHAR AS key, '{' || concat_ws(',',
+    CASE WHEN user_id IS NOT NULL THEN '"userId":' || user_id END,
+    CASE WHEN item_id IS NOT NULL THEN '"itemId":' || item_id END,
+    CASE WHEN category_id IS NOT NULL THEN '"categoryId":' || category_id END,
+    CASE WHEN behavior IS NOT NULL THEN '"behavior":' || to_json(behavior) END,
+    CASE WHEN ts_s IS NOT NULL THEN '"timestamp":' || ts_s END) || '}' AS value
+FROM user_behavior
+"""

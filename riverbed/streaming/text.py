@@ -114,3 +114,12 @@ def sink_text_lines(spark: SparkSession, base_dir: str, out_path: str | None = N
     path = out_path or scratch_path(spark, "sink_text_lines")
     write_lines(render_word_counts(word_count_running_table(spark, base_dir)), path)
     return read_lines(spark, path)
+
+
+def _sink_text_lines_sql() -> str:
+    from riverbed.plans.text import WORD_COUNT_RUNNING_SQL
+
+    return f"SELECT word || ' : ' || count AS line FROM ({WORD_COUNT_RUNNING_SQL})"
+
+
+SINK_TEXT_LINES_SQL = _sink_text_lines_sql()

@@ -179,3 +179,11 @@ def test_session_stream_emits_table_sessions(spark, sf_small, scratch):
     for k, (end, _) in table.items():
         if end < wm_ms:
             assert k in got
+
+
+def test_sinks_match_sql(spark, sf_small, scratch):
+    from riverbed.plans import behavior
+
+    assert assert_same(text_streams.sink_text_lines(spark, sf_small, os.path.join(scratch, "l")), text_streams.SINK_TEXT_LINES_SQL, sf_small) > 0
+    df = behavior.sink_topic_json(spark, sf_small, folder=os.path.join(scratch, "t"))
+    assert assert_same(df, behavior.SINK_TOPIC_JSON_SQL, sf_small) > 0
