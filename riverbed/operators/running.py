@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 #: Default rows per chunk when chunking by a unique arrival position.
 DEFAULT_CHUNK_ROWS = 1 << 16
 
-_AGGS = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-_COMBINE = {
+#: The aggregate of each kind, and how a carried value combines with a later one.
+AGGREGATES = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+COMBINERS = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     "count": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     "min": F.least,
@@ -80,7 +81,7 @@ def running(
     if not specs:
         return df
     for s in specs:
-        if s.kind not in _AGGS:
+        if s.kind not in AGGREGATES:
             raise ValueError(f"{s.name}: unsupported running aggregate {s.kind!r}")
     by = list(by)
     if isinstance(chunk, str):
@@ -101,16 +102,16 @@ def running(
     )
     inner = base
     for i, s in enumerate(specs):
-        inner = inner.withColumn(f"__r{i}", _AGGS[s.kind](f"__m{i}").over(in_chunk))
+        inner = inner.withColumn(f"__r{i}", AGGREGATES[s.kind](f"__m{i}").over(in_chunk))
 
     totals = base.groupBy(*by, chunk_col).agg(
-        *[_AGGS[s.kind](f"__m{i}").alias(f"__t{i}") for i, s in enumerate(specs)]
+        *[AGGREGATES[s.kind](f"__m{i}").alias(f"__t{i}") for i, s in enumerate(specs)]
     )
     earlier = Window.partitionBy(*by).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *[F.col(c).alias(f"__k_{c}") for c in by],
         F.col(chunk_col).alias("__k_chunk"),
-        *[_AGGS[s.kind](f"__t{i}").over(earlier).alias(f"__c{i}") for i, s in enumerate(specs)],
+        *[AGGREGATES[s.kind](f"__t{i}").over(earlier).alias(f"__c{i}") for i, s in enumerate(specs)],
     )
     same = (lambda a, b: a.eqNullSafe(b)) if null_keys else (lambda a, b: a == b)
     cond = [same(inner[c], carry[f"__k_{c}"]) for c in by] + [
@@ -119,7 +120,7 @@ def running(
     joined = inner.join(carry, cond, "left")
     out_cols = [inner[c] for c in df.columns]
     for i, s in enumerate(specs):
-        value = _COMBINE[s.kind](F.col(f"__r{i}"), F.col(f"__c{i}"))
+        value = COMBINERS[s.kind](F.col(f"__r{i}"), F.col(f"__c{i}"))
         if s.kind in ("sum", "count"):
             value = value.cast("bigint")
         out_cols.append(value.alias(s.name))

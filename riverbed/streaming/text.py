@@ -6,54 +6,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.plans.text import explode_tokens, render_word_counts, running_word_counts
+from riverbed.operators.running import Running
+from riverbed.plans.text import explode_tokens, render_word_counts
 from riverbed.session import scratch_path
 from riverbed.sinks.text import read_lines, write_lines
 from riverbed.sources.tables import read_table_stream
-from riverbed.streaming.ordered import BatchSnapshots, run_to_end
-from riverbed.streaming.upserts import current_table, latest_snapshot_before, start_upsert
+from riverbed.streaming.ordered import run_to_end
+from riverbed.streaming.running import running_stream_rows, start_running_stream
+from riverbed.streaming.upserts import current_table, start_upsert
 
 #: How far behind the newest arrival time a line may still arrive.
 ARRIVAL_DELAY = "1 minute"
 
 
-def _running_counts(snaps: BatchSnapshots, mode: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tok = explode_tokens(batch, mode, "word").persist()
-        try:
-            counted = running_word_counts(tok)
-            prev = latest_snapshot_before(snaps, "totals", batch_id)
-            if prev is not None:
-                counted = counted.join(prev, "word", "left").select(
-                    "seq", "pos", "word", (F.col("count") + F.coalesce("total", F.lit(0))).cast("bigint").alias("count")
-                )
-            snaps.write("counts", batch_id, counted)
-            batch_totals = tok.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-            totals = batch_totals if prev is None else batch_totals.unionByName(prev)
-            snaps.write("totals", batch_id, totals.groupBy("word").agg(F.sum("total").cast("bigint").alias("total")))
-        finally:
-            tok.unpersist()
-
-    return handle
-
-
 def start_word_count_running(lines: DataFrame, root: str, mode: str = "words", trigger: dict | None = None):
     """Per token, the count of equal tokens so far; per-word totals are
     carried from batch to batch, so counts continue across restarts."""
-    snaps = BatchSnapshots(lines.sparkSession, root)
-    return (
-        lines.writeStream.foreachBatch(_running_counts(snaps, mode))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    return start_running_stream(
+        lines, root, [Running("count", "count")], ["seq", "pos"], ["word"],
+        prepare=lambda batch: explode_tokens(batch, mode, "word"), trigger=trigger,
     )
 
 
 def running_counts_result(spark: SparkSession, root: str) -> DataFrame:
-    snaps = BatchSnapshots(spark, root)
-    if snaps.last_batch("counts") is None:
+    rows = running_stream_rows(spark, root)
+    if rows is None:
         return spark.createDataFrame([], "seq bigint, pos int, word string, count bigint")
-    return snaps.read_all("counts").select("seq", "pos", "word", "count")
+    return rows.select("seq", "pos", "word", "count")
 
 
 def word_count_running(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -187,3 +187,37 @@ def test_sinks_match_sql(spark, sf_small, scratch):
     assert assert_same(text_streams.sink_text_lines(spark, sf_small, os.path.join(scratch, "l")), text_streams.SINK_TEXT_LINES_SQL, sf_small) > 0
     df = behavior.sink_topic_json(spark, sf_small, folder=os.path.join(scratch, "t"))
     assert assert_same(df, behavior.SINK_TOPIC_JSON_SQL, sf_small) > 0
+
+
+def test_rolling_streams_equal_tables(spark, sf_small, scratch):
+    """Running sum and running min-by per id, fed in micro-batches with a restart."""
+    from pyspark.sql import functions as F
+
+    from riverbed.operators.running import Running
+    from riverbed.plans import students
+    from riverbed.streaming.running import running_stream_rows, start_running_stream
+
+    def prepare(batch):
+        return students.parse_students(batch).where(F.col("id").isNotNull() & F.col("age").isNotNull())
+
+    specs = [
+        Running("age_sum", "sum", F.col("age").cast("bigint")),
+        Running("best", "min", F.struct("age", "seq", "name", "address")),
+    ]
+
+    def start(stream, root):
+        return start_running_stream(stream, root, specs, ["seq"], ["id"], prepare)
+
+    def finish(spark, base, root, max_files_per_trigger):
+        from riverbed.sources.tables import read_table_stream
+        from riverbed.streaming.ordered import run_to_end
+
+        run_to_end(start(read_table_stream(spark, base, "student_lines", max_files_per_trigger), root))
+        return running_stream_rows(spark, root)
+
+    rows = restart_run(spark, sf_small, scratch, "student_lines", start, finish)
+    sums = rows.select("seq", "id", "age", "age_sum")
+    assert assert_same(sums, students.ROLLING_SUM_SQL, sf_small) > 0
+    best = rows.select("seq", "id", F.col("best.seq").alias("from_seq"), F.col("best.name").alias("name"),
+                       F.col("best.age").alias("age"), F.col("best.address").alias("address"))
+    assert assert_same(best, students.ROLLING_MIN_BY_SQL, sf_small) > 0
