@@ -77,3 +77,81 @@ def running_stream_rows(spark: SparkSession, root: str) -> DataFrame | None:
     if snaps.last_batch("rows") is None:
         return None
     return snaps.read_all("rows").drop("batch")
+
+
+def _count_window_step(snaps: BatchSnapshots, size: int, slide: int, prepare: Callable[[DataFrame], DataFrame]):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch).select("key", "seq", "ts_ms").persist()
+        try:
+            numbered = running(rows, [Running("k", "count")], ["seq"], ["key"])
+            prev_totals = latest_snapshot_before(snaps, "totals", batch_id)
+            if prev_totals is not None:
+                numbered = numbered.join(prev_totals, "key", "left").withColumn(
+                    "k", F.col("k") + F.coalesce("rows_so_far", F.lit(0))
+                ).drop("rows_so_far")
+            k = F.col("k")
+            if slide == size:
+                fire = F.array(F.floor((k - 1) / F.lit(size)).cast("bigint"))
+            else:
+                first = F.ceil(k / F.lit(slide)).cast("bigint") * F.lit(slide)
+                fire = F.sequence(first, first + F.lit(size - slide), F.lit(slide).cast("bigint"))
+            parts = numbered.select("key", "seq", "ts_ms", "k", F.explode(fire).alias("fire")).groupBy("key", "fire").agg(
+                F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                F.min("ts_ms").alias("min_ms"), F.max("ts_ms").alias("max_ms"), F.max("k").alias("last_k"),
+            )
+            prev_open = latest_snapshot_before(snaps, "open", batch_id)
+            if prev_open is not None:
+                parts = parts.unionByName(prev_open).groupBy("key", "fire").agg(
+                    F.sum("n").cast("bigint").alias("n"), F.min("first_seq").alias("first_seq"),
+                    F.max("last_seq").alias("last_seq"), F.min("min_ms").alias("min_ms"),
+                    F.max("max_ms").alias("max_ms"), F.max("last_k").alias("last_k"),
+                )
+            parts = parts.persist()
+            done = (F.col("n") == size) if slide == size else (F.col("last_k") == F.col("fire"))
+            snaps.write("emitted", batch_id, parts.where(done))
+            snaps.write("open", batch_id, parts.where(~done))
+            totals = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows_so_far"))
+            if prev_totals is not None:
+                totals = totals.unionByName(prev_totals).groupBy("key").agg(F.sum("rows_so_far").cast("bigint").alias("rows_so_far"))
+            snaps.write("totals", batch_id, totals)
+            parts.unpersist()
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
+def start_count_windows(
+    stream: DataFrame,
+    root: str,
+    size: int,
+    slide: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+    trigger: dict | None = None,
+):
+    """Count windows per ``key`` on a stream of ``key, seq, ts_ms`` rows.
+
+    Tumbling (``slide`` = ``size``): one result per ``size`` rows of a key;
+    sliding: every ``slide`` rows, the last ``size`` rows. A key's row
+    numbers continue across micro-batches, and the partial aggregates of
+    firings still waiting for rows are carried to the next batch.
+    """
+    slide = slide or size
+    if size % slide:
+        raise ValueError("count window size must be a multiple of the slide")
+    snaps = BatchSnapshots(stream.sparkSession, root)
+    return (
+        stream.writeStream.foreachBatch(_count_window_step(snaps, size, slide, prepare))
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def emitted_count_windows(spark: SparkSession, root: str) -> DataFrame | None:
+    """``key, fire, n, first_seq, last_seq, min_ms, max_ms`` of every firing
+    so far; ``fire`` is the window index (tumbling) or the row number (sliding)."""
+    snaps = BatchSnapshots(spark, root)
+    if snaps.last_batch("emitted") is None:
+        return None
+    return snaps.read_all("emitted").select("key", "fire", "n", "first_seq", "last_seq", "min_ms", "max_ms")

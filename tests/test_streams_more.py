@@ -221,3 +221,29 @@ def test_rolling_streams_equal_tables(spark, sf_small, scratch):
     best = rows.select("seq", "id", F.col("best.seq").alias("from_seq"), F.col("best.name").alias("name"),
                        F.col("best.age").alias("age"), F.col("best.address").alias("address"))
     assert assert_same(best, students.ROLLING_MIN_BY_SQL, sf_small) > 0
+
+
+def test_count_window_streams_equal_tables(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+
+    from riverbed.plans import events
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.ordered import run_to_end
+    from riverbed.streaming.running import emitted_count_windows, start_count_windows
+
+    for size, slide, sql, cols in (
+        (100, 100, events.COUNT_WINDOW_TUMBLING_SQL,
+         [F.col("key"), F.col("fire").alias("window_index"), "first_seq", "last_seq", "min_ms", "max_ms"]),
+        (100, 5, events.COUNT_WINDOW_SLIDING_SQL, [F.col("key"), F.col("fire").alias("k"), "n", "min_ms", "max_ms"]),
+    ):
+        sub = os.path.join(scratch, f"w{slide}")
+
+        def start(stream, root):
+            return start_count_windows(stream, root, size, slide, events.decode_events)
+
+        def finish(spark, base, root, max_files_per_trigger):
+            run_to_end(start(read_table_stream(spark, base, "event_lines", max_files_per_trigger), root))
+            return emitted_count_windows(spark, root)
+
+        got = restart_run(spark, sf_small, sub, "event_lines", start, finish).select(*cols)
+        assert assert_same(got, sql, sf_small) > 0
