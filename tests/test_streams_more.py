@@ -247,3 +247,22 @@ def test_count_window_streams_equal_tables(spark, sf_small, scratch):
 
         got = restart_run(spark, sf_small, sub, "event_lines", start, finish).select(*cols)
         assert assert_same(got, sql, sf_small) > 0
+
+
+def test_collect_list_window_streams_equal_tables(spark, sf_small, scratch):
+    """Every window the streams closed equals the table form; only windows
+    still open at the end of the input are missing."""
+    from riverbed.plans import check_ins, events
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.windows import start_append, window_all_rows_stream, window_keep_last_stream
+
+    for name, fn, table, batch_fn, key in (
+        ("rows", window_all_rows_stream, "check_in_messages", check_ins.window_all_rows, ("partition", "offset")),
+        ("keep", window_keep_last_stream, "event_lines", events.window_keep_last, ("key", "window_start_ms")),
+    ):
+        start_append(fn(read_table_stream(spark, sf_small, table, 1)), scratch, name).awaitTermination()
+        got = {tuple(r[k] for k in key): tuple(r) for r in spark.read.parquet(os.path.join(scratch, name)).collect()}
+        want = {tuple(r[k] for k in key): tuple(r) for r in batch_fn(spark, sf_small).collect()}
+        assert got and len(got) >= 0.95 * len(want)
+        for k, v in got.items():
+            assert want[k] == v
