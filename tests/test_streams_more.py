@@ -266,3 +266,21 @@ def test_collect_list_window_streams_equal_tables(spark, sf_small, scratch):
         assert got and len(got) >= 0.95 * len(want)
         for k, v in got.items():
             assert want[k] == v
+
+
+def test_shared_control_state_stream_equals_table(spark, sf_small, scratch):
+    """Every behaviour row the two-stream join answered has the table's control
+    value; rows within the watermark delay of the end may still be waiting."""
+    from riverbed.plans import behavior
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.shared_state import shared_control_values
+    from riverbed.streaming.windows import start_append
+
+    joined = shared_control_values(read_table_stream(spark, sf_small, "user_behavior", 1), read_table_stream(spark, sf_small, "kv_changes", 1))
+    start_append(joined, scratch, "joined").awaitTermination()
+    got = {r["seq"]: (r["category_id"], r["control_value"]) for r in spark.read.parquet(os.path.join(scratch, "joined")).collect()}
+    want = {r["seq"]: (r["category_id"], r["control_value"]) for r in behavior.connect_shared_state(spark, sf_small).collect()}
+    assert len(got) >= 0.9 * len(want)
+    assert any(v[1] is not None for v in got.values())
+    for seq, v in got.items():
+        assert want[seq] == v
