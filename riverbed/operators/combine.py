@@ -49,6 +49,7 @@ def as_of_lookup(
     value: str,
     out: str,
     chunk_us: int = 3_600_000_000,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """For each data row, ``value`` of the latest control row (greatest
     ``control_order``) of the same key whose time is at or before the row's.
@@ -58,13 +59,18 @@ def as_of_lookup(
     every data row. Controls sort before data rows at the same instant. The
     running step is chunked by time, so a hot key stays parallel.
     Data rows need ``seq``; control rows need ``key``, ``time_us`` and
-    ``control_order``.
+    ``control_order``. ``keep`` data columns ride along to the output.
     """
     ctl_struct = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(control_order)], F.col(value).alias("v"))
     null_struct = F.lit(None).cast(control.select(ctl_struct.alias("s")).schema["s"].dataType)
-    d = data.select(F.col(key), F.col(time_us).alias("__t"), F.lit(1).alias("__side"), F.col("seq").alias("__o"), null_struct.alias("__c"), F.col("seq"))
-    c = control.select(F.col(key), F.col(time_us).alias("__t"), F.lit(0).alias("__side"), F.col(control_order[-1]).alias("__o"), ctl_struct.alias("__c"), F.lit(None).cast("bigint").alias("seq"))
+    kept = [F.col(k) for k in keep]
+    d = data.select(F.col(key), F.col(time_us).alias("__t"), F.lit(1).alias("__side"), F.col("seq").alias("__o"), null_struct.alias("__c"), F.col("seq"), *kept)
+    c = control.select(
+        F.col(key), F.col(time_us).alias("__t"), F.lit(0).alias("__side"), F.col(control_order[-1]).alias("__o"),
+        ctl_struct.alias("__c"), F.lit(None).cast("bigint").alias("seq"),
+        *[F.lit(None).cast(data.schema[k].dataType).alias(k) for k in keep],
+    )
     both = d.unionByName(c)
     chunk = F.floor(F.col("__t") / F.lit(chunk_us)).cast("bigint")
     carried = running(both, [Running("__latest", "max", F.col("__c"))], ["__t", "__side", "__o"], [key], chunk=chunk)
-    return carried.where(F.col("__side") == 1).select("seq", key, F.col("__latest.v").alias(out))
+    return carried.where(F.col("__side") == 1).select("seq", key, *keep, F.col("__latest.v").alias(out))

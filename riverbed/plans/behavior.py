@@ -357,8 +357,8 @@ def connect_shared_state(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     kv = read_table(spark, base_dir, "kv_changes").where(F.col("key").startswith("category:"))
     control = kv.select(F.col("key").alias("ckey"), F.unix_micros("ts").alias("t_us"), "seq", "value")
-    looked = as_of_lookup(data, control, "ckey", "t_us", ["t_us", "seq"], "value", "control_value")
-    return looked.join(data.select("seq", "category_id"), "seq").select("seq", "category_id", "control_value")
+    looked = as_of_lookup(data, control, "ckey", "t_us", ["t_us", "seq"], "value", "control_value", keep=["category_id"])
+    return looked.select("seq", "category_id", "control_value")
 
 
 def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
