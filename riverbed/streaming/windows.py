@@ -60,3 +60,63 @@ def start_append(df: DataFrame, root: str, name: str, trigger: dict | None = Non
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def late_rows_allowed_stream(lines: DataFrame, delay_ms: int = 3_000, grace_ms: int = 10_000) -> DataFrame:
+    """Rows per key and 4 s event-time window, accepting rows until the
+    watermark (delay plus grace behind the newest time) passes the window;
+    in update mode every accepted late row revises its window's count."""
+    ev = decode_events(lines)
+    return (
+        ev.withWatermark("ts", f"{delay_ms + grace_ms} milliseconds")
+        .groupBy("key", F.window("ts", "4 seconds").alias("w"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("key", F.unix_millis("w.start").alias("window_start_ms"), "n")
+    )
+
+
+def _assigned_window_step(key, batches, state):
+    """State per assigned window: buys so far and the distinct buyers."""
+    import pandas as pd
+
+    name, start_ms, end_ms = key
+    if state.hasTimedOut:
+        buys, users = state.get
+        state.remove()
+        yield pd.DataFrame({
+            "window_name": [name], "window_start_ms": [int(start_ms)], "window_end_ms": [int(end_ms)],
+            "buys": [int(buys)], "buyers": [len(users)],
+        })
+        return
+    if int(end_ms) <= state.getCurrentWatermarkMs():
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    buys, users = state.get if state.exists else (0, [])
+    merged = set(int(u) for u in users) | set(int(u) for u in rows["user_id"].unique())
+    state.update((int(buys) + len(rows), sorted(merged)))
+    state.setTimeoutTimestamp(int(end_ms))
+
+
+def assigned_window_buys(log_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Buys and distinct buyers per caller-defined window (each UTC day and
+    its 09:00-18:00 peak); a window is emitted once the watermark passes its
+    end. Rows fall in several windows at once."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from riverbed.functions.timing import SECONDS_LIMIT
+    from riverbed.plans.behavior import day_and_peak
+
+    buys = log_stream.where(
+        (F.col("behavior") == "buy") & F.col("user_id").isNotNull() & F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)
+    ).select("user_id", F.timestamp_seconds("ts_s").alias("ts"), (F.col("ts_s") * 1000).alias("t"))
+    assigned = buys.withWatermark("ts", delay).select("user_id", "ts", F.explode(day_and_peak("t")).alias("w")).select(
+        "user_id", "ts", F.col("w.name").alias("window_name"), F.col("w.s").alias("window_start_ms"),
+        F.col("w.e").alias("window_end_ms"),
+    )
+    return assigned.groupBy("window_name", "window_start_ms", "window_end_ms").applyInPandasWithState(
+        _assigned_window_step,
+        "window_name string, window_start_ms bigint, window_end_ms bigint, buys bigint, buyers bigint",
+        "buys bigint, users array<bigint>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )

@@ -284,3 +284,32 @@ def test_shared_control_state_stream_equals_table(spark, sf_small, scratch):
     assert any(v[1] is not None for v in got.values())
     for seq, v in got.items():
         assert want[seq] == v
+
+
+def test_assigned_windows_stream_equals_table(spark, sf_small, scratch):
+    """Every day and peak window the stream closed equals the table form."""
+    from riverbed.plans import behavior
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.windows import assigned_window_buys, start_append
+
+    start_append(assigned_window_buys(read_table_stream(spark, sf_small, "user_behavior", 1)), scratch, "aw").awaitTermination()
+    got = {(r["window_name"], r["window_start_ms"]): (r["buys"], r["buyers"]) for r in spark.read.parquet(os.path.join(scratch, "aw")).collect()}
+    want = {(r["window_name"], int(r["window_start"].timestamp() * 1000)): (r["buys"], r["buyers"])
+            for r in behavior.custom_window_assign(spark, sf_small).collect()}
+    assert got and len(got) >= len(want) - 2
+    for k, v in got.items():
+        assert want[k] == v
+
+
+def test_grace_stream_keeps_everything_within_one_batch(spark, sf_small, scratch):
+    """Spark's watermark moves only between micro-batches: in one batch no row
+    is late, so every window counts all its decoded rows."""
+    from riverbed.plans import events
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.upserts import current_table, start_upsert
+    from riverbed.streaming.windows import late_rows_allowed_stream
+
+    start_upsert(late_rows_allowed_stream(read_table_stream(spark, sf_small, "event_lines")), scratch, "table", ["key", "window_start_ms"]).awaitTermination()
+    got = {(r["key"], r["window_start_ms"]): r["n"] for r in current_table(spark, scratch, "table").collect()}
+    want = {(r["key"], r["window_start_ms"]): r["n"] for r in events.tumbling_window(spark, sf_small).collect()}
+    assert got == want
