@@ -61,3 +61,38 @@ def test_event_log_ingest_restart(spark, sf_small, scratch):
 
     df = _restart_run(spark, sf_small, scratch, "event_lines", ev_stream.start_event_log_ingest, ev_stream.event_log_ingest)
     assert assert_same(df, ev_stream.EVENT_LOG_INGEST_SQL, sf_small) > 0
+
+
+def test_hot_items_stream_survives_a_crash_inside_a_batch(spark, sf_small, scratch, monkeypatch):
+    """Fail a micro-batch after it wrote part of its snapshots; the restarted
+    query retries that batch from the checkpoint without losing or doubling."""
+    from riverbed.streaming import ordered
+
+    staged = split_by_order(os.path.join(sf_small, "user_behavior.parquet"), os.path.join(scratch, "staged"), 4)
+    base = os.path.join(scratch, "feed")
+    watched = os.path.join(base, "user_behavior.parquet")
+    root = os.path.join(scratch, "out")
+    land(staged, watched)
+    real_write = ordered.BatchSnapshots.write
+    crashed = []
+
+    def failing_write(self, name, batch_id, df):
+        real_write(self, name, batch_id, df)
+        if name == "emitted" and batch_id == 2 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated loss in the middle of a batch")
+
+    monkeypatch.setattr(ordered.BatchSnapshots, "write", failing_write)
+    q = hot_stream.start_hot_items_stream(
+        spark.readStream.schema("seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, ts_s bigint")
+        .option("maxFilesPerTrigger", 1).parquet(watched),
+        root,
+    )
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert crashed == [2]
+    monkeypatch.setattr(ordered.BatchSnapshots, "write", real_write)
+    df = hot_stream.hot_items_stream(spark, base, root=root, max_files_per_trigger=1)
+    assert assert_same(df, hot_stream.HOT_ITEMS_STREAM_SQL, sf_small) > 0
