@@ -77,3 +77,32 @@ def test_arrival_stamp_default_clock_is_read_time(spark, sf_tiny):
     (stamp,) = stamps
     stamp = stamp.replace(tzinfo=dt.timezone.utc) if stamp.tzinfo is None else stamp
     assert before - dt.timedelta(seconds=1) <= stamp <= after + dt.timedelta(seconds=1)
+
+
+def test_early_results_stream_both_modes(spark, scratch):
+    """The stream form, fed in two micro-batches, equals brute force in both modes."""
+    from riverbed.streaming.ordered import run_to_end
+    from riverbed.streaming.running import early_results_stream, start_early_results
+
+    base = 1_793_577_600_000
+    rows = [(i, "a" if i % 3 else "b", base + (i * 7919) % 50_000) for i in range(1, 64)]
+    rows += [(100 + i, "a", base + 60_000 + i) for i in range(12)]
+    feed = os.path.join(scratch, "feed")
+    t = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    os.makedirs(feed)
+    half = len(rows) // 2
+    for n, part in enumerate((rows[:half], rows[half:])):
+        pq.write_table(pa.table({
+            "seq": pa.array([s for s, _, _ in part], pa.int64()),
+            "arrival_ts": pa.array([t] * len(part), pa.timestamp("us", tz="UTC")),
+            "line": pa.array([f"{k},{ts}" for _, k, ts in part]),
+        }), os.path.join(feed, f"part-{n}.parquet"))
+        os.utime(os.path.join(feed, f"part-{n}.parquet"), (1_700_000_000 + n, 1_700_000_000 + n))
+    from riverbed.sources.tables import SCHEMAS
+
+    root = os.path.join(scratch, "out")
+    run_to_end(start_early_results(spark.readStream.schema(SCHEMAS["event_lines"]).option("maxFilesPerTrigger", 1).parquet(feed), root))
+    for mode in ("accumulate", "purge"):
+        got = {(r["key"], r["window_start_ms"], r["fire_index"]): (r["n"], r["max_ms"])
+               for r in early_results_stream(spark, root, mode=mode).collect()}
+        assert got == _brute_early(rows, 10, mode)
