@@ -45,22 +45,18 @@ def reported(value) -> F.Column:
     return F.when(value.isNull() | value.rlike("^\\s*$"), F.lit(UNSET_VALUE)).otherwise(value)
 
 
-def sample_ticks(changes: DataFrame, keys: Sequence[str], tick_us: int = TICK_US) -> DataFrame:
-    """``key, tick_ts, value``: each requested key's value at every tick.
-
-    Ticks are the multiples of ``tick_us`` between the log's first and last
-    change. A change holds from its own time until the next change of its key
-    (by ``(ts, seq)``); the next change time is a running minimum in reverse
-    order, chunked by time, so a hot key stays parallel. Each change then
-    expands to the ticks it covers.
+def tick_values(changes: DataFrame, keys: Sequence[str], tick_us: int, first_tick: int, last_tick: int) -> DataFrame:
+    """``key, __tick, value`` for every requested key and tick in
+    ``[first_tick, last_tick]`` (epoch microseconds, multiples of ``tick_us``).
+
+    ``changes`` holds ``key, seq, t`` (microseconds) and ``value``. A change
+    holds from its own time until the next change of its key by
+    ``(t, seq)``; the next change time is a running minimum in reverse order,
+    chunked by time, so a hot key stays parallel. Each change then expands to
+    the ticks it covers; ticks before a key's first change report ``'0'``.
     """
     spark = changes.sparkSession
-    bounds = changes.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], "key string, tick_ts timestamp, value string")
-    first_tick = -((-bounds["lo"]) // tick_us) * tick_us
-    last_tick = (bounds["hi"] // tick_us) * tick_us
-    wanted = changes.where(F.col("key").isin(*keys)).select("key", "seq", F.unix_micros("ts").alias("t"), "value")
+    wanted = changes.where(F.col("key").isin(*keys))
     rev = running(
         wanted.withColumn("__nt", -F.col("t")).withColumn("__ns", -F.col("seq")),
         [Running("__next", "min", F.col("t"))],
@@ -87,7 +83,29 @@ def sample_ticks(changes: DataFrame, keys: Sequence[str], tick_us: int = TICK_US
         "key", F.explode(F.sequence(F.col("__lo"), before_hi, F.lit(tick_us).cast("bigint"))).alias("__tick"),
         F.lit(UNSET_VALUE).alias("value"),
     )
-    return covered.unionByName(unset).select("key", F.timestamp_micros("__tick").alias("tick_ts"), "value")
+    return covered.unionByName(unset)
+
+
+def first_tick_at_or_after(t_us: int, tick_us: int) -> int:
+    return -((-t_us) // tick_us) * tick_us
+
+
+def sample_ticks(changes: DataFrame, keys: Sequence[str], tick_us: int = TICK_US) -> DataFrame:
+    """``key, tick_ts, value``: each requested key's value at every tick.
+
+    Ticks are the multiples of ``tick_us`` between the log's first and last
+    change (two scalars, the only values brought to the driver).
+    """
+    spark = changes.sparkSession
+    bounds = changes.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.createDataFrame([], "key string, tick_ts timestamp, value string")
+    first_tick = first_tick_at_or_after(bounds["lo"], tick_us)
+    last_tick = (bounds["hi"] // tick_us) * tick_us
+    ticks = tick_values(
+        changes.select("key", "seq", F.unix_micros("ts").alias("t"), "value"), keys, tick_us, first_tick, last_tick
+    )
+    return ticks.select("key", F.timestamp_micros("__tick").alias("tick_ts"), "value")
 
 
 def kv_snapshot_sample(spark: SparkSession, base_dir: str, keys: Sequence[str] = DEFAULT_KEYS, tick_us: int = TICK_US) -> DataFrame:

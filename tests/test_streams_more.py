@@ -313,3 +313,19 @@ def test_grace_stream_keeps_everything_within_one_batch(spark, sf_small, scratch
     got = {(r["key"], r["window_start_ms"]): r["n"] for r in current_table(spark, scratch, "table").collect()}
     want = {(r["key"], r["window_start_ms"]): r["n"] for r in events.tumbling_window(spark, sf_small).collect()}
     assert got == want
+
+
+def test_kv_sampler_stream_equals_table(spark, sf_small, scratch):
+    from riverbed.plans import kv
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming.kv_sampler import sampled_ticks, start_kv_sampler
+    from riverbed.streaming.ordered import run_to_end
+
+    def finish(spark, base, root, max_files_per_trigger):
+        run_to_end(start_kv_sampler(read_table_stream(spark, base, "kv_changes", max_files_per_trigger), root))
+        return sampled_ticks(spark, root)
+
+    df = restart_run(spark, sf_small, scratch, "kv_changes", start_kv_sampler, finish)
+    ticks = [r["tick_ts"] for r in df.collect()]
+    assert len(ticks) == len(set(ticks))
+    assert assert_same(df, kv.KV_SNAPSHOT_SAMPLE_SQL, sf_small) > 0
