@@ -39,9 +39,6 @@ class BatchSnapshots:
 
     def exists(self, path: str) -> bool:
         """True when a committed write (a `_SUCCESS` marker) is at ``path``."""
-        return self._exists(path)
-
-    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +48,7 @@ class BatchSnapshots:
         if batch_id < 0:
             return None
         path = self.path(name, batch_id)
-        if not self._exists(path):
+        if not self.exists(path):
             return None
         return self.spark.read.parquet(path)
 
@@ -60,7 +57,7 @@ class BatchSnapshots:
         attempt of the same batch already committed it (same input, same
         content); nothing is ever deleted."""
         path = self.path(name, batch_id)
-        if self._exists(path):
+        if self.exists(path):
             return
         df.write.mode("append").parquet(path)
 
@@ -89,7 +86,7 @@ class BatchSnapshots:
         ids = []
         for st in fs.listStatus(hpath):
             n = st.getPath().getName()
-            if n.startswith("batch=") and self._exists(st.getPath().toString()):
+            if n.startswith("batch=") and self.exists(st.getPath().toString()):
                 ids.append(int(n[len("batch="):]))
         return max(ids) if ids else None
 
