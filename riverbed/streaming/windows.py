@@ -120,3 +120,49 @@ def assigned_window_buys(log_stream: DataFrame, delay: str = "1 hour") -> DataFr
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def _minute_windows(lines: DataFrame, delay: str):
+    ev = decode_events(lines)
+    return ev.withWatermark("ts", delay).groupBy("key", F.window("ts", "1 minute").alias("w"))
+
+
+def window_builtin_aggs_stream(lines: DataFrame, delay: str = SENSOR_DELAY) -> DataFrame:
+    """Per key and minute: n, sum, min, max and the seqs holding the min and
+    max (earliest on ties), emitted once the minute closed."""
+    agg = _minute_windows(lines, delay).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ts_ms").alias("sum_ms"), F.min("ts_ms").alias("min_ms"),
+        F.max("ts_ms").alias("max_ms"), F.min(F.struct("ts_ms", "seq")).alias("lo"),
+        F.max(F.struct(F.col("ts_ms"), (-F.col("seq")).alias("neg_seq"))).alias("hi"),
+    )
+    return agg.select(
+        "key", F.col("w.start").alias("window_start"), "n", "sum_ms", "min_ms", "max_ms",
+        F.col("lo.seq").alias("min_by_seq"), (-F.col("hi.neg_seq")).alias("max_by_seq"),
+    )
+
+
+def window_fold_stream(lines: DataFrame, seed: str = "", delay: str = SENSOR_DELAY) -> DataFrame:
+    """Per key and minute, the rows folded in seq order into ``ts_ms;`` text."""
+    agg = _minute_windows(lines, delay).agg(F.collect_list(F.struct("seq", "ts_ms")).alias("rows"))
+    acc = F.aggregate(F.sort_array("rows"), F.lit(seed), lambda a, r: F.concat(a, r["ts_ms"].cast("string"), F.lit(";")))
+    return agg.select("key", F.col("w.start").alias("window_start"), acc.alias("acc"))
+
+
+def window_sorted_events_stream(lines: DataFrame, delay: str = SENSOR_DELAY) -> DataFrame:
+    """Per key and 4 s window, its event times in ascending order."""
+    ev = decode_events(lines)
+    agg = ev.withWatermark("ts", delay).groupBy("key", F.window("ts", "4 seconds").alias("w")).agg(
+        F.sort_array(F.collect_list("ts_ms")).alias("sorted_ms")
+    )
+    return agg.select("key", F.unix_millis("w.start").alias("window_start_ms"), "sorted_ms")
+
+
+def window_reduce_stream(lines: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Per word and 5 s tumbling window of arrival time, the merged count."""
+    from riverbed.plans.text import explode_tokens
+
+    tok = explode_tokens(lines, "words", "word", keep=("arrival_ts",))
+    agg = tok.withWatermark("arrival_ts", delay).groupBy("word", F.window("arrival_ts", "5 seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return agg.select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")

@@ -329,3 +329,24 @@ def test_kv_sampler_stream_equals_table(spark, sf_small, scratch):
     ticks = [r["tick_ts"] for r in df.collect()]
     assert len(ticks) == len(set(ticks))
     assert assert_same(df, kv.KV_SNAPSHOT_SAMPLE_SQL, sf_small) > 0
+
+
+def test_watermarked_window_streams_equal_tables(spark, sf_small, scratch):
+    """Every window these streams closed equals the table form's row."""
+    from riverbed.plans import events, text
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming import windows as w
+
+    cases = (
+        ("aggs", w.window_builtin_aggs_stream, "event_lines", events.window_builtin_aggs, ("key", "window_start")),
+        ("fold", w.window_fold_stream, "event_lines", events.window_fold, ("key", "window_start")),
+        ("sorted", w.window_sorted_events_stream, "event_lines", events.window_sorted_events, ("key", "window_start_ms")),
+        ("reduce", w.window_reduce_stream, "text_lines", text.window_reduce, ("word", "window_start")),
+    )
+    for name, fn, table, batch_fn, key in cases:
+        w.start_append(fn(read_table_stream(spark, sf_small, table, 1)), scratch, name).awaitTermination()
+        got = {tuple(r[k] for k in key): tuple(r) for r in spark.read.parquet(os.path.join(scratch, name)).collect()}
+        want = {tuple(r[k] for k in key): tuple(r) for r in batch_fn(spark, sf_small).collect()}
+        assert len(got) >= 0.9 * len(want), name
+        for k, v in got.items():
+            assert want[k] == v, name
