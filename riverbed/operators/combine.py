@@ -48,7 +48,7 @@ def as_of_lookup(
     control_order: Sequence[str],
     value: str,
     out: str,
-    chunk_us: int = 3_600_000_000,
+    chunk_us: int = 10_000_000,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """For each data row, ``value`` of the latest control row (greatest

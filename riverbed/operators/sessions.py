@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.running import Running, materialize, running
 
-#: Width of the time chunks the running steps are cut into.
-DEFAULT_CHUNK_MS = 3_600_000
+#: Width of the time chunks the running steps are cut into: a chunk holds at
+#: most what one key produces in 10 s, so even a key with a large share of
+#: all rows is spread over many tasks.
+DEFAULT_CHUNK_MS = 10_000
 
 
 def sessionize(

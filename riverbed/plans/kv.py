@@ -16,8 +16,9 @@ from riverbed.sources.tables import read_table
 DEFAULT_KEYS = ("maxNumber",)
 UNSET_VALUE = "0"
 TICK_US = 1_000_000
-#: Width of the time chunks the per-key suffix step is cut into.
-CHUNK_US = 3_600_000_000
+#: Width of the time chunks the per-key suffix step is cut into (10 s, which
+#: bounds a chunk to what one key changes in that time).
+CHUNK_US = 10_000_000
 
 
 def current_state(changes: DataFrame) -> DataFrame:
