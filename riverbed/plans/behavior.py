@@ -7,14 +7,14 @@ or above 1e11 are milliseconds written by mistake and are set aside).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms
 from riverbed.operators import records as rec
 from riverbed.operators.combine import as_of_lookup, window_cogroup, window_join
 from riverbed.operators.ranking import top_n
-from riverbed.operators.running import Running, running
+from riverbed.operators.running import Running, materialize, running
 from riverbed.operators.sessions import sessions
 from riverbed.operators.sketches import heavy_hitters
 from riverbed.operators.windows import sliding_counts, tumbling_counts
@@ -382,21 +382,19 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
 def buffered_window_release(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
     """Per window: number of items, total views and the top ``n`` item ids.
 
-    One exchange by window serves the window totals and the ranking; only the
-    top ``n`` rows of a window are then gathered, never its full item list.
+    The counts are checkpointed once and read twice: a partially aggregated
+    total per window, and a group-limited ranking that moves at most ``n``
+    rows per window and task through the shuffle, so no window's full item
+    list is sorted or gathered in one place.
     """
-    whole = Window.partitionBy("window_end_ms")
-    ranked = Window.partitionBy("window_end_ms").orderBy(F.col("view_count").desc(), F.col("item_id").asc())
-    top = counts.select(
-        "window_end_ms", "item_id",
-        F.count(F.lit(1)).over(whole).alias("n_items"),
-        F.sum("view_count").over(whole).cast("bigint").alias("total_views"),
-        F.row_number().over(ranked).alias("__rn"),
-    ).where(F.col("__rn") <= n)
-    grouped = top.groupBy("window_end_ms", "n_items", "total_views").agg(
-        F.sort_array(F.collect_list(F.struct("__rn", "item_id"))).alias("__top")
+    counts = materialize(counts)
+    totals = counts.groupBy("window_end_ms").agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("view_count").cast("bigint").alias("total_views")
     )
-    return grouped.select(
+    best = rank_hot_items(counts, n).groupBy("window_end_ms").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("__top")
+    )
+    return totals.join(best, "window_end_ms").select(
         "window_end_ms", "n_items", "total_views", F.transform("__top", lambda r: r["item_id"]).alias("top_items")
     )
 
