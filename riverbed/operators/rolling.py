@@ -2,19 +2,19 @@
 
 Numeric, min-by and max-by aggregates go through
 :func:`riverbed.operators.running.running`, which stays parallel on hot keys.
-The string-accumulating jobs (merged names, folds) grow with every row of a
-key, so their output is quadratic in the key's size whatever the plan; they
-use a per-key window (see :mod:`riverbed.plans.students`).
+The string-accumulating ones (merged names, folds) grow with every row of a
+key, so their output is quadratic in the key's size whatever the plan;
+:func:`running_concat` still spreads that work over chunks of a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.running import Running, running
+from riverbed.operators.running import DEFAULT_CHUNK_ROWS, Running, running
 
 
 def rolling_sum(df: DataFrame, key: str, value: str, order: Sequence[str], out: str) -> DataFrame:
@@ -51,3 +51,47 @@ def rolling_extreme_keep_first(df: DataFrame, key: str, value: str, order: Seque
         else:
             cols.append(F.col(c))
     return out.select(*cols)
+
+
+def running_concat(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    text,
+    sep: str,
+    out: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``out``: the ``text`` of the key's rows so far in ``order``,
+    joined by ``sep``; also ``__first``, true on a key's first row.
+
+    The output grows with every row of a key (quadratic in the key's size),
+    but the work is spread: each ``(key, chunk)`` joins its own prefix, and
+    the joined text of the key's earlier chunks is carried in by a join, so
+    a task holds one chunk of rows, never a whole key.
+    """
+    by = list(by)
+    base = df.withColumn("__chunk", F.floor(F.col(order[0]) / F.lit(chunk_rows)).cast("bigint")).withColumn("__txt", text)
+    in_chunk = Window.partitionBy(*by, "__chunk").orderBy(*order)
+    inner = base.withColumn(
+        "__pre", F.array_join(F.collect_list("__txt").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)), sep)
+    ).withColumn("__rn", F.row_number().over(in_chunk))
+    per_chunk = base.groupBy(*by, "__chunk").agg(
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("__txt").alias("t")))), lambda r: r["t"]),
+            sep,
+        ).alias("__ct")
+    )
+    earlier = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.collect_list("__ct").over(earlier)
+    carry = per_chunk.select(
+        *[F.col(c).alias(f"__k_{c}") for c in by], F.col("__chunk").alias("__k_chunk"),
+        F.when(F.size(prior) > 0, F.array_join(prior, sep)).alias("__carry"),
+    )
+    cond = [inner[c] == carry[f"__k_{c}"] for c in by] + [inner["__chunk"] == carry["__k_chunk"]]
+    joined = inner.join(carry, cond, "left")
+    return joined.select(
+        *[inner[c] for c in df.columns],
+        F.concat_ws(sep, F.col("__carry"), F.col("__pre")).alias(out),
+        (F.col("__carry").isNull() & (F.col("__rn") == 1)).alias("__first"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.records import ADDRESS_MASK, student_columns
@@ -19,7 +19,9 @@ from riverbed.operators.rolling import (
     rolling_extreme_keep_first,
     rolling_min_by,
     rolling_sum,
+    running_concat,
 )
+from riverbed.operators.running import Running, running
 from riverbed.sources.tables import read_table
 
 #: Seed string the running fold starts from.
@@ -124,25 +126,20 @@ def rolling_sum_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_sum(df, "id", "age", ["seq"], "age_sum")
 
 
-def _merge_window(key: str, order: Sequence[str]) -> Window:
-    return Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
 def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running merge per id: names joined, ages and ids added, address on
     the key's first row only."""
     df = _complete(parsed_students(spark, base_dir)).withColumn("key", F.col("id"))
-    w = _merge_window("key", ["seq"])
-    first = F.row_number().over(Window.partitionBy("key").orderBy("seq")) == 1
-    return df.select(
-        "seq",
-        "key",
-        F.sum(F.col("id").cast("bigint")).over(w).alias("id_sum"),
-        F.when(first, F.col("name"))
-        .otherwise(F.array_join(F.collect_list(F.coalesce("name", F.lit("null"))).over(w), MERGE_SEP))
-        .alias("name"),
-        F.sum(F.col("age").cast("bigint")).over(w).alias("age"),
-        F.when(first, F.col("address")).alias("address"),
+    sums = running(
+        df, [Running("id_sum", "sum", F.col("id").cast("bigint")), Running("age_sum", "sum", F.col("age").cast("bigint"))],
+        ["seq"], ["key"],
+    )
+    merged = running_concat(sums, ["key"], ["seq"], F.coalesce("name", F.lit("null")), MERGE_SEP, "names")
+    return merged.select(
+        "seq", "key", "id_sum",
+        F.when(F.col("__first"), F.col("name")).otherwise(F.col("names")).alias("name"),
+        F.col("age_sum").alias("age"),
+        F.when(F.col("__first"), F.col("address")).alias("address"),
     )
 
 
@@ -153,9 +150,8 @@ def render_student(df_cols=("id", "name", "age", "address")):
 def rolling_fold(spark: SparkSession, base_dir: str, seed: str = FOLD_SEED) -> DataFrame:
     """Running fold per id from ``seed``, appending each record as text."""
     df = parsed_students(spark, base_dir).where(F.col("id").isNotNull())
-    w = _merge_window("id", ["seq"])
-    piece = F.concat(F.lit(MERGE_SEP), render_student())
-    return df.select("seq", "id", F.concat(F.lit(seed), F.array_join(F.collect_list(piece).over(w), "")).alias("acc"))
+    folded = running_concat(df, ["id"], ["seq"], render_student(), MERGE_SEP, "records")
+    return folded.select("seq", "id", F.concat(F.lit(seed + MERGE_SEP), F.col("records")).alias("acc"))
 
 
 def rolling_min_by_job(spark: SparkSession, base_dir: str, largest: bool = False) -> DataFrame:
@@ -192,15 +188,11 @@ def union_rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Self-union of the records, then a running merge per id keeping the id."""
     df = _complete(parsed_students(spark, base_dir))
     doubled = rec.union_all([df, df], "copy")
-    w = _merge_window("id", ["seq", "copy"])
-    first = F.row_number().over(Window.partitionBy("id").orderBy("seq", "copy")) == 1
-    return doubled.select(
-        "seq",
-        "copy",
-        "id",
-        F.array_join(F.collect_list(F.coalesce("name", F.lit("null"))).over(w), MERGE_SEP).alias("name"),
-        F.sum(F.col("age").cast("bigint")).over(w).alias("age"),
-        F.when(first, F.col("address")).alias("address"),
+    sums = running(doubled, [Running("age_sum", "sum", F.col("age").cast("bigint"))], ["seq", "copy"], ["id"])
+    merged = running_concat(sums, ["id"], ["seq", "copy"], F.coalesce("name", F.lit("null")), MERGE_SEP, "names")
+    return merged.select(
+        "seq", "copy", "id", F.col("names").alias("name"), F.col("age_sum").alias("age"),
+        F.when(F.col("__first"), F.col("address")).alias("address"),
     )
 
 

@@ -72,3 +72,22 @@ def test_hot_items_filters_reach_the_scan(spark, sf_small):
     plan = df._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(item_id), IsNotNull(behavior), IsNotNull(ts_s)" in plan
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,behavior:string,ts_s:bigint>" in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.text("xyz", min_size=0, max_size=3)), min_size=1, max_size=40),
+       chunk=st.sampled_from([1, 2, 5, 1000]))
+def test_running_concat_equals_brute_force(spark, rows, chunk):
+    from riverbed.operators.rolling import running_concat
+
+    pdf = pd.DataFrame({"seq": range(len(rows)), "k": [r[0] for r in rows], "t": [r[1] for r in rows]})
+    df = spark.createDataFrame(pdf, "seq long, k string, t string")
+    out = running_concat(df, ["k"], ["seq"], F.col("t"), " || ", "joined", chunk_rows=chunk).toPandas().set_index("seq").sort_index()
+    seen: dict[str, list[str]] = {}
+    expect, first = [], []
+    for _, r in pdf.iterrows():
+        first.append(r.k not in seen)
+        seen.setdefault(r.k, []).append(r.t)
+        expect.append(" || ".join(seen[r.k]))
+    assert list(out["joined"]) == expect
+    assert list(out["__first"]) == first
