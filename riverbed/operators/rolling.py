@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.running import DEFAULT_CHUNK_ROWS, Running, running
+from riverbed.operators.running import AGGREGATES, COMBINERS, DEFAULT_CHUNK_ROWS, Running, running
 
 
 def rolling_sum(df: DataFrame, key: str, value: str, order: Sequence[str], out: str) -> DataFrame:
@@ -61,9 +61,11 @@ def running_concat(
     sep: str,
     out: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    specs: Sequence[Running] = (),
 ) -> DataFrame:
     """Add ``out``: the ``text`` of the key's rows so far in ``order``,
-    joined by ``sep``; also ``__first``, true on a key's first row.
+    joined by ``sep``; also ``__first``, true on a key's first row, and one
+    column per numeric running aggregate in ``specs`` (same pass, same carry).
 
     The output grows with every row of a key (quadratic in the key's size),
     but the work is spread: each ``(key, chunk)`` joins its own prefix, and
@@ -72,26 +74,38 @@ def running_concat(
     """
     by = list(by)
     base = df.withColumn("__chunk", F.floor(F.col(order[0]) / F.lit(chunk_rows)).cast("bigint")).withColumn("__txt", text)
+    for i, s in enumerate(specs):
+        base = base.withColumn(f"__m{i}", s.measure())
     in_chunk = Window.partitionBy(*by, "__chunk").orderBy(*order)
-    inner = base.withColumn(
-        "__pre", F.array_join(F.collect_list("__txt").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)), sep)
-    ).withColumn("__rn", F.row_number().over(in_chunk))
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    inner = base.withColumn("__pre", F.array_join(F.collect_list("__txt").over(upto), sep)).withColumn(
+        "__rn", F.row_number().over(in_chunk)
+    )
+    for i, s in enumerate(specs):
+        inner = inner.withColumn(f"__r{i}", AGGREGATES[s.kind](f"__m{i}").over(upto))
     per_chunk = base.groupBy(*by, "__chunk").agg(
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("__txt").alias("t")))), lambda r: r["t"]),
             sep,
-        ).alias("__ct")
+        ).alias("__ct"),
+        *[AGGREGATES[s.kind](f"__m{i}").alias(f"__t{i}") for i, s in enumerate(specs)],
     )
     earlier = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.collect_list("__ct").over(earlier)
     carry = per_chunk.select(
         *[F.col(c).alias(f"__k_{c}") for c in by], F.col("__chunk").alias("__k_chunk"),
         F.when(F.size(prior) > 0, F.array_join(prior, sep)).alias("__carry"),
+        *[AGGREGATES[s.kind](f"__t{i}").over(earlier).alias(f"__c{i}") for i, s in enumerate(specs)],
     )
     cond = [inner[c] == carry[f"__k_{c}"] for c in by] + [inner["__chunk"] == carry["__k_chunk"]]
     joined = inner.join(carry, cond, "left")
+    extra = []
+    for i, s in enumerate(specs):
+        value = COMBINERS[s.kind](F.col(f"__r{i}"), F.col(f"__c{i}"))
+        extra.append((value.cast("bigint") if s.kind in ("sum", "count") else value).alias(s.name))
     return joined.select(
         *[inner[c] for c in df.columns],
         F.concat_ws(sep, F.col("__carry"), F.col("__pre")).alias(out),
         (F.col("__carry").isNull() & (F.col("__rn") == 1)).alias("__first"),
+        *extra,
     )

@@ -21,7 +21,7 @@ from riverbed.operators.rolling import (
     rolling_sum,
     running_concat,
 )
-from riverbed.operators.running import Running, running
+from riverbed.operators.running import Running
 from riverbed.sources.tables import read_table
 
 #: Seed string the running fold starts from.
@@ -130,11 +130,8 @@ def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running merge per id: names joined, ages and ids added, address on
     the key's first row only."""
     df = _complete(parsed_students(spark, base_dir)).withColumn("key", F.col("id"))
-    sums = running(
-        df, [Running("id_sum", "sum", F.col("id").cast("bigint")), Running("age_sum", "sum", F.col("age").cast("bigint"))],
-        ["seq"], ["key"],
-    )
-    merged = running_concat(sums, ["key"], ["seq"], F.coalesce("name", F.lit("null")), MERGE_SEP, "names")
+    sums = [Running("id_sum", "sum", F.col("id").cast("bigint")), Running("age_sum", "sum", F.col("age").cast("bigint"))]
+    merged = running_concat(df, ["key"], ["seq"], F.coalesce("name", F.lit("null")), MERGE_SEP, "names", specs=sums)
     return merged.select(
         "seq", "key", "id_sum",
         F.when(F.col("__first"), F.col("name")).otherwise(F.col("names")).alias("name"),
@@ -188,8 +185,8 @@ def union_rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Self-union of the records, then a running merge per id keeping the id."""
     df = _complete(parsed_students(spark, base_dir))
     doubled = rec.union_all([df, df], "copy")
-    sums = running(doubled, [Running("age_sum", "sum", F.col("age").cast("bigint"))], ["seq", "copy"], ["id"])
-    merged = running_concat(sums, ["id"], ["seq", "copy"], F.coalesce("name", F.lit("null")), MERGE_SEP, "names")
+    sums = [Running("age_sum", "sum", F.col("age").cast("bigint"))]
+    merged = running_concat(doubled, ["id"], ["seq", "copy"], F.coalesce("name", F.lit("null")), MERGE_SEP, "names", specs=sums)
     return merged.select(
         "seq", "copy", "id", F.col("names").alias("name"), F.col("age_sum").alias("age"),
         F.when(F.col("__first"), F.col("address")).alias("address"),

@@ -82,7 +82,8 @@ def test_running_concat_equals_brute_force(spark, rows, chunk):
 
     pdf = pd.DataFrame({"seq": range(len(rows)), "k": [r[0] for r in rows], "t": [r[1] for r in rows]})
     df = spark.createDataFrame(pdf, "seq long, k string, t string")
-    out = running_concat(df, ["k"], ["seq"], F.col("t"), " || ", "joined", chunk_rows=chunk).toPandas().set_index("seq").sort_index()
+    specs = [Running("n", "count"), Running("longest", "max", F.length("t"))]
+    out = running_concat(df, ["k"], ["seq"], F.col("t"), " || ", "joined", chunk_rows=chunk, specs=specs).toPandas().set_index("seq").sort_index()
     seen: dict[str, list[str]] = {}
     expect, first = [], []
     for _, r in pdf.iterrows():
@@ -91,3 +92,5 @@ def test_running_concat_equals_brute_force(spark, rows, chunk):
         expect.append(" || ".join(seen[r.k]))
     assert list(out["joined"]) == expect
     assert list(out["__first"]) == first
+    assert list(out["n"]) == list(pdf.groupby("k").cumcount() + 1)
+    assert list(out["longest"]) == list(pdf["t"].str.len().groupby(pdf["k"]).cummax())
