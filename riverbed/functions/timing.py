@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Report time format, rendered in UTC.
-REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -42,6 +39,23 @@ def sliding_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
     return F.sequence(first, first + F.lit(size_ms - slide_ms), F.lit(slide_ms).cast("bigint"))
 
 
+def utc_date(ms: Column) -> Column:
+    """The UTC calendar date of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+
+
 def render_ms(ms: Column) -> Column:
-    """Epoch milliseconds as UTC ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    return F.date_format(F.timestamp_millis(ms), REPORT_TIME_FORMAT)
+    """Epoch milliseconds as UTC ``yyyy-MM-dd HH:mm:ss.SSS``.
+
+    Built from the UTC date and the milliseconds into the day, so the text
+    does not depend on the session time zone.
+    """
+    in_day = ms - F.floor(ms / F.lit(DAY_MS)).cast("bigint") * F.lit(DAY_MS)
+    clock = F.format_string(
+        "%02d:%02d:%02d.%03d",
+        (in_day / F.lit(HOUR_MS)).cast("int"),
+        ((in_day % F.lit(HOUR_MS)) / F.lit(MINUTE_MS)).cast("int"),
+        ((in_day % F.lit(MINUTE_MS)) / F.lit(1000)).cast("int"),
+        (in_day % F.lit(1000)).cast("int"),
+    )
+    return F.concat_ws(" ", F.date_format(utc_date(ms), "yyyy-MM-dd"), clock)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms
+from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms, utc_date
 from riverbed.operators import records as rec
 from riverbed.operators.combine import as_of_lookup, window_cogroup, window_join
 from riverbed.operators.ranking import top_n
@@ -370,7 +370,7 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
     good = valid_actions(log).where(b.isin(*BEHAVIORS)).select(
         "seq", "user_id", "item_id", "category_id", "behavior",
         F.timestamp_seconds("ts_s").alias("event_ts"),
-        F.to_date(F.timestamp_seconds("ts_s")).alias("event_date"),
+        utc_date(F.col("ts_s") * 1000).alias("event_date"),
     )
     root = out_path or scratch_path(spark, "behavior_log")
     good.write.mode("errorifexists").partitionBy("event_date").parquet(f"{root}/actions")

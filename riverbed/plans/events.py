@@ -295,7 +295,8 @@ def arrival_lag_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: i
     ev = decoded_events(spark, base_dir)
     lag = F.unix_millis("arrival_ts") - F.col("ts_ms")
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
-    agg = ev.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour_start")).agg(
+    hour = F.timestamp_millis(floor_to(F.unix_millis("arrival_ts"), 3_600_000))
+    agg = ev.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("__q")
     )
     return agg.select("hour_start", "n", F.col("__q")[0].alias("p50_ms"), F.col("__q")[1].alias("p90_ms"), F.col("__q")[2].alias("p99_ms"))

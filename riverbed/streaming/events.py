@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.lateness import accepted
 from riverbed.operators.running import Running, running
 from riverbed.plans.events import DISORDER_DELAY_MS, DISORDER_WINDOW_MS, decode_events, event_rejects
-from riverbed.functions.timing import floor_to
+from riverbed.functions.timing import floor_to, utc_date
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table_stream
 from riverbed.streaming.ordered import BatchSnapshots, run_to_end
@@ -141,7 +141,7 @@ def start_event_log_ingest(stream: DataFrame, root: str, trigger: dict | None =
     event date, and rejected lines in quarantine. Returns both queries."""
     trig = trigger or {"availableNow": True}
     decoded = decode_events(stream).select(
-        "seq", "key", "ts_ms", "arrival_ts", F.to_date("ts").alias("event_date")
+        "seq", "key", "ts_ms", "arrival_ts", utc_date(F.col("ts_ms")).alias("event_date")
     )
     landed = (
         decoded.writeStream.format("parquet").partitionBy("event_date")

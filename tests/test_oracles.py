@@ -94,3 +94,19 @@ def test_matches_sql_regular(spark, sf_small, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+ZONE_SENSITIVE = [c for c in CASES if c[0] in {
+    "hot_items_report", "window_report", "behavior_log_ingest", "behavior_funnel_windows", "custom_window_assign",
+    "window_builtin_aggs", "decode_event_log", "event_time_ascending",
+}]
+
+
+@pytest.mark.parametrize("name,job,sql", ZONE_SENSITIVE, ids=[c[0] for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small, name, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert assert_same(job(spark, sf_small), sql, sf_small) > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
