@@ -138,6 +138,14 @@ def row_number_in_order(
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate result that later steps read more
     than once: ``checkpoint()`` writes it to the shared checkpoint folder, so
-    it is computed once and survives the loss of an executor. The result
-    keeps its partitioning."""
+    it is computed once and survives the loss of an executor.
+
+    When the session names ``spark.checkpoint.dir`` only as a runtime
+    setting, that folder is handed to the Spark context first.
+    """
+    from riverbed.session import checkpoint_root
+
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
