@@ -63,6 +63,16 @@ def unpack_all(column: Iterator[bytes], kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
+def squeeze(data: bytes) -> bytes:
+    """Text compressed harder than a shuffle does it, after its length in eight bytes."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     mixed = keys * MIX
     return ((mixed ^ (mixed >> np.uint64(31))) % np.uint64(buckets)).astype(np.int32)

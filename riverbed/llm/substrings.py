@@ -39,8 +39,10 @@ from riverbed.llm.common import (
     read_table,
     row_key,
     shuffle_buckets,
+    squeeze,
     unpack,
     unpack_all,
+    unsqueeze,
     utf8,
 )
 
@@ -48,9 +50,8 @@ from riverbed.llm.common import (
 ANCHOR = 16
 #: A fragment's length is kept in so many bits beside its start.
 LENGTH_BITS = 16
-#: Anchors or fragment bytes that a task gathers before it hands them on.
+#: Anchors that a task gathers before it hands them on.
 FLUSH_ANCHORS = 1_500_000
-FLUSH_BYTES = 24_000_000
 
 REMOVED = pa.schema(
     [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
@@ -152,74 +153,76 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc, "anchor": key.view(np.int64)})
 
 
-class _Fragments:
-    """Fragments of one task, handed on by bucket with each distinct one once."""
-
-    def __init__(self, min_bytes: int, buckets: int):
-        self.min_bytes, self.buckets = min_bytes, buckets
-        self.clear()
-
-    def clear(self) -> None:
-        self.found: dict[bytes, list] = {}
-        self.known: dict[tuple[int, int], list[int]] = {}
-        self.held = 0
-
-    def add(self, doc: int, tie: int, text: np.ndarray, wanted: np.ndarray) -> None:
-        anchors, first = anchor_runs(text, self.min_bytes)
-        hit = np.flatnonzero(np.isin(anchors, wanted))
-        whole = text.tobytes()
-        for anchor, start, end in zip(anchors[hit].tolist(), first[hit].tolist(), (first[hit + 1] + self.min_bytes - 1).tolist()):
-            piece = whole[start:end]
-            entry = self.found.get(piece)
-            if entry is None:
-                self.found[piece] = [doc, anchor, [(start, tie)]]
-                self.held += len(piece) + 150
-            elif doc == entry[0]:
-                entry[2].append((start, tie))
-                self.held += 60
-            else:
-                span = (end - start) | start << LENGTH_BITS
-                if doc > entry[0]:
-                    self.known.setdefault((doc, tie), []).append(span)
-                else:
-                    for at, other in entry[2]:
-                        self.known.setdefault((entry[0], other), []).append((end - start) | at << LENGTH_BITS)
-                    entry[0], entry[2] = doc, [(start, tie)]
-                self.held += 40
-
-    def rows(self) -> pa.RecordBatch:
-        pieces = list(self.found)
-        entries = list(self.found.values())
-        anchors = np.array([e[1] for e in entries], np.uint64)
-        bucket = bucket_of(anchors, self.buckets) if entries else np.empty(0, np.int32)
-        order = np.argsort(bucket, kind="stable")
-        cut = groups(bucket[order])
-        out: dict[str, list] = {n: [] for n in ("bucket", "text", "lengths", "anchors", "docs", "counts", "starts", "ties")}
-        for a, b in zip(cut[:-1], cut[1:]):
-            mine = order[a:b]
-            chosen = [entries[i] for i in mine]
-            out["bucket"].append(int(bucket[mine[0]]))
-            out["text"].append(b"".join([pieces[i] for i in mine]))
-            out["lengths"].append(pack(np.array([len(pieces[i]) for i in mine], np.int32)))
-            out["anchors"].append(pack(anchors[mine].astype(np.uint32)))
-            out["docs"].append(pack(np.array([e[0] for e in chosen], np.int64)))
-            out["counts"].append(pack(np.array([len(e[2]) for e in chosen], np.int32)))
-            out["starts"].append(pack(np.array([s for e in chosen for s, _ in e[2]], np.int64)))
-            out["ties"].append(pack(np.array([t for e in chosen for _, t in e[2]], np.int32)))
-        by_place: dict[int, list] = {}
-        for (doc, tie), spans in self.known.items():
-            by_place.setdefault(-1 - doc % self.buckets, []).append((doc, tie, merged(np.array(spans, np.int64))))
-        for place, items in by_place.items():
-            sizes = [len(s) for _, _, s in items]
-            out["bucket"].append(place)
-            out["docs"].append(pack(np.repeat(np.array([d for d, _, _ in items], np.int64), sizes)))
-            out["ties"].append(pack(np.repeat(np.array([t for _, t, _ in items], np.int32), sizes)))
-            out["starts"].append(pack(np.concatenate([s for _, _, s in items])))
-            for name in ("text", "lengths", "anchors", "counts"):
-                out[name].append(b"")
-        return pa.record_batch(
-            {n: pa.array(v, pa.int32() if n == "bucket" else pa.binary()) for n, v in out.items()}
-        )
+class PieceHash:
+    """Hashes of many slices of one byte array, from running sums of its bytes times powers of an odd number."""
+
+    BASE, INVERSE = np.uint64(0x2545F4914F6CDD1D), np.uint64(pow(0x2545F4914F6CDD1D, -1, 1 << 64))
+
+    def __init__(self) -> None:
+        self.power = self.inverse = np.ones(1, np.uint64)
+
+    def __call__(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        if len(self.power) <= len(text):
+            steps = np.full(2 * len(text) + 1, self.BASE)
+            steps[0] = 1
+            self.power = np.cumprod(steps)
+            steps[1:] = self.INVERSE
+            self.inverse = np.cumprod(steps)
+        sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum((text + np.uint64(1)) * self.power[: len(text)], out=sums[1:])
+        found = (sums[end] - sums[start]) * self.inverse[start]
+        return (found ^ (found >> np.uint64(32))) * MIX
+
+
+def _hand_on(data: np.ndarray, found: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Fragments of one batch by bucket, each distinct one once, for its first document.
+
+    The same fragments of later documents are known to go; they travel as spans
+    under a negative bucket, dealt by document.
+    """
+    order = np.lexsort((found["doc"], found["piece"]))
+    found = {n: v[order] for n, v in found.items()}
+    at = groups(found["piece"])
+    size = np.diff(at)
+    own = found["doc"] == np.repeat(found["doc"][at[:-1]], size)
+    entry = at[:-1]
+    counts = np.add.reduceat(own.astype(np.int32), entry).astype(np.int32)
+    bucket = bucket_of(found["anchor"][entry], buckets)
+    order = np.argsort(bucket, kind="stable")
+    entry, counts, bucket = entry[order], counts[order], bucket[order]
+    lengths = found["length"][entry]
+    text = data[ranges(found["begin"][entry], lengths)]
+    places = ranges(entry, counts)
+    text_end, place_end = np.concatenate(([0], np.cumsum(lengths))), np.concatenate(([0], np.cumsum(counts)))
+    cut = groups(bucket)
+    out: dict[str, list] = {n: [] for n in ("bucket", "text", "lengths", "anchors", "docs", "counts", "starts", "ties")}
+    for a, b in zip(cut[:-1], cut[1:]):
+        mine, here = entry[a:b], places[place_end[a] : place_end[b]]
+        out["bucket"].append(int(bucket[a]))
+        out["text"].append(squeeze(text[text_end[a] : text_end[b]].tobytes()))
+        out["lengths"].append(pack(lengths[a:b].astype(np.int32)))
+        out["anchors"].append(pack(found["anchor"][mine].astype(np.uint32)))
+        out["docs"].append(pack(found["doc"][mine]))
+        out["counts"].append(pack(counts[a:b]))
+        out["starts"].append(pack(found["start"][here]))
+        out["ties"].append(pack(found["tie"][here]))
+    later = np.flatnonzero(~own)
+    later = later[np.lexsort((found["start"][later], found["tie"][later], found["doc"][later]))]
+    doc, tie = found["doc"][later], found["tie"][later]
+    spans = found["length"][later] | found["start"][later] << LENGTH_BITS
+    cut = np.union1d(groups(doc), groups(tie)) if len(later) else np.zeros(1, np.int64)
+    known: dict[int, list] = {}
+    for a, b in zip(cut[:-1].tolist(), cut[1:].tolist()):
+        known.setdefault(-1 - int(doc[a]) % buckets, []).append((int(doc[a]), int(tie[a]), merged(spans[a:b])))
+    for place, items in known.items():
+        sizes = [len(x) for _, _, x in items]
+        out["bucket"].append(place)
+        out["docs"].append(pack(np.repeat(np.array([d for d, _, _ in items], np.int64), sizes)))
+        out["ties"].append(pack(np.repeat(np.array([t for _, t, _ in items], np.int32), sizes)))
+        out["starts"].append(pack(np.concatenate([x for _, _, x in items])))
+        for name in ("text", "lengths", "anchors", "counts"):
+            out[name].append(b"")
+    return pa.record_batch({n: pa.array(v, pa.int32() if n == "bucket" else pa.binary()) for n, v in out.items()})
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -244,33 +247,53 @@ def span_runs(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    held = _Fragments(min_bytes, buckets)
+    """Per bucket, the fragments whose anchor is among the document's repeated ones."""
+    piece_hash = PieceHash()
     for batch in batches:
         data, at = utf8(batch.column("text"))
+        docs, ties = ints(batch.column("doc_id")), ints(batch.column("tie"))
+        runs = [anchor_runs(data[a:b], min_bytes) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+        size = np.array([len(a) for a, _ in runs])
+        row = np.repeat(np.arange(len(runs), dtype=np.uint64), size)
         wanted = batch.column("anchors")
-        values, cuts = ints(wanted.flatten()).view(np.uint64), ints(wanted.offsets)
-        cuts = cuts - cuts[0]
-        rows = zip(batch.column("doc_id").to_pylist(), batch.column("tie").to_pylist())
-        for i, (doc, tie) in enumerate(rows):
-            held.add(doc, tie, data[at[i] : at[i + 1]], values[cuts[i] : cuts[i + 1]])
-            if held.held >= FLUSH_BYTES:
-                yield held.rows()
-                held.clear()
-    if held.found:
-        yield held.rows()
-
-
-def suffix_array(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows_wanted = np.repeat(np.arange(len(runs), dtype=np.uint64), np.diff(ints(wanted.offsets)))
+        hit = np.isin(
+            np.concatenate([a for a, _ in runs]) ^ row * MIX, ints(wanted.flatten()).view(np.uint64) ^ rows_wanted * MIX
+        )
+        found: dict[str, list] = {n: [] for n in ("anchor", "start", "length", "piece", "row")}
+        for i, end in enumerate(np.cumsum(size).tolist()):
+            mine = np.flatnonzero(hit[end - size[i] : end])
+            if len(mine):
+                anchors, first = runs[i]
+                start, stop = first[mine], first[mine + 1] + min_bytes - 1
+                found["anchor"].append(anchors[mine])
+                found["start"].append(start)
+                found["length"].append(stop - start)
+                found["piece"].append(piece_hash(data[at[i] : at[i + 1]], start, stop))
+                found["row"].append(np.full(len(mine), i))
+        if found["row"]:
+            got = {n: np.concatenate(v) for n, v in found.items()}
+            row = got.pop("row")
+            got |= {"doc": docs[row], "tie": ties[row], "begin": at[row] + got["start"]}
+            yield _hand_on(data, got, buckets)
+
+
+def suffix_array(
+    text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opening: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Order of the given suffixes and each one's common prefix with the one before it.
 
     ``lengths`` are the bytes up to the end of each suffix's fragment; ``text``
-    is padded so that the longest suffix can be read from any start.
+    is padded so that the longest suffix can be read from any start. Only
+    prefixes of ``min_bytes`` bytes or more matter, so suffixes are ordered by a
+    hash of so many bytes first, and by the bytes that follow.
     """
-    width = -(-int(lengths.max()) // 8) * 8
+    width = min_bytes + -(-max(int(lengths.max()) - min_bytes, 1) // 8) * 8
     rows = np.lib.stride_tricks.as_strided(text, (len(text) - width + 1, width), (1, 1))[starts]
-    rows[np.arange(width) >= lengths[:, None]] = 0
-    words = rows.view(">u8")
-    order = np.lexsort((lengths, *(words[:, k].astype(np.uint64) for k in range(width // 8 - 1, -1, -1))))
+    rest = np.ascontiguousarray(rows[:, min_bytes:])
+    rest[np.arange(min_bytes, width) >= lengths[:, None]] = 0
+    words = rest.view(">u8")
+    order = np.lexsort((lengths, *(words[:, k].astype(np.uint64) for k in range(words.shape[1] - 1, -1, -1)), opening))
     rows, lengths = rows[order], lengths[order]
     differ = rows[1:] != rows[:-1]
     prefix = np.where(differ.any(1), differ.argmax(1), width)
@@ -292,16 +315,39 @@ def prefix_intervals(prefix: np.ndarray, least: int) -> Iterator[tuple[int, int,
             stack.append((depth, first))
 
 
+def window_hashes(text: np.ndarray, min_bytes: int) -> np.ndarray:
+    """A hash of the ``min_bytes`` bytes from each place of a text that is padded by as many."""
+    words = np.lib.stride_tricks.as_strided(text, (len(text) - 7, 8), (1, 1))
+    words = np.ascontiguousarray(words).view(np.uint64).ravel()
+    n = len(text) - min_bytes
+    found = np.zeros(n, np.uint64)
+    for at in (*range(0, min_bytes - 8, 8), min_bytes - 8):
+        found += words[at : at + n]
+        found *= MIX
+        found ^= found >> np.uint64(29)
+    return found
+
+
 def removable(text: np.ndarray, lengths: np.ndarray, docs: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of distinct fragments with one document each: (fragment, offset, bytes) that an earlier document holds."""
+    none = np.empty(0, np.int64)
     ends = np.cumsum(lengths)
     per = lengths - min_bytes + 1
     owner = np.repeat(np.arange(len(lengths)), per)
     offset = ranges(np.zeros(len(lengths), np.int64), per)
     start = (ends - lengths)[owner] + offset
+    padded = np.concatenate((text, np.zeros(int(lengths.max()) + min_bytes + 8, np.uint8)))
+    # A suffix whose first min_bytes bytes are unique has no place in the tree of intervals.
+    opening = window_hashes(padded, min_bytes)[start]
+    order = np.argsort(opening)
+    at = groups(opening[order])
+    size = np.diff(at)
+    order = order[np.repeat(size > 1, size)]
+    if not len(order):
+        return none, none, none
+    owner, offset, start = owner[order], offset[order], start[order]
     left = np.where(offset > 0, text[start - 1].astype(np.int16), -1)
-    padded = np.concatenate((text, np.zeros(int(lengths.max()) + 8, np.uint8)))
-    order, prefix = suffix_array(padded, start, lengths[owner] - offset)
+    order, prefix = suffix_array(padded, start, lengths[owner] - offset, opening[order], min_bytes)
     owner, offset, left = owner[order], offset[order], left[order]
     doc = docs[owner]
     # Changes of the byte before each suffix; a fragment's first byte differs from any.
@@ -324,17 +370,14 @@ def _repeats(table: pa.Table, min_bytes: int) -> pa.Table:
     ties = unpack_all(table["ties"].to_pylist(), np.int32)
     if table["bucket"][0].as_py() < 0:
         return pa.table({"doc_id": docs, "tie": ties, "span": starts})
-    text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
+    text = np.frombuffer(b"".join(map(unsqueeze, table["text"].to_pylist())), np.uint8)
     lengths = unpack_all(table["lengths"].to_pylist(), np.int32).astype(np.int64)
     anchors = unpack_all(table["anchors"].to_pylist(), np.uint32)
     counts = unpack_all(table["counts"].to_pylist(), np.int32).astype(np.int64)
     ends, places = np.cumsum(lengths), np.cumsum(counts)
-    whole = text.tobytes()
-    number: dict[bytes, int] = {}
-    same = np.array(
-        [number.setdefault(whole[e - n : e], len(number)) for e, n in zip(ends.tolist(), lengths.tolist())], np.int64
-    )
-    first = np.full(len(number), np.iinfo(np.int64).max)
+    same = np.unique(PieceHash()(text, ends - lengths, ends), return_inverse=True)[1]
+    distinct = int(same.max()) + 1
+    first = np.full(distinct, np.iinfo(np.int64).max)
     np.minimum.at(first, same, docs)
     out_entry, out_offset, out_length = [], [], []
     later = np.flatnonzero(docs > first[same])
@@ -352,7 +395,7 @@ def _repeats(table: pa.Table, min_bytes: int) -> pa.Table:
         part = text[ranges(ends[one] - lengths[one], lengths[one])]
         fragment, offset, length = removable(part, lengths[one], docs[one], min_bytes)
         # The same fragment may have come from several tasks for one document.
-        slot = np.full(len(number), -1, np.int64)
+        slot = np.full(distinct, -1, np.int64)
         order = np.argsort(same[open_entries], kind="stable")
         members = open_entries[order]
         cut = groups(same[members])
@@ -415,7 +458,6 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> tuple[DataFrame, Dat
     )
     fragments = (
         texts.join(repeated, "row_key")
-        .where("doc_id is not null")
         .select("doc_id", "tie", "text", "anchors")
         .mapInArrow(
             lambda it: _fragments(it, min_bytes, buckets),
