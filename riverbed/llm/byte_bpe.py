@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -27,7 +28,7 @@ from riverbed.llm.common import read_table
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct matches that a task remembers before it starts afresh, and matches looked up at once.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 AT_ONCE = 200_000
 
 
@@ -61,10 +62,11 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, matches: Iterable[str]) -> None:
-        new = [m for m in set(matches) if m not in self.known]
+        distinct = set(matches)
+        new = [m for m in distinct if m not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(set(matches))
+            new = list(distinct)
         for at in range(0, len(new), 4096):
             part = new[at : at + 4096]
             mapped = [m.encode().decode("latin-1").translate(self.characters) for m in part]
@@ -113,6 +115,12 @@ class ByteBpe:
         return character[starts], character[ends - 1] + 1
 
 
+@lru_cache(maxsize=1)
+def loaded(path: str) -> ByteBpe:
+    """One per worker process, so later tasks find the matches that earlier ones have encoded."""
+    return ByteBpe(path)
+
+
 def rank_path(path: str | None) -> str:
     """A rank file from a path to it or to its folder; by default the folder that TOKENIZER_DIR names."""
     path = path or os.environ["TOKENIZER_DIR"]
@@ -130,7 +138,7 @@ def encode(docs: DataFrame, path: str | None = None, with_offsets: bool = False)
     kinds += [(n, pa.list_(pa.int32())) for n in ("starts", "ends")] * with_offsets
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path)
+        bpe = loaded(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -151,7 +159,7 @@ def decode(tokens: DataFrame, path: str | None = None) -> DataFrame:
     path = rank_path(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path)
+        bpe = loaded(path)
         for batch in batches:
             texts = [bpe.decode(np.array(i or [], "<u4").tobytes()).decode("utf-8", "replace") for i in batch.column("ids").to_pylist()]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())})
@@ -166,7 +174,7 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     path = rank_path(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path)
+        bpe = loaded(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -49,3 +49,10 @@ def test_long_text_in_parts(reference):
     text = "one two  three\n" * 60_000
     bpe = ByteBpe(rank_path(None))
     assert np.frombuffer(bpe.encode(["x", text, "y"])[1], "<u4").tolist() == reference.encode_ordinary(text)
+
+
+def test_forgetting_matches_changes_nothing(reference, monkeypatch):
+    monkeypatch.setattr("riverbed.llm.byte_bpe.REMEMBERED", 50)
+    bpe = ByteBpe(rank_path(None))
+    texts = [" ".join(str(k * j) for j in range(30)) for k in range(9)]
+    assert [np.frombuffer(bpe.encode([t])[0], "<u4").tolist() for t in texts] == [reference.encode_ordinary(t) for t in texts]
