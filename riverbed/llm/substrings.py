@@ -434,8 +434,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), *(pa.array(out[f.name], f.type) for f in REMOVED if f.name != "doc_id")], schema=REMOVED)
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> tuple[DataFrame, DataFrame]:
-    """The texts dealt by document, and the removable spans (doc_id, tie, span) found in them.
+def repeated_spans(docs: DataFrame, min_bytes: int = 50, with_row: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The texts dealt by document, on demand with the other columns as struct ``row``, and the removable spans (doc_id, tie, span) found in them.
 
     ``span`` holds the first byte times 2^16 plus the length. ``tie`` tells
     rows with one id but different texts apart.
@@ -446,6 +446,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> tuple[DataFrame, Dat
         "text",
         row_key("doc_id").alias("row_key"),
         F.hash("text").alias("tie"),
+        *[F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")] * with_row,
     ).repartition("row_key")
     anchors = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         lambda it: _anchors(it, min_bytes, buckets), "bucket int, anchors binary, docs binary, shared binary"
@@ -486,6 +487,45 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     )
 
 
+def _cut_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without their spans, which are narrowed to whole characters."""
+    for batch in batches:
+        data, at = utf8(batch.column("text"))
+        own, spans = batch.column("tie").to_pylist(), batch.column("spans").to_pylist()
+        removed, kept = [], []
+        for i, found in enumerate(spans):
+            text = data[at[i] : at[i + 1]]
+            mine = np.array([s["span"] for s in found or () if s["tie"] == own[i]], np.int64)
+            size = len(text)
+            if len(mine):
+                begin, end = span_runs(mine)
+                first = np.append(np.flatnonzero((text & 0xC0) != 0x80), size)
+                begin = first[np.searchsorted(first, begin)]
+                end = first[np.searchsorted(first, end, "right") - 1]
+                keep = np.ones(size, bool)
+                keep[ranges(begin, np.maximum(end - begin, 0))] = False
+                text = text[keep]
+            removed.append(size - len(text))
+            kept.append(text.tobytes())
+        text = pa.array(kept, pa.binary()).cast(pa.string())
+        yield pa.record_batch({"row": batch.column("row"), "text": text, "n_removed": pa.array(removed, pa.int64())})
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text`` as :func:`remove_repeats` does it, and ``n_removed`` bytes.
+
+    Characters that a passage holds only in part stay. ``n_chars`` follows the text.
+    """
+    texts, spans = repeated_spans(docs, min_bytes, with_row=True)
+    by_doc = spans.groupBy(F.col("doc_id").alias("row_key")).agg(F.collect_list(F.struct("tie", "span")).alias("spans"))
+    rows = texts.join(by_doc, "row_key", "left").select("row", "tie", "text", "spans")
+    cut = rows.mapInArrow(_cut_characters, f"row {rows.schema['row'].dataType.simpleString()}, text string, n_removed long")
+    columns = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long")
+    return cut.select(*[columns[c].alias(c) for c in docs.columns], "n_removed")
+
+
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-byte strings that earlier documents hold, as counts and a hash of what is kept."""
     return remove_repeats(read_table(spark, folder, "documents")).select(
