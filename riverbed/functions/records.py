@@ -46,7 +46,7 @@ def event_line_columns(line: Column | str = "line") -> list[Column]:
     fields = F.split(line, ",", -1)
     key = F.get(fields, 0)
     raw_ts = F.get(fields, 1)
-    ts_ms = F.when(raw_ts.rlike("^-?[0-9]+$"), raw_ts.try_cast("bigint"))
+    ts_ms = F.when(raw_ts.rlike(r"\A-?[0-9]+\z"), raw_ts.try_cast("bigint"))
     parsed = (F.size(fields) >= 2) & (key != "") & ts_ms.isNotNull()
     return [
         F.when(parsed, key).alias("key"),
@@ -66,7 +66,7 @@ def _json_int(payload: Column, path: str) -> Column:
     as_text = F.try_variant_get(payload, path, "string")
     return (
         F.when(kind.isin(*_INTEGER_VARIANTS), F.coalesce(F.try_variant_get(payload, path, "int"), F.lit(0)))
-        .when((kind == "STRING") & as_text.rlike("^[0-9]+$"), F.coalesce(as_text.try_cast("int"), F.lit(0)))
+        .when((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z"), F.coalesce(as_text.try_cast("int"), F.lit(0)))
         .otherwise(F.lit(0))
     )
 
@@ -76,7 +76,7 @@ def _json_has_int(payload: Column, path: str) -> Column:
     kind = F.schema_of_variant(F.variant_get(payload, path, "variant"))
     as_text = F.try_variant_get(payload, path, "string")
     return F.coalesce(
-        kind.isin(*_INTEGER_VARIANTS) | ((kind == "STRING") & as_text.rlike("^[0-9]+$")), F.lit(False)
+        kind.isin(*_INTEGER_VARIANTS) | ((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z")), F.lit(False)
     )
 
 
@@ -106,7 +106,7 @@ def check_in_columns(value: Column | str = "value") -> list[Column]:
         _json_string(obj, "$.name").alias("name"),
         F.when(valid, _json_int(obj, "$.age")).alias("age"),
         _json_string(obj, "$.address").alias("address"),
-        F.timestamp_millis(F.try_variant_get(obj, "$.checkInTime", "bigint")).alias("check_in_time"),
+        millis_to_ts(F.try_variant_get(obj, "$.checkInTime", "bigint")).alias("check_in_time"),
         F.try_variant_get(obj, "$.successTimeStamp", "bigint").alias("success_ts_ms"),
         F.coalesce(_json_has_int(obj, "$.id"), F.lit(False)).alias("has_id"),
     ]

@@ -19,12 +19,12 @@ SECONDS_LIMIT = 100_000_000_000
 
 def floor_to(ms: Column, step_ms: int) -> Column:
     """Greatest multiple of ``step_ms`` at or below ``ms`` (also for negatives)."""
-    return F.floor(ms / F.lit(step_ms)).cast("bigint") * F.lit(step_ms)
+    return ms - F.pmod(ms, F.lit(step_ms).cast("bigint"))
 
 
 def slot_of(ms: Column, step_ms: int) -> Column:
     """Index of the ``step_ms`` slot that holds ``ms``."""
-    return F.floor(ms / F.lit(step_ms)).cast("bigint")
+    return F.call_function("div", floor_to(ms, step_ms), F.lit(step_ms).cast("bigint"))
 
 
 def sliding_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
@@ -40,8 +40,9 @@ def sliding_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """The UTC calendar date of epoch milliseconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    """The UTC calendar date of epoch milliseconds, whatever the session time zone; null beyond the range of dates."""
+    day = slot_of(ms, DAY_MS)
+    return F.date_from_unix_date(F.when(F.abs(day) < 2_932_897, day).try_cast("int"))
 
 
 def render_ms(ms: Column) -> Column:
@@ -50,7 +51,7 @@ def render_ms(ms: Column) -> Column:
     Built from the UTC date and the milliseconds into the day, so the text
     does not depend on the session time zone.
     """
-    in_day = ms - F.floor(ms / F.lit(DAY_MS)).cast("bigint") * F.lit(DAY_MS)
+    in_day = F.pmod(ms, F.lit(DAY_MS).cast("bigint"))
     clock = F.format_string(
         "%02d:%02d:%02d.%03d",
         (in_day / F.lit(HOUR_MS)).cast("int"),

@@ -318,18 +318,15 @@ def project_positions(spark: SparkSession, base_dir: str, positions=(1, 3)) -> D
     return rec.project_positions(_log(spark, base_dir), positions, keep=["seq"])
 
 
-#: Relative standard deviation of the distinct-viewer sketch. At 0.02 a 15%
-#: error is 7.5 standard deviations, so the bound holds over millions of
-#: groups, while a group's registers stay at about 3 KB (0.01 needs 12 KB and
-#: was 3x slower; 0.04 already broke the 15% bound on small groups).
-DISTINCT_RSD = 0.02
+#: Sketches start as short lists and grow with the viewers, up to 2^12 registers (a standard error of about 1.6 %).
+DISTINCT_LOG2_SIZE = 12
 
 
-def distinct_users_per_item_approx(spark: SparkSession, base_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_users_per_item_approx(spark: SparkSession, base_dir: str, log2_size: int = DISTINCT_LOG2_SIZE) -> DataFrame:
     """Per item and hour: exact views and a HyperLogLog estimate of distinct viewers."""
     views = _timed(page_views(_log(spark, base_dir)))
     out = views.groupBy("item_id", floor_to(F.col("t"), HOUR_MS).alias("__h")).agg(
-        F.count(F.lit(1)).alias("views"), F.approx_count_distinct("user_id", rsd).alias("approx_users")
+        F.count(F.lit(1)).alias("views"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)).alias("approx_users")
     )
     return out.select("item_id", F.timestamp_millis("__h").alias("window_start"), "views", "approx_users")
 
@@ -375,7 +372,7 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
     root = out_path or scratch_path(spark, "behavior_log")
     good.write.mode("errorifexists").partitionBy("event_date").parquet(f"{root}/actions")
     quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    landed = spark.read.parquet(f"{root}/actions")
+    landed = spark.read.schema(good.schema).parquet(f"{root}/actions")
     return landed.select("seq", "user_id", "item_id", "category_id", "behavior", "event_ts", "event_date")
 
 

@@ -111,7 +111,7 @@ def select_routes(
     picked = rec.select_routes(split_tag(spark, base_dir), list(names)).select("seq", "route", "line")
     path = out_path or scratch_path(spark, "routes")
     rec.write_routes(picked, path)
-    return spark.read.parquet(path).select("seq", "route", "line")
+    return spark.read.schema(picked.schema).parquet(path).select("seq", "route", "line")
 
 
 def union_all(spark: SparkSession, base_dir: str, copies: int = 2) -> DataFrame:

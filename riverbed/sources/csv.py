@@ -4,39 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
+from pyspark.sql.types import IntegralType, StructType
 
 from riverbed.sources.tables import USER_BEHAVIOR
 
 #: Column order of the behaviour log's CSV export (no header).
 BEHAVIOR_CSV = StructType([f for f in USER_BEHAVIOR.fields if f.name != "seq"])
 
-_CORRUPT = "_corrupt_record"
-
 
 def read_csv_typed(
     spark: SparkSession, path: str, schema: StructType = BEHAVIOR_CSV, quarantine_path: str | None = None
 ) -> DataFrame:
     """Rows of ``path`` with exactly the schema's field count and every
     non-empty field parsing; empty fields are null, text is kept as is
-    (spaces included). Other lines are written with their text to
+    (spaces included). Other lines, blank ones too, are written with their text to
     ``quarantine_path`` when given. Nothing is inferred and nothing quoted.
     """
-    with_corrupt = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("enforceSchema", True)
-        .csv(path)
-    ).persist()
+    fields = F.split("value", ",", -1)
+    typed, fits = [], F.size(fields) == len(schema.fields)
+    for i, field in enumerate(schema.fields):
+        text = F.nullif(F.get(fields, F.lit(i)), F.lit(""))
+        whole = isinstance(field.dataType, IntegralType)
+        value = text.try_cast(field.dataType) if not whole else F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text.try_cast(field.dataType))
+        typed.append(value.alias(field.name))
+        fits = fits & (text.isNull() | value.isNotNull())
+    lines = spark.read.text(path)
     if quarantine_path:
-        raw.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("line")).write.mode("errorifexists").text(quarantine_path)
-    return raw.where(F.col(_CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+        lines.where(~fits).write.mode("errorifexists").text(quarantine_path)
+    return lines.where(fits).select(*typed)

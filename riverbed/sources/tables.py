@@ -19,6 +19,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+#: File streams skip files whose modification time lies this far behind the newest one; copied files can be old.
+KEEP_OLD_FILES = "36500d"
+
 USER_BEHAVIOR = StructType(
     [
         StructField("seq", LongType(), False),
@@ -103,7 +106,7 @@ def read_table_stream(
     folder with a file-name filter, since file streams track folders.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", KEEP_OLD_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.sources.tables import CHECK_IN_MESSAGES
+from riverbed.sources.tables import CHECK_IN_MESSAGES, KEEP_OLD_FILES
 
 
 def read_topic_stream(
@@ -40,7 +40,7 @@ def read_topic_stream(
         return reader.load()
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder of topic records")
-    reader = spark.readStream.schema(CHECK_IN_MESSAGES)
+    reader = spark.readStream.schema(CHECK_IN_MESSAGES).option("maxFileAge", KEEP_OLD_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).where(F.col("topic") == topic)

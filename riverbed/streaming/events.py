@@ -115,7 +115,7 @@ def out_of_order_windows_result(spark: SparkSession, root: str) -> DataFrame:
         )
     final_path = f"{root}/final/after={last}"
     if not snaps.exists(final_path):
-        _emit(snaps.read("open", last)).write.mode("append").parquet(final_path)
+        _emit(snaps.read("open", last)).write.mode("overwrite").parquet(final_path)
     final = spark.read.parquet(final_path).select(*SUMMARY_COLS)
     if snaps.last_batch("emitted") is None:
         return final

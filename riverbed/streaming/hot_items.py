@@ -100,7 +100,7 @@ def hot_items_stream_result(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "window_end_ms bigint, rank int, item_id bigint, view_count bigint")
     final_path = f"{root}/final/after={last}"
     if not snaps.exists(final_path):
-        rank_hot_items(snaps.read("open", last)).write.mode("append").parquet(final_path)
+        rank_hot_items(snaps.read("open", last)).write.mode("overwrite").parquet(final_path)
     final = spark.read.parquet(final_path).select(*cols)
     emitted = snaps.read_all("emitted").select(*cols) if snaps.last_batch("emitted") is not None else None
     return final if emitted is None else emitted.unionByName(final)

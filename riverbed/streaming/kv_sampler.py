@@ -106,7 +106,7 @@ def sampled_ticks(spark: SparkSession, root: str, keys: Sequence[str] = DEFAULT_
             tail = _emit(tick_values(pending.select("key", "seq", "t", "value"), list(keys), tick_us, clock["last"] + tick_us, end))
         else:
             tail = spark.createDataFrame([], "key string, tick_ts timestamp, value string")
-        tail.write.mode("append").parquet(final_path)
+        tail.write.mode("overwrite").parquet(final_path)
     final = spark.read.schema("key string, tick_ts timestamp, value string").parquet(final_path)
     if snaps.last_batch("ticks") is None:
         return final

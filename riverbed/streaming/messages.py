@@ -140,7 +140,7 @@ def sink_jdbc_batch(spark: SparkSession, base_dir: str, root: str | None = None)
     # One pass over the messages lands both outcomes: the loaded rows and,
     # in the other partitions, the rows reported with their reason.
     checked.write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/load")
-    landed = spark.read.parquet(f"{root}/load")
+    landed = spark.read.schema(checked.schema).parquet(f"{root}/load")
     return landed.where(F.col("outcome") == LOADED).select("row_id", "name", "age", "address")
 
 

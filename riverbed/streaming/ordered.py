@@ -55,15 +55,16 @@ class BatchSnapshots:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         """Store batch ``batch_id``'s snapshot of ``name`` unless an earlier
         attempt of the same batch already committed it (same input, same
-        content); nothing is ever deleted."""
+        content). What an attempt left without its marker is replaced."""
         path = self.path(name, batch_id)
         if self.exists(path):
             return
-        df.write.mode("append").parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
     def read_all(self, name: str) -> DataFrame:
-        """Every batch's snapshot of ``name`` (a partitioned read)."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        """Every committed batch's snapshot of ``name`` (a partitioned read)."""
+        paths = [self.path(name, n) for n in self.batches(name)]
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
 
     def read_carry(self, batch_id: int) -> int | None:
         """The scalar carried out of batch ``batch_id`` (one row)."""
@@ -78,17 +79,21 @@ class BatchSnapshots:
 
     def last_batch(self, name: str) -> int | None:
         """The greatest batch id that wrote ``name``."""
+        return max(self.batches(name), default=None)
+
+    def batches(self, name: str) -> list[int]:
+        """The ids of the batches whose snapshot of ``name`` is committed."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
-            return None
+            return []
         ids = []
         for st in fs.listStatus(hpath):
             n = st.getPath().getName()
             if n.startswith("batch=") and self.exists(st.getPath().toString()):
                 ids.append(int(n[len("batch="):]))
-        return max(ids) if ids else None
+        return sorted(ids)
 
 
 def run_to_end(query) -> None:
