@@ -23,7 +23,7 @@ from riverbed.llm.near_documents import IS_SPACE, LOWER, shingles
 from riverbed.llm.substrings import PieceHash
 
 #: Reviewed documents that the scorer is trained on, at most.
-SAMPLE = 12_000
+SAMPLE = 8_000
 HASH_BITS = 20
 BEGINNINGS = (3, 4, 5, 6)
 #: The kinds of document that votes are explained by; noise has two kinds, as different labellers see them.
