@@ -40,7 +40,6 @@ from riverbed.llm.common import (
     row_key,
     shuffle_buckets,
     squeeze,
-    unpack,
     unpack_all,
     unsqueeze,
     utf8,
