@@ -25,6 +25,8 @@ from riverbed.llm.substrings import PieceHash
 #: Reviewed documents that the scorer is trained on, at most.
 SAMPLE = 8_000
 HASH_BITS = 20
+#: Hashed features come after 16 places for votes.
+FEATURES = (1 << HASH_BITS) + 16
 BEGINNINGS = (3, 4, 5, 6)
 #: The kinds of document that votes are explained by; noise has two kinds, as different labellers see them.
 CLEAN, SYMBOLIC, REPETITIVE, ABUSIVE = range(4)
@@ -109,20 +111,24 @@ def posterior(patterns: np.ndarray, share: np.ndarray, tables: np.ndarray) -> np
 
 
 def train(features: list[np.ndarray], bad: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray, float]:
-    """(features, weights, bias) of a logistic model on features that clearly go with bad documents."""
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = np.concatenate(features) if features else np.empty(0, np.int64)
-    names, column = np.unique(column, return_inverse=True)
-    n, b = np.bincount(column, minlength=len(names)), np.bincount(column, bad[row], len(names))
+    """(features, weights, bias) of a logistic model on features that clearly go with bad documents.
+
+    A document names each of its features once. Only the chosen features of all documents are held together.
+    """
+    n, b = np.zeros(FEATURES), np.zeros(FEATURES)
+    for found, y in zip(features, bad.tolist()):
+        n[found] += 1
+        b[found] += y
     rate = min(max(bad.mean(), 1e-6), 1 - 1e-6) if len(bad) else 0.5
     part = np.clip(b / np.maximum(n, 1), 1e-9, 1 - 1e-9)
     evidence = 2 * n * (part * np.log(part / rate) + (1 - part) * np.log((1 - part) / (1 - rate)))
     # By chance alone, about one of all features would pass.
-    chosen = np.flatnonzero((evidence > 2 * np.log(len(names) + 1)) & (part > max(0.5, 2 * rate)))
-    number = np.full(len(names), -1)
+    chosen = np.flatnonzero((evidence > 2 * np.log(np.count_nonzero(n) + 1)) & (part > max(0.5, 2 * rate)))
+    number = np.full(FEATURES, -1)
     number[chosen] = np.arange(len(chosen))
-    keep = number[column] >= 0
-    row, column = row[keep], number[column[keep]]
+    kept = [found[found >= 0] for found in (number[f] for f in features)]
+    row = np.repeat(np.arange(len(kept)), [len(f) for f in kept])
+    column = np.concatenate(kept) if kept else np.empty(0, np.int64)
     weights, bias = np.zeros(len(chosen)), float(np.log(rate / (1 - rate)))
     size = np.maximum(np.bincount(column, minlength=len(chosen)), 1)
     for _ in range(rounds):
@@ -130,7 +136,7 @@ def train(features: list[np.ndarray], bad: np.ndarray, rounds: int = 300) -> tup
         error = bad - 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         weights = np.maximum(0, weights + (np.bincount(column, error[row], len(chosen)) - 0.02 * weights) / (0.5 * size + 1))
         bias += error.mean() if len(bad) else 0
-    return names[chosen], weights, bias
+    return chosen, weights, bias
 
 
 @dataclass(frozen=True)
@@ -151,7 +157,7 @@ def _read(batches: Iterator[pa.RecordBatch], with_features: bool) -> Iterator[pa
             {
                 "doc_id": batch.column("doc_id"),
                 "votes": pa.array([sum(v << 2 * k for k, v in enumerate(votes)) for votes, _ in found], pa.int32()),
-                "features": pa.array([np.unique(f).tobytes() for _, f in found], pa.binary()),
+                "features": pa.array([np.unique(f).astype(np.int32).tobytes() for _, f in found], pa.binary()),
             }
         )
 
@@ -176,7 +182,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     if not rows.num_rows:
         return Model(np.empty(0, np.int64), np.empty(0), -3.0, share, tables)
     bad = 1 - posterior(split(ints(rows["p"]).astype(np.int64)), share, tables)[:, CLEAN]
-    return Model(*train([np.frombuffer(f, np.int64) for f in rows["features"].to_pylist()], bad), share, tables)
+    return Model(*train([np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()], bad), share, tables)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -184,7 +190,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     A text without words scores as an average document does.
     """
-    weights = np.zeros((1 << HASH_BITS) + 16, np.float32)
+    weights = np.zeros(FEATURES, np.float32)
     weights[model.features] = model.weights
     shipped = docs.sparkSession.sparkContext.broadcast(weights)
     bias = model.bias
