@@ -1,53 +1,42 @@
 """Activity sessions per key, with a fixed or per-row inactivity gap.
 
 Each row covers ``[t, t + gap]``; rows whose intervals overlap or touch,
-directly or through others, form one session. In time order a row opens a
-new session when it starts after every earlier row's end. Both steps (the
-greatest earlier end, then the latest session start) are running aggregates
-chunked by time, so a key holding a large share of the rows (a crawler) is
-still processed by many tasks.
+directly or through others, form one session. Two rows of a key that lie less
+than the smallest gap apart always share a session, so the rows are first
+reduced to one row per key and bucket of that width. Only these few rows are
+put in order: a key with a large share of all rows (a crawler) has one row for
+every ten minutes, not one for every action.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.running import Running, materialize, running
-
-#: Width of the time chunks the running steps are cut into: a chunk holds at
-#: most what one key produces in 10 s, so even a key with a large share of
-#: all rows is spread over many tasks.
-DEFAULT_CHUNK_MS = 10_000
-
-
-def sessionize(
-    df: DataFrame,
-    key: str,
-    t_ms: str,
-    gap_ms: Column,
-    tiebreak: str = "seq",
-    chunk_ms: int = DEFAULT_CHUNK_MS,
-) -> DataFrame:
-    """Add ``session_start_ms`` (and ``__end``, the row's own end) to every row."""
-    ends = df.withColumn("__end", F.col(t_ms) + gap_ms).withColumn(
-        "__tchunk", F.floor(F.col(t_ms) / F.lit(chunk_ms)).cast("bigint")
-    )
-    with_prev = running(
-        ends, [Running("__prev_end", "max", F.col("__end"))], [t_ms, tiebreak], [key], inclusive=False, chunk="__tchunk"
-    )
-    opens = F.col("__prev_end").isNull() | (F.col(t_ms) > F.col("__prev_end"))
-    flagged = materialize(with_prev.withColumn("__open", F.when(opens, F.col(t_ms))))
-    started = running(
-        flagged, [Running("session_start_ms", "max", F.col("__open"))], [t_ms, tiebreak], [key], chunk="__tchunk"
+from riverbed.functions.timing import slot_of
+
+
+def session_buckets(df: DataFrame, key: str, t_ms: str, gap_ms: Column, least_gap_ms: int, aggs: Sequence[Column] = ()) -> DataFrame:
+    """One row per ``key`` and ``bucket`` that holds rows, with
+    ``session_start_ms`` of its session, its own ``end_ms``, ``n`` and ``aggs``.
+
+    ``least_gap_ms`` must not exceed any row's ``gap_ms``.
+    """
+    buckets = df.groupBy(key, slot_of(F.col(t_ms), least_gap_ms).alias("bucket")).agg(
+        F.min(t_ms).alias("__start"), F.max(F.col(t_ms) + gap_ms).alias("end_ms"), F.count(F.lit(1)).alias("n"), *aggs
     )
-    return started.drop("__prev_end", "__open", "__tchunk")
+    in_order = Window.partitionBy(key).orderBy("bucket")
+    last_end = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = buckets.withColumn("__opens", F.when(last_end.isNull() | (F.col("__start") > last_end), F.col("__start")))
+    started = F.max("__opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return opened.withColumn("session_start_ms", started).drop("__start", "__opens")
 
 
-def sessions(df: DataFrame, key: str, t_ms: str, gap_ms: Column, extra_aggs=(), **kw) -> DataFrame:
+def sessions(buckets: DataFrame, key: str, sums: Sequence[str] = ()) -> DataFrame:
     """One row per session: ``key, session_start_ms, session_end_ms, n`` and
-    any ``extra_aggs``."""
-    rows = sessionize(df, key, t_ms, gap_ms, **kw)
-    return rows.groupBy(key, "session_start_ms").agg(
-        F.max("__end").alias("session_end_ms"), F.count(F.lit(1)).alias("n"), *extra_aggs
+    the totals of the buckets' columns ``sums``."""
+    return buckets.groupBy(key, "session_start_ms").agg(
+        F.max("end_ms").alias("session_end_ms"), *[F.sum(c).alias(c) for c in ("n", *sums)]
     )

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms, utc_date
+from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms, slot_of, utc_date
 from riverbed.operators import records as rec
 from riverbed.operators.combine import as_of_lookup, window_cogroup, window_join
 from riverbed.operators.ranking import top_n
 from riverbed.operators.running import Running, materialize, running
-from riverbed.operators.sessions import sessions
+from riverbed.operators.sessions import session_buckets, sessions
 from riverbed.operators.sketches import heavy_hitters
 from riverbed.operators.windows import sliding_counts, tumbling_counts
 from riverbed.session import scratch_path
@@ -166,7 +166,7 @@ def _session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_window(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per-user sessions closing after ``gap_ms`` without an action."""
-    out = sessions(_session_rows(spark, base_dir), "user_id", "t", F.lit(gap_ms))
+    out = sessions(session_buckets(_session_rows(spark, base_dir), "user_id", "t", F.lit(gap_ms), gap_ms), "user_id")
     return out.select("user_id", "session_start_ms", "session_end_ms", "n")
 
 
@@ -177,7 +177,7 @@ def behavior_gap_ms(pv_gap_ms: int = 10 * 60_000, other_gap_ms: int = 30 * 60_00
 
 def session_window_dynamic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user sessions whose inactivity gap comes from each row's behavior."""
-    out = sessions(_session_rows(spark, base_dir), "user_id", "t", behavior_gap_ms())
+    out = sessions(session_buckets(_session_rows(spark, base_dir), "user_id", "t", behavior_gap_ms(), SESSION_GAP_MS), "user_id")
     return out.select("user_id", "session_start_ms", "session_end_ms", "n")
 
 
@@ -185,14 +185,25 @@ BEHAVIORS = ("pv", "cart", "fav", "buy")
 
 
 def user_session_summary(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions with counts per behavior, distinct items and conversion."""
+    """Sessions with counts per behavior, distinct items and conversion.
+
+    Items are reduced to one row per user, bucket and item before they meet
+    the session of their bucket.
+    """
     b = F.col("behavior")
     counts = [F.count(F.when(b == name, True)).alias(f"n_{name}") for name in BEHAVIORS]
     other = F.count(F.when(b.isNull() | ~b.isin(*BEHAVIORS), True)).alias("n_other")
-    out = sessions(
-        _session_rows(spark, base_dir), "user_id", "t", F.lit(gap_ms),
-        extra_aggs=[*counts, other, F.count_distinct("item_id").alias("n_items")],
+    rows = _session_rows(spark, base_dir)
+    buckets = session_buckets(rows, "user_id", "t", F.lit(gap_ms), gap_ms, [*counts, other])
+    items = rows.select("user_id", slot_of(F.col("t"), gap_ms).alias("bucket"), "item_id").distinct()
+    n_items = (
+        buckets.select("user_id", "bucket", "session_start_ms")
+        .join(items, ["user_id", "bucket"])
+        .groupBy("user_id", "session_start_ms")
+        .agg(F.count_distinct("item_id").alias("n_items"))
     )
+    totals = sessions(buckets, "user_id", [*[f"n_{name}" for name in BEHAVIORS], "n_other"])
+    out = totals.join(n_items, ["user_id", "session_start_ms"])
     return out.select(
         "user_id", "session_start_ms", "session_end_ms", "n_pv", "n_cart", "n_fav", "n_buy", "n_other",
         "n_items", (F.col("n_buy") > 0).alias("converted"),

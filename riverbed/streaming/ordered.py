@@ -66,6 +66,10 @@ class BatchSnapshots:
         paths = [self.path(name, n) for n in self.batches(name)]
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
 
+    def read_before(self, name: str, batch_id: int) -> DataFrame:
+        """The committed snapshots of ``name`` of all batches before ``batch_id``, at least one."""
+        return self.spark.read.parquet(*[self.path(name, n) for n in self.batches(name) if n < batch_id])
+
     def read_carry(self, batch_id: int) -> int | None:
         """The scalar carried out of batch ``batch_id`` (one row)."""
         df = self.read("carry", batch_id)

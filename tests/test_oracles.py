@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from riverbed.plans import behavior, check_ins, events, kv, students, text
+from riverbed.plans import attendance, behavior, check_ins, events, kv, shopping, students, text
 from tests.oracle import assert_same
 
 CASES = [
@@ -77,6 +77,11 @@ CASES = [
     ("word_count_sliding_table", text.word_count_sliding_table, text.WORD_COUNT_SLIDING_SQL),
     ("window_reduce", text.window_reduce, text.WINDOW_REDUCE_SQL),
     ("word_count_sliding_top", text.word_count_sliding_top, text.WORD_COUNT_SLIDING_TOP_SQL),
+    ("next_viewed_items", shopping.next_viewed_items, shopping.NEXT_VIEWED_ITEMS_SQL),
+    ("cart_outcomes", shopping.cart_outcomes, shopping.CART_OUTCOMES_SQL),
+    ("user_retention_cohorts", shopping.user_retention_cohorts, shopping.USER_RETENTION_COHORTS_SQL),
+    ("view_drop_alerts", shopping.view_drop_alerts, shopping.VIEW_DROP_ALERTS_SQL),
+    ("student_attendance", attendance.student_attendance, attendance.STUDENT_ATTENDANCE_SQL),
     ("sliding_window_arrival_table", text.sliding_window_arrival_table, text.SLIDING_WINDOW_ARRIVAL_SQL),
 ]
 
