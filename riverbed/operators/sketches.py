@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 DEFAULT_COUNTERS = 400
+#: Parts that a group's task summaries are merged in before the last merge.
+MERGE_PARTS = 1024
 
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
@@ -77,7 +79,10 @@ def heavy_hitters(
     )
     pairs = df.select(F.col(group_col).cast("bigint"), F.col(item_col).cast("bigint"))
     partial = pairs.mapInPandas(_partial_summaries(group_col, item_col, k), schema)
-    merged = partial.groupBy(group_col).applyInPandas(_merge(group_col, item_col, k), schema)
+    # Summaries of many tasks are merged in parts first, so that a group's last merge reads at most k rows per part.
+    merge = _merge(group_col, item_col, k)
+    in_parts = partial.groupBy(group_col, F.pmod(F.spark_partition_id(), F.lit(MERGE_PARTS))).applyInPandas(merge, schema)
+    merged = in_parts.groupBy(group_col).applyInPandas(merge, schema)
     totals = pairs.groupBy(group_col).agg(F.count(F.lit(1)).alias("__total"))
     return (
         merged.join(totals, group_col)

@@ -71,13 +71,15 @@ def split_loadable(decoded: DataFrame, require_id: bool = True) -> tuple[DataFra
 
 
 def _load(snaps: BatchSnapshots, jdbc_url: str | None, jdbc_table: str, jdbc_props: Mapping[str, str]):
+    load_id = jdbc.load_id_of(snaps.root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_check_ins(batch).persist()
         try:
             good, bad = split_loadable(decoded)
             snaps.write("quarantine", batch_id, bad)
             if jdbc_url:
-                jdbc.insert_batch(good.select("name", "age", "address"), jdbc_url, jdbc_table, jdbc_props, batch_id)
+                jdbc.insert_batch(good.select("name", "age", "address"), jdbc_url, jdbc_table, jdbc_props, load_id, batch_id)
             snaps.write("table", batch_id, good)
         finally:
             decoded.unpersist()
