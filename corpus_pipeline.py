@@ -31,8 +31,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them hold; those that hold nothing else go."""
-    kept = lines.drop_blocked_lines(docs, lines.empty_ledger(spark).insert(docs))
+    """Lines that ten or more documents hold stay in the first of them only; documents that hold nothing else go."""
+    kept = lines.drop_blocked_lines(docs, lines.empty_ledger(spark).insert(docs), keep_first=True)
     return with_text(kept.where("n_dropped = 0 or trim(kept) <> ''"), docs, "kept")
 
 

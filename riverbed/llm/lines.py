@@ -261,17 +261,24 @@ def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def drop_blocked_lines(docs: DataFrame, ledger: Ledger) -> DataFrame:
+def drop_blocked_lines(docs: DataFrame, ledger: Ledger, keep_first: bool = False) -> DataFrame:
     """``docs`` as column ``row`` (a struct), with n_lines, n_dropped and the text ``kept``.
 
     Every line whose key is blocked goes, in all documents; the others stay,
-    joined by line feeds. A null text counts as one empty line. Blank lines
-    have no key and always stay.
+    joined by line feeds. With ``keep_first`` the document with the smallest id
+    among those that hold a blocked line keeps it. A null text counts as one
+    empty line. Blank lines have no key and always stay.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     texts = docs.select(row_key("doc_id").alias("row_key"), row.alias("row"), "text")
     exact = ledger.counts.where(F.col("n_docs") >= ledger.min_docs).select("key")
-    blocked = ledger.reported(texts).join(exact, "key").groupBy("row_key").agg(F.collect_set("key").alias("blocked"))
+    held = ledger.reported(texts).join(exact, "key")
+    if keep_first:
+        path = scratch_path(docs.sparkSession, "blocked-lines")
+        held.write.parquet(path)
+        held = docs.sparkSession.read.schema(held.schema).parquet(path)
+        held = held.join(held.groupBy("key").agg(F.min("row_key").alias("first")), "key").where("row_key > first")
+    blocked = held.groupBy("row_key").agg(F.collect_set("key").alias("blocked"))
     joined = texts.join(blocked, "row_key", "left").select("row", "text", "blocked")
     kind = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(without_lines, f"row {kind}, n_lines long, n_dropped long, kept string")

@@ -1,6 +1,6 @@
 """The whole pipeline on the small table: order of the stages, columns, and what each may drop."""
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_frequent_lines
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf_small):
@@ -18,3 +18,10 @@ def test_stages_keep_columns_and_clean_documents(spark, sf_small):
     assert docs.join(clean, "doc_id").count() > 0.8 * source.join(clean, "doc_id").dropDuplicates(["text"]).count()
     packed = STAGES[-1][1](spark, docs, sf_small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_a_text_with_many_copies_stays_once(spark):
+    rows = [(i, "one clean text\nof two lines") for i in range(20, 35)] + [(i, f"own line {i}\nOf two lines ") for i in range(40, 43)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(map(tuple, drop_frequent_lines(spark, docs, "").collect()))
+    assert kept == [rows[0], *((i, f"own line {i}") for i in range(40, 43))]
