@@ -4,8 +4,9 @@ Pages of a host come from few templates. Each page's tags form a tree; equal
 neighbours fold into one repeated element. The distinct trees of a host are
 aligned one after the other: elements found in both are merged, others become
 optional, so the result is a union-free expression of required, optional and
-repeated elements with text slots, the host's wrapper. The slots that belong to
-the article then tell which text of every page is kept.
+repeated elements with text slots, the host's wrapper. Of the slots that may
+belong to an article, each page keeps those inside its <article>, else those
+inside its <main>, else all, as pages of one host can have different templates.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def aligned(one: list, other: list) -> list:
 
 
 def article_slots(wrapper: list) -> list[str]:
-    """Paths of the wrapper's text slots inside the article, or inside the body where there is none."""
+    """Paths of the wrapper's text slots that may belong to an article."""
     found: list[tuple[str, ...]] = []
 
     def walk(node: list, path: tuple[str, ...]) -> None:
@@ -145,12 +146,14 @@ def article_slots(wrapper: list) -> list[str]:
                 walk([name, "1", children], (*path, name))
 
     walk(wrapper, ())
-    for root in ROOTS:
-        if inside := [p for p in found if root in p]:
-            return ["/".join(p) for p in inside]
     return ["/".join(p) for p in found]
 
 
+def article_root(paths: set[tuple[str, ...]]) -> str | None:
+    """The element that holds a page's article, from the slots that the page fills; None for the whole body."""
+    return next((root for root in ROOTS if any(root in p for p in paths)), None)
+
+
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = {(h, json.dumps(tree(x or ""))) for h, x in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
@@ -182,10 +185,12 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for html, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
             inside, parts = {tuple(s.split("/")) if s else () for s in slots or ()}, []
-            for path, text in texts(html or ""):
+            page = [(path, text) for path, text in texts(html or "") if text is None or path in inside]
+            root = article_root({path for path, text in page if text and text.strip()})
+            for path, text in page:
                 if text is None:
                     parts.append(" ")
-                elif path in inside:
+                elif root is None or root in path:
                     parts.append(text)
             found.append(" ".join(unescape("".join(parts)).split()))
         yield pa.record_batch({"row": batch.column("row"), "text": pa.array(found, pa.string())})

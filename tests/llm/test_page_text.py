@@ -24,6 +24,18 @@ def test_article_text_only(spark):
     assert extract(frame.where("page_id > 9")).count() == 0
 
 
+def test_each_page_has_its_own_root(spark):
+    pages = [
+        "<nav>n</nav><article><p>one</p></article><div>side</div>",
+        "<nav>n</nav><main><p>two</p></main><div>side</div>",
+        "<nav>n</nav><div><p>three</p></div>",
+    ]
+    for address in ("http://c.org/{}", "no host {}"):
+        rows = [(i, address.format(i), html) for i, html in enumerate(pages)]
+        found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert [r.text for r in sorted(found)] == ["one", "two", "three"]
+
+
 def test_wrapper_marks_repeated_and_optional_parts(spark):
     one, two = tree("<article><p>a</p><p>b</p></article>"), tree("<article><h1>t</h1><p>a</p></article><div>x</div>")
     text = ["#", "1", []]
