@@ -119,18 +119,18 @@ def folded(node: list) -> list:
 
 
 def aligned(one: list, other: list) -> list:
-    """The wrapper of two trees: mismatches become optional, matches are aligned in turn."""
+    """The wrapper of two trees: children of one name are aligned in turn, whatever their order, the others become optional."""
+    names = {c[0] for c in one[2]}
     children, rest = [], list(other[2])
     for child in one[2]:
         at = next((k for k, c in enumerate(rest) if c[0] == child[0]), None)
         if at is None:
             children.append([child[0], both(child[1], "?"), child[2]])
         else:
-            children += [[c[0], both(c[1], "?"), c[2]] for c in rest[:at]]
+            children += [[c[0], both(c[1], "?"), c[2]] for c in rest[:at] if c[0] not in names]
             children.append(aligned(child, rest[at]))
-            rest = rest[at + 1 :]
-    known = {c[0] for c in children}
-    children += [[c[0], both(c[1], "?"), c[2]] for c in rest if c[0] not in known]
+            rest = [c for c in rest[:at] if c[0] in names] + rest[at + 1 :]
+    children += [[c[0], both(c[1], "?"), c[2]] for c in rest]
     return [one[0], both(one[1], other[1]), children]
 
 

@@ -1,8 +1,10 @@
 """Page text from inferred wrappers, on made-up pages."""
 
 import json
+import random
+from functools import reduce
 
-from riverbed.llm.page_text import aligned, extract, tree, wrappers
+from riverbed.llm.page_text import aligned, article_slots, extract, texts, tree, wrappers
 
 HEAD = '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
 PAGE = HEAD + '<div class="ad">Buy</div><article><h1>One &amp; two</h1><p>a <b>b</b>c<br>d\n  e</p>{}</article><footer>f</footer></body></html>'
@@ -43,3 +45,16 @@ def test_wrapper_marks_repeated_and_optional_parts(spark):
     assert aligned(one, two) == expected
     row = wrappers(spark.createDataFrame([("h", "<article><p>a</p></article>")], "host string, html string")).first()
     assert row.slots == ["article/p"] and json.loads(row.wrapper)[2][0][0] == "article"
+
+
+def test_wrapper_has_every_text_path():
+    rng = random.Random(4)
+
+    def block(depth):
+        names = rng.choices(["div", "section", "ul", "h2"], k=rng.randint(1, 3))
+        return "".join(f"<{n}>{block(depth - 1) if depth and n != 'h2' else 'text'}</{n}>" for n in names)
+
+    folded = "<section><h2>t</h2><div><p>t</p></div></section><section><div><ul>t</ul></div><h2>t</h2></section>"
+    for pages in [[folded, "<section><div>t</div><h2>t</h2></section>"], *([block(3) for _ in range(4)] for _ in range(200))]:
+        slots = set(article_slots(reduce(aligned, map(tree, pages))))
+        assert slots == {"/".join(path) for page in pages for path, text in texts(page) if text}
