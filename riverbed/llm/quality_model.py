@@ -1,7 +1,8 @@
 """Document quality from weak labels.
 
 Simple labellers vote on every document, and so do reviewers where the table
-``labels`` has a row. Expectation-maximisation over the counts of vote patterns
+``labels`` has a row. The words that one labeller takes for insults are those
+that go with abusive documents among all reviewed ones. Expectation-maximisation over the counts of vote patterns
 estimates how often each labeller gives each vote for clean, noisy and abusive
 documents, without taking any of them as the truth. The posterior labels of a
 bounded sample of reviewed documents then train a linear scorer on hashed words
@@ -38,24 +39,37 @@ LABELLERS = {
     "insults": {ABUSIVE: 3},
     "reviewers": {SYMBOLIC: 2, REPETITIVE: 2, ABUSIVE: 3},
 }
-#: Insults that one labeller looks for.
-INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+#: Words count as insults if at least this share of the reviewed documents with them is abusive, and if their
+#: log-likelihood ratio against the share among all reviewed documents is so high (by chance, one word in 20 million).
+INSULT_SHARE, INSULT_EVIDENCE = 0.8, 30
+#: Words whose counts a task gathers before it hands them on.
+HELD_WORDS = 4_000_000
 SYMBOL_BYTES = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
 class Reader:
-    """Votes and hashed features of one text after the other."""
+    """Votes and hashed features of one text after the other; ``insults`` are sorted word hashes."""
 
-    def __init__(self) -> None:
+    def __init__(self, insults: np.ndarray) -> None:
         self.piece_hash = PieceHash()
-        words = "".join(INSULTS).encode()
-        ends = np.cumsum([len(w) for w in INSULTS])
-        self.insults = self.piece_hash(np.frombuffer(words, np.uint8), ends - [len(w) for w in INSULTS], ends)
+        self.insults = insults
 
-    def __call__(self, text: np.ndarray, with_features: bool = True) -> tuple[list[int], np.ndarray]:
+    def words(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text with A-Z lowered, the words' starts, ends and last letters, and their hashes."""
         space = np.concatenate(([True], IS_SPACE[text], [True]))
         edge = np.flatnonzero(space[1:] != space[:-1])
         start, end = edge[::2], edge[1::2]
+        low = LOWER[text]
+        if not len(start):
+            return low, start, end, end, np.empty(0, np.uint64)
+        letters = (low >= 97) & (low <= 122) | (low >= 128)
+        # Words end at their last letter, so that punctuation does not make another word.
+        last = np.maximum.accumulate(np.where(letters, np.arange(1, len(text) + 1), 0))
+        stop = np.maximum(last[end - 1], start + 1)
+        return low, start, end, stop, self.piece_hash(low, start, stop)
+
+    def __call__(self, text: np.ndarray, with_features: bool = True) -> tuple[list[int], np.ndarray]:
+        low, start, end, stop, word = self.words(text)
         n = len(start)
         if not n:
             return [0] * 4, np.empty(0, np.int64)
@@ -63,17 +77,13 @@ class Reader:
         capitals = int(((text >= 65) & (text <= 90)).sum()) / int((end - start).sum())
         runs = max(1, n - 4)
         fresh = len(shingles(text, self.piece_hash)) / runs
-        low = LOWER[text]
-        letters = (low >= 97) & (low <= 122) | (low >= 128)
-        # Words end at their last letter, so that punctuation does not make another word.
-        last = np.maximum.accumulate(np.where(letters, np.arange(1, len(text) + 1), 0))
-        stop = np.maximum(last[end - 1], start + 1)
-        word = self.piece_hash(low, start, stop)
+        near = np.searchsorted(self.insults, word)
+        insulting = len(self.insults) and (self.insults[np.minimum(near, len(self.insults) - 1)] == word).any()
         votes = [
             2 if symbols > 0.15 else 1 if symbols < 0.05 else 0,
             2 if capitals > 0.35 else 1 if capitals < 0.15 else 0,
             0 if runs < 10 else 2 if fresh < 0.7 else 1 if fresh > 0.9 else 0,
-            3 if np.isin(word, self.insults).any() else 0,
+            3 if insulting else 0,
         ]
         if not with_features:
             return votes, np.empty(0, np.int64)
@@ -146,10 +156,44 @@ class Model:
     bias: float
     share: np.ndarray
     tables: np.ndarray
+    insults: np.ndarray
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    read, words, abusive, held = Reader(np.empty(0, np.uint64)), [], [], 0
+
+    def rows() -> pa.RecordBatch:
+        word, at = np.unique(np.concatenate(words), return_inverse=True)
+        n, bad = np.bincount(at), np.bincount(at, np.concatenate(abusive))
+        return pa.record_batch({"word": word.view(np.int64), "n": n.astype(np.int64), "bad": bad.astype(np.int64)})
+
+    for batch in batches:
+        data, at = utf8(batch.column("text"))
+        for a, b, bad in zip(at[:-1].tolist(), at[1:].tolist(), batch.column("abusive").to_pylist()):
+            words.append(np.unique(read.words(data[a:b])[-1]))
+            abusive.append(np.full(len(words[-1]), bad))
+            held += len(words[-1])
+            if held >= HELD_WORDS:
+                yield rows()
+                words, abusive, held = [], [], 0
+    if held:
+        yield rows()
+
+
+def insulting_words(texts: DataFrame, reviewed: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that clearly go with abusive documents, from all reviewed ones, in any language."""
+    abusive = F.col("review") == 3
+    rate = min(max(reviewed.agg(F.avg(abusive.cast("double"))).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+    both = texts.join(reviewed, "doc_id").select("text", abusive.alias("abusive"))
+    counted = both.mapInArrow(_word_counts, "word long, n long, bad long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    part = F.least(F.col("bad") / F.col("n"), F.lit(1 - 1e-9))
+    evidence = 2 * F.col("n") * (part * F.log(part / rate) + (1 - part) * F.log((1 - part) / (1 - rate)))
+    found = counted.where((part >= max(INSULT_SHARE, rate)) & (evidence > INSULT_EVIDENCE)).select("word").toArrow()
+    return np.sort(ints(found["word"]).astype(np.int64).view(np.uint64))
 
 
-def _read(batches: Iterator[pa.RecordBatch], with_features: bool) -> Iterator[pa.RecordBatch]:
-    read = Reader()
+def _read(batches: Iterator[pa.RecordBatch], insults: np.ndarray, with_features: bool) -> Iterator[pa.RecordBatch]:
+    read = Reader(insults)
     for batch in batches:
         data, at = utf8(batch.column("text"))
         found = [read(data[a:b], with_features) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
@@ -168,8 +212,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         F.max(F.when(F.col("toxic") == 1, 3).when(F.col("quality") == 0, 2).when(F.col("quality") == 1, 1).otherwise(0)).alias("review")
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    insults = insulting_words(texts, reviewed)
     schema = "doc_id long, votes int, features binary"
-    votes = texts.mapInArrow(lambda it: _read(it, False), schema).select("doc_id", "votes")
+    votes = texts.mapInArrow(lambda it: _read(it, insults, False), schema).select("doc_id", "votes")
     pattern = F.col("votes") + F.coalesce("review", F.lit(0)) * 256
     counted = votes.join(reviewed, "doc_id", "left").groupBy(pattern.alias("p")).count().collect()
     packed = np.array([r["p"] for r in counted], np.int64)
@@ -177,12 +222,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     share, tables = estimate(split(packed), np.array([r["count"] for r in counted], np.float64))
     total = max(1, reviewed.count())
     chosen = reviewed.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < sample)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text").mapInArrow(lambda it: _read(it, True), schema)
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text").mapInArrow(lambda it: _read(it, insults, True), schema)
     rows = rows.join(F.broadcast(chosen), "doc_id").select((F.col("votes") + F.col("review") * 256).alias("p"), "features").toArrow()
     if not rows.num_rows:
-        return Model(np.empty(0, np.int64), np.empty(0), -3.0, share, tables)
+        return Model(np.empty(0, np.int64), np.empty(0), -3.0, share, tables, insults)
     bad = 1 - posterior(split(ints(rows["p"]).astype(np.int64)), share, tables)[:, CLEAN]
-    return Model(*train([np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()], bad), share, tables)
+    return Model(*train([np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()], bad), share, tables, insults)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -193,10 +238,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     weights = np.zeros(FEATURES, np.float32)
     weights[model.features] = model.weights
     shipped = docs.sparkSession.sparkContext.broadcast(weights)
-    bias = model.bias
+    bias, insults = model.bias, model.insults
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, known = Reader(), shipped.value
+        read, known = Reader(insults), shipped.value
         for batch in batches:
             data, at = utf8(batch.column("text"))
             z = []

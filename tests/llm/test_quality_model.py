@@ -30,3 +30,21 @@ def test_held_out_reviews(spark, sf_small):
     noisy = [bad[r.doc_id] for r in held if r.quality == 0]
     assert np.mean(clean) < 0.03 and np.mean(noisy) > 0.8
     assert score(every.limit(0), fit(every.limit(0), labels.limit(0))).count() == 0
+
+
+def test_insults_of_any_language_are_learned_from_reviews(spark):
+    # Made-up words stand for insults; no reviewed document of the scorer's small sample has to hold each of them.
+    rng = np.random.default_rng(5)
+    insults = [f"gr{a}{b}x" for a in "aeiou" for b in "lmnr"]
+    rows = []
+    for i in range(3000):
+        words = [f"w{k}" for k in rng.integers(0, 300, 30)]
+        if i % 10 == 0:
+            words[3] = insults[i // 10 % len(insults)] + "!"
+        rows.append((i, " ".join(words), 1, int(i % 10 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    held_out = "doc_id >= 2500"
+    model = fit(table.select("doc_id", "text"), table.where(f"not {held_out}").select("doc_id", "quality", "toxic"), sample=300)
+    assert len(model.insults) == len(insults)
+    found = score(table.where(held_out), model).select("row.toxic", "bad").collect()
+    assert all((r.bad > 0.5) == (r.toxic == 1) for r in found)
