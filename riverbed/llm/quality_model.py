@@ -24,7 +24,7 @@ from riverbed.llm.near_documents import IS_SPACE, LOWER, shingles
 from riverbed.llm.substrings import PieceHash
 
 #: Reviewed documents that the scorer is trained on, at most.
-SAMPLE = 8_000
+SAMPLE = 12_000
 HASH_BITS = 20
 #: Hashed features come after 16 places for votes.
 FEATURES = (1 << HASH_BITS) + 16
