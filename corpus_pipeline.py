@@ -37,10 +37,11 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
+    """Of each group of near duplicates the document with the smallest id, once even if its row is repeated."""
     keyed = docs.withColumn("near_row", row_key("doc_id"))
     first = near_documents.near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("near_row")).distinct()
-    return keyed.join(first, "near_row", "left_semi").select(docs.columns)
+    kept = keyed.join(first, "near_row", "left_semi").withColumn("near_text", F.xxhash64("text"))
+    return kept.dropDuplicates(["near_row", "near_text"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

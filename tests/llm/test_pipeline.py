@@ -1,6 +1,6 @@
 """The whole pipeline on the small table: order of the stages, columns, and what each may drop."""
 
-from corpus_pipeline import STAGES, drop_frequent_lines
+from corpus_pipeline import STAGES, drop_frequent_lines, keep_one_of_each_group
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf_small):
@@ -25,3 +25,11 @@ def test_a_text_with_many_copies_stays_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = sorted(map(tuple, drop_frequent_lines(spark, docs, "").collect()))
     assert kept == [rows[0], *((i, f"own line {i}") for i in range(40, 43))]
+
+
+def test_repeated_rows_and_texts_without_id_stay_once(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(20)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (3, three), (3, "another text under the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()), key=repr)
+    assert kept == sorted({rows[0], rows[3], rows[5], rows[6]}, key=repr)
