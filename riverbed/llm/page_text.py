@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import read_table
+from riverbed.llm.common import read_table, shuffle_buckets
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
@@ -42,6 +43,8 @@ ROOTS = ("article", "main")
 #: Blocks that end when another block or a closing tag of their parent comes.
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 LIKE = frozenset("li dt dd tr td th option".split())
+#: Hosts whose wrappers a task gathers before it hands them on.
+HELD_HOSTS = 10_000
 
 
 def label(name: str, attributes: str) -> str:
@@ -154,30 +157,50 @@ def article_root(paths: set[tuple[str, ...]]) -> str | None:
     return next((root for root in ROOTS if any(root in p for p in paths)), None)
 
 
+def merged(trees: Iterable[str]) -> str:
+    """The wrapper of JSON trees or wrappers."""
+    return json.dumps(reduce(aligned, map(json.loads, sorted(set(trees), key=lambda t: (len(t), t)))))
+
+
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, str] = {}
+
+    def rows() -> pa.RecordBatch:
+        return pa.record_batch({"host": pa.array(list(held), pa.string()), "tree": pa.array(list(held.values()), pa.string())})
+
     for batch in batches:
-        pairs = {(h, json.dumps(tree(x or ""))) for h, x in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
-        hosts, trees = zip(*pairs) if pairs else ((), ())
-        yield pa.record_batch({"host": pa.array(hosts, pa.string()), "tree": pa.array(trees, pa.string())})
+        found: dict[str, set[str]] = {}
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            found.setdefault(host, set()).add(json.dumps(tree(html or "")))
+        for host, trees in found.items():
+            held[host] = merged(trees | {held[host]} if host in held else trees)
+        if len(held) >= HELD_HOSTS:
+            yield rows()
+            held.clear()
+    if held:
+        yield rows()
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    return pa.table({"host": table["host"][:1], "tree": pa.array([merged(table["tree"].to_pylist())], pa.string())})
 
 
 def _wrapper(table: pa.Table) -> pa.Table:
-    wrapper: list | None = None
-    for found in sorted(table["tree"].to_pylist(), key=lambda t: (len(t), t)):
-        wrapper = json.loads(found) if wrapper is None else aligned(wrapper, json.loads(found))
-    return pa.table(
-        {
-            "host": table["host"][:1],
-            "wrapper": pa.array([json.dumps(wrapper)], pa.string()),
-            "slots": pa.array([article_slots(wrapper)], pa.list_(pa.string())),
-        }
-    )
+    wrapper = merged(table["tree"].to_pylist())
+    slots = pa.array([article_slots(json.loads(wrapper))], pa.list_(pa.string()))
+    return pa.table({"host": table["host"][:1], "wrapper": pa.array([wrapper], pa.string()), "slots": slots})
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper (a JSON tree) and slots, the paths whose text is the article, from all pages (host, html)."""
+    """host, wrapper (a JSON tree) and slots, the paths whose text may be the article's, from all pages (host, html).
+
+    Every task merges the trees that it reads, then parts of each host's
+    wrappers are merged, then the parts, so no task holds all trees of a host.
+    """
     trees = pages.select("host", "html").mapInArrow(_trees, "host string, tree string").distinct()
-    return trees.groupBy("host").applyInArrow(_wrapper, "host string, wrapper string, slots array<string>")
+    part = F.pmod(F.xxhash64("tree"), F.lit(shuffle_buckets(pages.sparkSession, 1)))
+    parts = trees.groupBy("host", part.alias("part")).applyInArrow(lambda t: _merged(t.select(["host", "tree"])), "host string, tree string")
+    return parts.groupBy("host").applyInArrow(_wrapper, "host string, wrapper string, slots array<string>")
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

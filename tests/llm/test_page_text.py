@@ -4,7 +4,9 @@ import json
 import random
 from functools import reduce
 
-from riverbed.llm.page_text import aligned, article_slots, extract, texts, tree, wrappers
+import pyarrow as pa
+
+from riverbed.llm.page_text import _trees, aligned, article_slots, extract, texts, tree, wrappers
 
 HEAD = '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
 PAGE = HEAD + '<div class="ad">Buy</div><article><h1>One &amp; two</h1><p>a <b>b</b>c<br>d\n  e</p>{}</article><footer>f</footer></body></html>'
@@ -58,3 +60,12 @@ def test_wrapper_has_every_text_path():
     for pages in [[folded, "<section><div>t</div><h2>t</h2></section>"], *([block(3) for _ in range(4)] for _ in range(200))]:
         slots = set(article_slots(reduce(aligned, map(tree, pages))))
         assert slots == {"/".join(path) for page in pages for path, text in texts(page) if text}
+
+
+def test_a_task_hands_on_one_wrapper_for_each_host():
+    pages = [f"<article>{'<div>' * (i % 50)}t{'</div>' * (i % 50)}<h{i % 6 + 1}>t" for i in range(300)]
+    batches = [pa.record_batch({"host": ["h"] * 100, "html": pages[k : k + 100]}) for k in (0, 100, 200)]
+    (found,) = _trees(iter(batches))
+    assert found.column("host").to_pylist() == ["h"]
+    slots = set(article_slots(json.loads(found.column("tree")[0].as_py())))
+    assert slots == {"/".join(path) for page in pages for path, text in texts(page) if text}
