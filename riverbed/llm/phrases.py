@@ -9,11 +9,11 @@ as sorted runs. Runs are dealt by the hash of their first three words, so a word
 or a pair that starts a large part of all sequences is spread over all tasks,
 and each task merges the runs of its prefixes.
 
-A phrase can only be frequent if its words and pairs of neighbours are. A first
-pass over the texts therefore adds up hashed counts of words and pairs in a
-table of fixed size, of which one bit a slot goes to all tasks. A sequence ends
-before a word or pair whose slot is rare. This saves work and changes no result,
-as a slot never counts less than any of its words or pairs.
+A phrase can only be frequent if all phrases in it are. Two passes over the texts
+therefore add up hashed counts in tables of fixed size, of which one bit a slot
+goes to all tasks: first of words and pairs, then of the phrases of three and four
+words whose pairs are not rare. A sequence ends where its slot is rare. This saves
+work and changes no result, as a slot never counts less than any of its phrases.
 """
 
 from __future__ import annotations
@@ -35,14 +35,14 @@ from riverbed.session import scratch_path
 MIN_COUNT, TOP, LONGEST = 30, 2000, 4
 #: A phrase goes if a longer one that holds it has at least this percentage of its occurrences.
 COVERED = 80
-#: Slots of the table of hashed counts; the tasks get one bit for each (8 MB).
+#: Slots of the table of hashed counts; the tasks get one bit for each (8 MB a filter).
 SLOT_BITS = 26
 #: Slots that are added up together.
 PART_BITS = 16
 #: Bytes of text that are cut into words at a time.
 SLICE = 1 << 20
 #: Sequences in a container before it bursts, and in all containers of a task before some are handed on.
-BURST, HELD = 4096, 1_000_000
+BURST, HELD = 4096, 500_000
 
 ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 IS_GAP = ENDS_PIECE | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
@@ -85,21 +85,31 @@ def words_of(batch: pa.RecordBatch, piece_hash: PieceHash) -> Iterator[Words]:
         a = b
 
 
-def slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word, and of each word with the next one."""
+def possible(words: Words, filters: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one to four words from each word on: whether they may be a frequent phrase, and their slot.
+
+    The first filter knows words and pairs, the second the phrases of three and four words.
+    """
     own = words.hashed + words.lang.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    pair = own * np.uint64(0xA0761D6478BD642F) + np.concatenate((own[1:], own[:1]))
-    shift = np.uint64(64 - SLOT_BITS)
-    return tuple((x ^ (x >> np.uint64(29))) * MIX >> shift for x in (own, pair))
+    mixed, held, found = own, np.ones(len(own), bool), []
+    for k in range(LONGEST):
+        if k:
+            mixed = mixed * np.uint64(0xA0761D6478BD642F) + np.concatenate((own[k:], own[:k]))
+            held = held & np.concatenate((held[1:], [False]))[: len(own)] & (words.goes_on if k == 1 else True)
+        slot = (mixed ^ (mixed >> np.uint64(29))) * MIX >> np.uint64(64 - SLOT_BITS)
+        if k // 2 < len(filters):
+            held = held & (filters[k // 2][slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8) & 128 > 0)
+        found.append((held, slot))
+    return found
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each part of the table that the task has counts for; a count stops at 255."""
+def _slot_counts(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts for the filter after ``filters``. One row for each part of the table that the task has counts for; a count stops at 255."""
     piece_hash, table = PieceHash(), np.zeros(1 << SLOT_BITS, np.uint8)
     for batch in batches:
         for words in words_of(batch, piece_hash):
-            one, two = slots(words)
-            slot, n = np.unique(np.concatenate((one, two[words.goes_on])), return_counts=True)
+            shorter, longer = possible(words, filters)[2 * len(filters) :][:2]
+            slot, n = np.unique(np.concatenate([slot[held] for held, slot in (shorter, longer)]), return_counts=True)
             table[slot] = np.minimum(table[slot] + n, 255)
     used = np.flatnonzero(table)
     cut = groups(used >> PART_BITS)
@@ -113,8 +123,8 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def frequent_slots(texts: DataFrame, min_count: int) -> np.ndarray:
-    """For each slot whether its words and pairs occur often enough together."""
+def frequent_slots(texts: DataFrame, min_count: int, filters: list[np.ndarray]) -> np.ndarray:
+    """The next filter: for each slot whether its phrases occur often enough together."""
     least = min(min_count, 255)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,8 @@ def frequent_slots(texts: DataFrame, min_count: int) -> np.ndarray:
         bits = [np.packbits(x >= least).tobytes() for x in total.values()]
         yield pa.record_batch({"part": pa.array(list(total), pa.int32()), "bits": pa.array(bits, pa.binary())})
 
-    counted = texts.mapInArrow(_slot_counts, "part int, slots binary, n binary")
+    known = texts.sparkSession.sparkContext.broadcast(filters)
+    counted = texts.mapInArrow(lambda it: _slot_counts(it, known.value), "part int, slots binary, n binary")
     found = np.zeros((1 << SLOT_BITS - PART_BITS, (1 << PART_BITS) // 8), np.uint8)
     for row in counted.repartition("part").mapInArrow(add_up, "part int, bits binary").collect():
         found[row.part] = np.frombuffer(row.bits, np.uint8)
@@ -188,20 +199,16 @@ class PhraseTrie:
         return found[order], np.array(counts, np.int64)[order]
 
 
-def sequences(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """For each word the hashes from it on, up to four; zeros from the first rare word or pair on."""
-    one, two = ((frequent[s >> np.uint64(3)] << (s & np.uint64(7)).astype(np.uint8) & 128) > 0 for s in slots(words))
-    joined = two & words.goes_on & one & np.concatenate((one[1:], [False]))
-    found = np.zeros((len(one), LONGEST), np.uint64)
-    held = one
-    for k in range(LONGEST):
-        n = len(one) - k
-        found[:n, k][held[:n]] = words.hashed[k:][held[:n]]
-        held = held[: n - 1] & joined[k : k + n - 1] if n > 0 else held[:0]
+def sequences(words: Words, filters: list[np.ndarray]) -> np.ndarray:
+    """For each word the hashes from it on, up to four, as far as they may be a frequent phrase; then zeros."""
+    found = np.zeros((len(words.hashed), LONGEST), np.uint64)
+    for k, (held, _) in enumerate(possible(words, filters)):
+        at = np.flatnonzero(held)
+        found[at, k] = words.hashed[at + k]
     return found
 
 
-def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     """Sorted runs of sequences, and the spelling of each hashed word, by language and bucket."""
     piece_hash, tries, names, seen = PieceHash(), {}, {}, {}
 
@@ -228,7 +235,7 @@ def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int)
         for x in set(batch.column("lang").to_pylist()):
             names[int.from_bytes(blake2b(x.encode(), digest_size=4).digest(), "little")] = x
         for words in words_of(batch, piece_hash):
-            found = sequences(words, frequent)
+            found = sequences(words, filters)
             for lang in np.unique(words.lang).tolist():
                 mine = np.flatnonzero(words.lang == lang)
                 own = found[mine]
@@ -301,10 +308,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    frequent = spark.sparkContext.broadcast(frequent_slots(texts, min_count))
+    filters: list[np.ndarray] = []
+    for _ in range(2):
+        filters.append(frequent_slots(texts, min_count, filters))
+    known = spark.sparkContext.broadcast(filters)
     buckets = shuffle_buckets(spark, 1)
     runs = texts.mapInArrow(
-        lambda it: _runs(it, frequent.value, buckets),
+        lambda it: _runs(it, known.value, buckets),
         "lang string, bucket int, sequences binary, n binary, hashes binary, spelling binary",
     )
     merged = runs.groupBy("lang", "bucket").applyInArrow(
