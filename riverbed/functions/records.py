@@ -72,12 +72,11 @@ def _json_int(payload: Column, path: str) -> Column:
 
 
 def _json_has_int(payload: Column, path: str) -> Column:
-    """True when the field is a JSON integer or a string of ASCII digits."""
+    """True when the field is a JSON integer or a string of ASCII digits, in INT range."""
     kind = F.schema_of_variant(F.variant_get(payload, path, "variant"))
     as_text = F.try_variant_get(payload, path, "string")
-    return F.coalesce(
-        kind.isin(*_INTEGER_VARIANTS) | ((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z")), F.lit(False)
-    )
+    whole = kind.isin(*_INTEGER_VARIANTS) & F.try_variant_get(payload, path, "int").isNotNull()
+    return F.coalesce(whole | ((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z") & as_text.try_cast("int").isNotNull()), F.lit(False))
 
 
 def _json_string(payload: Column, path: str) -> Column:
@@ -92,7 +91,7 @@ def check_in_columns(value: Column | str = "value") -> list[Column]:
     JSON object; then every field is null. Fields are matched by exact key:
     ``id`` and ``age`` default to 0 when missing or not an integer,
     ``checkInTime`` is epoch milliseconds, ``successTimeStamp`` stays BIGINT.
-    ``has_id`` tells whether the payload carried an integer id.
+    ``has_id`` tells whether the payload carried an integer id in INT range.
     """
     if isinstance(value, str):
         value = F.col(value)

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
-#: Epoch seconds at or above this are millisecond values written by mistake.
+#: Epoch seconds this far from zero or farther are other units or damaged values.
 SECONDS_LIMIT = 100_000_000_000
 
 
+def in_seconds(column: str) -> Column:
+    """Whether a time is plausible as epoch seconds, so that it can be turned into microseconds; null for null."""
+    return F.col(column).between(1 - SECONDS_LIMIT, SECONDS_LIMIT - 1)
+
+
 def floor_to(ms: Column, step_ms: int) -> Column:
     """Greatest multiple of ``step_ms`` at or below ``ms`` (also for negatives)."""
     return ms - F.pmod(ms, F.lit(step_ms).cast("bigint"))

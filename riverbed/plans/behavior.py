@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import DAY_MS, HOUR_MS, SECONDS_LIMIT, floor_to, render_ms, slot_of, utc_date
+from riverbed.functions.records import millis_to_ts
+from riverbed.functions.timing import DAY_MS, HOUR_MS, floor_to, in_seconds, render_ms, slot_of, utc_date
 from riverbed.operators import records as rec
 from riverbed.operators.combine import as_of_lookup, window_cogroup, window_join
 from riverbed.operators.ranking import top_n
@@ -32,8 +33,7 @@ def valid_actions(log: DataFrame) -> DataFrame:
         F.col("user_id").isNotNull()
         & F.col("item_id").isNotNull()
         & F.col("behavior").isNotNull()
-        & F.col("ts_s").isNotNull()
-        & (F.col("ts_s") < SECONDS_LIMIT)
+        & in_seconds("ts_s")
     )
 
 
@@ -45,7 +45,7 @@ def invalid_actions(log: DataFrame, extra=None) -> DataFrame:
         .when(F.col("item_id").isNull(), "missing item_id")
         .when(F.col("behavior").isNull(), "missing behavior")
         .when(F.col("ts_s").isNull(), "missing ts_s")
-        .when(F.col("ts_s") >= SECONDS_LIMIT, "ts_s not in seconds")
+        .when(~in_seconds("ts_s"), "ts_s not in seconds")
     )
     if extra is not None:
         reason = reason.when(extra[0], extra[1])
@@ -119,7 +119,7 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _timed(df: DataFrame) -> DataFrame:
     """Rows with a time in seconds; adds ``t`` in milliseconds."""
-    return df.where(F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)).withColumn(
+    return df.where(in_seconds("ts_s")).withColumn(
         "t", F.col("ts_s") * 1000
     )
 
@@ -313,14 +313,18 @@ def dedup_replayed_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_time_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event time of an assumed-ascending feed, flagging rows that break the order."""
-    rows = _log(spark, base_dir).where(F.col("ts_s").isNotNull()).withColumn("__ms", F.col("ts_s") * 1000)
-    out = running(rows, [Running("max_before_ms", "max", F.col("__ms"))], ["seq"], inclusive=False)
+    """Event time of an assumed-ascending feed, flagging rows that break the order.
+
+    A time too far off for a timestamp, as in nanoseconds, is null but counts in the order.
+    """
+    rows = _log(spark, base_dir).where(F.col("ts_s").isNotNull())
+    out = running(rows, [Running("__before", "max", F.col("ts_s"))], ["seq"], inclusive=False)
+    in_ms = lambda c: F.try_multiply(F.col(c), F.lit(1000))
     return out.select(
         "seq",
-        F.timestamp_seconds("ts_s").alias("event_ts"),
-        "max_before_ms",
-        F.coalesce(F.col("__ms") < F.col("max_before_ms"), F.lit(False)).alias("violation"),
+        millis_to_ts(in_ms("ts_s")).alias("event_ts"),
+        in_ms("__before").alias("max_before_ms"),
+        F.coalesce(F.col("ts_s") < F.col("__before"), F.lit(False)).alias("violation"),
     )
 
 
@@ -345,7 +349,7 @@ def distinct_users_per_item_approx(spark: SparkSession, base_dir: str, log2_size
 def heavy_hitter_items_approx(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Per UTC day, the items holding more than ``share`` of the day's views."""
     views = _log(spark, base_dir).where(
-        (F.col("behavior") == "pv") & F.col("item_id").isNotNull() & F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)
+        (F.col("behavior") == "pv") & F.col("item_id").isNotNull() & in_seconds("ts_s")
     )
     days = views.select(F.floor(F.col("ts_s") / 86_400).cast("bigint").alias("day"), "item_id")
     hh = heavy_hitters(days, "day", "item_id", share)
@@ -356,7 +360,7 @@ def connect_shared_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each behaviour row with the control value its category had at the
     row's time, from the key-value change log (``category:<id>`` keys)."""
     data = _log(spark, base_dir).where(
-        F.col("category_id").isNotNull() & F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)
+        F.col("category_id").isNotNull() & in_seconds("ts_s")
     )
     data = data.select(
         "seq", "category_id",

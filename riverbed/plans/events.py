@@ -125,11 +125,11 @@ def _minute(df: DataFrame) -> DataFrame:
 
 
 def window_builtin_aggs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per key and minute: n, sum, min, max and the seqs holding min and max."""
+    """Per key and minute: n, sum, min, max and the seqs holding min and max; a sum or start beyond its type is null."""
     ev = _minute(decoded_events(spark, base_dir))
     agg = ev.groupBy("key", "__wms").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("ts_ms").alias("sum_ms"),
+        F.try_sum("ts_ms").alias("sum_ms"),
         F.min("ts_ms").alias("min_ms"),
         F.max("ts_ms").alias("max_ms"),
         F.min(F.struct("ts_ms", "seq")).alias("__lo"),
@@ -137,7 +137,7 @@ def window_builtin_aggs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return agg.select(
         "key",
-        F.timestamp_millis("__wms").alias("window_start"),
+        millis_to_ts(F.col("__wms")).alias("window_start"),
         "n",
         "sum_ms",
         "min_ms",
@@ -152,7 +152,7 @@ def window_fold(spark: SparkSession, base_dir: str, seed: str = "") -> DataFrame
     ev = _minute(decoded_events(spark, base_dir))
     agg = ev.groupBy("key", "__wms").agg(F.sort_array(F.collect_list(F.struct("seq", "ts_ms"))).alias("__rows"))
     acc = F.aggregate("__rows", F.lit(seed), lambda acc, r: F.concat(acc, r["ts_ms"].cast("string"), F.lit(";")))
-    return agg.select("key", F.timestamp_millis("__wms").alias("window_start"), acc.alias("acc"))
+    return agg.select("key", millis_to_ts(F.col("__wms")).alias("window_start"), acc.alias("acc"))
 
 
 def _numbered(ev: DataFrame, by: list[str], name: str = "k") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import SECONDS_LIMIT, utc_date
+from riverbed.functions.timing import in_seconds, utc_date
 from riverbed.operators.ranking import top_n
 from riverbed.plans.behavior import page_views, valid_actions
 from riverbed.sources.tables import read_table
@@ -83,7 +83,7 @@ def cart_outcomes(spark: SparkSession, base_dir: str, within_s: int = HOUR_S) ->
 
 def user_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Of the users first seen on a day, how many are active on each later day."""
-    log = _log(spark, base_dir).where(F.col("user_id").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT))
+    log = _log(spark, base_dir).where(F.col("user_id").isNotNull() & in_seconds("ts_s"))
     active = log.select("user_id", utc_date(F.col("ts_s") * 1000).alias("day")).distinct()
     first = F.min("day").over(Window.partitionBy("user_id"))
     users = (

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import SECONDS_LIMIT
+from riverbed.functions.timing import in_seconds
 from riverbed.operators.running import Running, running
 from riverbed.session import scratch_path
 from riverbed.sources.tables import SCHEMAS, read_table_stream
@@ -27,7 +27,7 @@ FIELDS = ("user_id", "item_id", "category_id", "behavior", "ts_s")
 
 
 def is_timed():
-    return F.coalesce(F.col("ts_s") < SECONDS_LIMIT, F.lit(False))
+    return F.coalesce(in_seconds("ts_s"), F.lit(False))
 
 
 def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:

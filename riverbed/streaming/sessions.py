@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import SECONDS_LIMIT
+from riverbed.functions.timing import in_seconds
 
 #: Disorder the behaviour feed is allowed before a row is dropped as late.
 SESSION_DELAY = "3 hours"
@@ -20,7 +20,7 @@ SESSION_DELAY = "3 hours"
 def session_counts(log_stream: DataFrame, gap: str | Column = "10 minutes", delay: str = SESSION_DELAY) -> DataFrame:
     """``user_id, session_start_ms, session_end_ms, n`` per closed session."""
     rows = log_stream.where(
-        F.col("user_id").isNotNull() & F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)
+        F.col("user_id").isNotNull() & in_seconds("ts_s")
     ).select("user_id", "behavior", F.timestamp_seconds("ts_s").alias("ts"))
     sessions = (
         rows.withWatermark("ts", delay)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from riverbed.functions.timing import SECONDS_LIMIT
+from riverbed.functions.timing import in_seconds
 
 #: Disorder allowed on either feed before a row counts as late.
 SHARED_STATE_DELAY = "3 hours"
@@ -73,7 +73,7 @@ def _resolve(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
 def shared_control_values(log_stream: DataFrame, changes_stream: DataFrame, delay: str = SHARED_STATE_DELAY) -> DataFrame:
     """Behaviour rows with their category's control value at their time."""
     data = log_stream.where(
-        F.col("category_id").isNotNull() & F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)
+        F.col("category_id").isNotNull() & in_seconds("ts_s")
     ).select(
         F.concat(F.lit("category:"), F.col("category_id").cast("string")).alias("ckey"),
         F.lit(1).alias("side"), (F.col("ts_s") * 1_000_000).alias("t"), "seq",

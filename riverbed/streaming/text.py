@@ -11,12 +11,8 @@ from riverbed.plans.text import explode_tokens, render_word_counts
 from riverbed.session import scratch_path
 from riverbed.sinks.text import read_lines, write_lines
 from riverbed.sources.tables import read_table_stream
-from riverbed.streaming.ordered import run_to_end
+from riverbed.streaming.ordered import BatchSnapshots, run_to_end
 from riverbed.streaming.running import running_stream_rows, start_running_stream
-from riverbed.streaming.upserts import current_table, start_upsert
-
-#: How far behind the newest arrival time a line may still arrive.
-ARRIVAL_DELAY = "1 minute"
 
 
 def start_word_count_running(lines: DataFrame, root: str, mode: str = "words", trigger: dict | None = None):
@@ -42,48 +38,62 @@ def word_count_running(spark: SparkSession, base_dir: str, root: str | None = No
     return running_counts_result(spark, root)
 
 
-def arrival_windows(lines: DataFrame, delay: str = ARRIVAL_DELAY) -> F.Column:
-    return F.window("arrival_ts", "5 seconds", "1 second")
+def start_second_counts(rows: DataFrame, root: str, by: tuple[str, ...] = (), trigger: dict | None = None):
+    """Adds up rows per second of ``arrival_ts`` and ``by``.
+
+    Each micro-batch writes only its own counts, one row per second and group.
+    They are additions, so a row counts however late its batch is, and what is
+    read while the query runs is up to date for all windows, open ones too.
+    """
+    snaps = BatchSnapshots(rows.sparkSession, root)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        second = F.date_trunc("second", "arrival_ts").alias("second")
+        snaps.write("seconds", batch_id, batch.groupBy(second, *by).agg(F.count(F.lit(1)).alias("n")))
+
+    stream = rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoint")
+    return stream.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def window_totals(spark: SparkSession, root: str, name: str, by: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """``window_start, window_end``, ``by`` (names and types) and the count ``name`` of every 5 s window, each second, as of now."""
+    snaps = BatchSnapshots(spark, root)
+    if snaps.batches("seconds"):
+        seconds = snaps.read_all("seconds")
+    else:
+        seconds = spark.createDataFrame([], ", ".join(["second timestamp", *map(" ".join, by), "n bigint"]))
+    groups = [column for column, _ in by]
+    totals = seconds.groupBy("second", *groups).agg(F.sum("n").alias("n"))
+    first = F.col("second") - F.expr("INTERVAL 4 SECONDS")
+    spread = totals.withColumn("window_start", F.explode(F.sequence(first, F.col("second"), F.expr("INTERVAL 1 SECOND"))))
+    return spread.groupBy("window_start", *groups).agg(F.sum("n").alias(name)).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"), *groups, name
+    )
 
 
-def start_sliding_window_arrival(lines: DataFrame, root: str, delay: str = ARRIVAL_DELAY, trigger: dict | None = None):
-    """Lines per 5 s window every second of arrival time, in update mode:
-    every micro-batch upserts the windows it changed."""
-    counts = (
-        lines.withWatermark("arrival_ts", delay)
-        .groupBy(arrival_windows(lines).alias("w"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines")
-    )
-    return start_upsert(counts, root, "table", ["window_start"], trigger)
+def start_sliding_window_arrival(lines: DataFrame, root: str, trigger: dict | None = None):
+    """Lines per second of arrival time, for 5 s windows every second."""
+    return start_second_counts(lines, root, trigger=trigger)
 
 
 def sliding_window_arrival(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Line counts per sliding arrival-time window, as the running query leaves them."""
     root = root or scratch_path(spark, "sliding_window_arrival")
     run_to_end(start_sliding_window_arrival(read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger), root))
-    t = current_table(spark, root, "table")
-    return t.select("window_start", "window_end", "lines") if t is not None else t
-
-
-def start_word_count_sliding(lines: DataFrame, root: str, delay: str = ARRIVAL_DELAY, trigger: dict | None = None):
-    """Whitespace-split word counts per 5 s window every second, upserted per batch."""
-    tok = explode_tokens(lines, "whitespace", "word", keep=("arrival_ts",))
-    counts = (
-        tok.withWatermark("arrival_ts", delay)
-        .groupBy(F.window("arrival_ts", "5 seconds", "1 second").alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    )
-    return start_upsert(counts, root, "table", ["window_start", "word"], trigger)
+    return window_totals(spark, root, "lines")
+
+
+def start_word_count_sliding(lines: DataFrame, root: str, trigger: dict | None = None):
+    """Whitespace-split words per second of arrival time, for 5 s windows every second."""
+    words = explode_tokens(lines, "whitespace", "word", keep=("arrival_ts",))
+    return start_second_counts(words, root, ("word",), trigger)
 
 
 def word_count_sliding(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts of the last 5 s of arrival time, every second, from the stream."""
     root = root or scratch_path(spark, "word_count_sliding")
     run_to_end(start_word_count_sliding(read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger), root))
-    t = current_table(spark, root, "table")
-    return t.select("window_start", "window_end", "word", "count") if t is not None else t
+    return window_totals(spark, root, "count", (("word", "string"),))
 
 
 def sink_text_lines(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

@@ -103,11 +103,11 @@ def assigned_window_buys(log_stream: DataFrame, delay: str = "1 hour") -> DataFr
     end. Rows fall in several windows at once."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from riverbed.functions.timing import SECONDS_LIMIT
+    from riverbed.functions.timing import in_seconds
     from riverbed.plans.behavior import day_and_peak
 
     buys = log_stream.where(
-        (F.col("behavior") == "buy") & F.col("user_id").isNotNull() & F.col("ts_s").isNotNull() & (F.col("ts_s") < SECONDS_LIMIT)
+        (F.col("behavior") == "buy") & F.col("user_id").isNotNull() & in_seconds("ts_s")
     ).select("user_id", F.timestamp_seconds("ts_s").alias("ts"), (F.col("ts_s") * 1000).alias("t"))
     assigned = buys.withWatermark("ts", delay).select("user_id", "ts", F.explode(day_and_peak("t")).alias("w")).select(
         "user_id", "ts", F.col("w.name").alias("window_name"), F.col("w.s").alias("window_start_ms"),
