@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,33 +205,22 @@ class Ledger:
         counts = kept.where("n_docs > 0").select("key", "n_docs")
         return Ledger(counts, spark.read.schema(filters.schema).parquet(f"{path}/filters"), self.min_docs, self.shards)
 
-    def reported(self, docs: DataFrame) -> DataFrame:
-        """(row_key, key) of the lines in ``docs`` that the filters report as blocked, false reports included."""
+    def shipped(self, spark: SparkSession) -> Broadcast | None:
+        """The filters for all tasks, unless they are too large."""
         size = self.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-        shipped = None
-        if size <= FILTER_BYTES:
-            rows = {r.shard: bytes(r.filter) for r in self.filters.collect()}
-            shipped = docs.sparkSession.sparkContext.broadcast(rows)
-        shards = self.shards
+        return spark.sparkContext.broadcast({r.shard: bytes(r.filter) for r in self.filters.collect()}) if size <= FILTER_BYTES else None
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {s: CuckooFilter.load(f) for s, f in shipped.value.items()} if shipped else None
-            for batch in batches:
-                rows, keys = [], []
-                texts = batch.column("text").cast(pa.binary()).to_pylist()
-                for row, text in zip(batch.column("row_key").to_pylist(), texts):
-                    mine = {k for k in map(line_key, (text or b"").split(b"\n")) if k}
-                    rows += [row] * len(mine)
-                    keys += mine
-                hit = np.ones(len(keys), bool)
-                if filters is not None and keys:
-                    hit = reported_keys(filters, as_keys(keys).reshape(-1, 16), shards)
-                at = np.flatnonzero(hit).tolist()
-                yield pa.record_batch(
-                    {"row_key": pa.array([rows[i] for i in at], pa.int64()), "key": pa.array([keys[i] for i in at], pa.binary())}
-                )
-
-        return docs.select("row_key", "text").mapInArrow(run, "row_key long, key binary")
+
+def reported_lines(batches: Iterator[pa.RecordBatch], shipped: Broadcast | None, shards: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Each batch, and for each of its texts the line keys that the filters report as blocked, false reports included."""
+    filters = {s: CuckooFilter.load(f) for s, f in shipped.value.items()} if shipped else None
+    for batch in batches:
+        found = [list({k for k in map(line_key, (text or b"").split(b"\n")) if k}) for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        keys = [k for mine in found for k in mine]
+        if filters is not None and keys:
+            hit = iter(reported_keys(filters, as_keys(keys).reshape(-1, 16), shards).tolist())
+            found = [[k for k in mine if next(hit)] for mine in found]
+        yield batch, found
 
 
 def empty_ledger(spark: SparkSession, min_docs: int = MIN_DOCS, shards: int | None = None) -> Ledger:
@@ -271,17 +261,34 @@ def drop_blocked_lines(docs: DataFrame, ledger: Ledger, keep_first: bool = False
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     texts = docs.select(row_key("doc_id").alias("row_key"), row.alias("row"), "text")
+    shipped, shards = ledger.shipped(docs.sparkSession), ledger.shards
+    kind = texts.schema["row"].dataType.simpleString()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in reported_lines(batches, shipped, shards):
+            rows = [r for r, mine in zip(batch.column("row_key").to_pylist(), found) for _ in mine]
+            yield pa.record_batch({"row_key": pa.array(rows, pa.int64()), "key": pa.array([k for mine in found for k in mine], pa.binary())})
+
+    def only(touched: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, found in reported_lines(batches, shipped, shards):
+                yield batch.filter(pa.array([bool(mine) == touched for mine in found], pa.bool_()))
+
+        return run
+
     exact = ledger.counts.where(F.col("n_docs") >= ledger.min_docs).select("key")
-    held = ledger.reported(texts).join(exact, "key")
+    held = texts.select("row_key", "text").mapInArrow(keys, "row_key long, key binary").join(exact, "key")
     if keep_first:
         path = scratch_path(docs.sparkSession, "blocked-lines")
         held.write.parquet(path)
         held = docs.sparkSession.read.schema(held.schema).parquet(path)
         held = held.join(held.groupBy("key").agg(F.min("row_key").alias("first")), "key").where("row_key > first")
     blocked = held.groupBy("row_key").agg(F.collect_set("key").alias("blocked"))
-    joined = texts.join(blocked, "row_key", "left").select("row", "text", "blocked")
-    kind = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(without_lines, f"row {kind}, n_lines long, n_dropped long, kept string")
+    # Only texts with a reported line are shuffled; the others have nothing to lose.
+    own = f"row_key long, row {kind}, text string"
+    touched = texts.mapInArrow(only(True), own).join(blocked, "row_key", "left").select("row", "text", "blocked")
+    whole = texts.mapInArrow(only(False), own).select("row", "text", F.lit(None).cast("array<binary>").alias("blocked"))
+    return touched.union(whole).mapInArrow(without_lines, f"row {kind}, n_lines long, n_dropped long, kept string")
 
 
 def frequent_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:

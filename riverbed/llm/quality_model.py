@@ -11,15 +11,16 @@ and word beginnings, which scores every document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import ints, read_table, utf8
+from riverbed.llm.common import ints, pack, read_table, unpack, utf8
 from riverbed.llm.near_documents import IS_SPACE, LOWER, shingles
 from riverbed.llm.substrings import PieceHash
 
@@ -42,6 +43,10 @@ LABELLERS = {
 #: Words count as insults if at least this share of the reviewed documents with them is abusive, and if their
 #: log-likelihood ratio against the share among all reviewed documents is so high (by chance, one word in 20 million).
 INSULT_SHARE, INSULT_EVIDENCE = 0.8, 30
+#: Words that are in the most abusive documents, of which the insults are chosen, at most.
+CANDIDATES = 200_000
+#: Bits for hashed document ids (16 MB), by which tasks know the documents that matter.
+ID_BITS = 27
 #: Words whose counts a task gathers before it hands them on.
 HELD_WORDS = 4_000_000
 SYMBOL_BYTES = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -159,18 +164,49 @@ class Model:
     insults: np.ndarray
 
 
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """One bit for each hash of a ``doc_id``, set if one of ``ids`` has it."""
+    place = _id_place() + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros((1 << ID_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        found[(row.part - 1) * len(row.bits) :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return found
+
+
+def _id_place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
+
+
+def _document_words(batches: Iterator[pa.RecordBatch], bits: np.ndarray, among: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Distinct words of the documents whose bit is set: their hashes, or their places in the sorted hashes ``among``."""
+    read = Reader(np.empty(0, np.uint64))
+    for batch in batches:
+        place = ints(batch.column("place"))
+        mine = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+        data, at = utf8(batch.column("text"))
+        found = []
+        for k in mine.tolist():
+            words = np.unique(read.words(data[at[k] : at[k + 1]])[-1])
+            if among is not None:
+                near = np.minimum(np.searchsorted(among, words), max(len(among) - 1, 0))
+                words = near[among[near] == words] if len(among) else near[:0]
+            found.append(pack(words.astype(np.int64)))
+        yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(mine)), "words": pa.array(found, pa.binary())})
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    read, words, abusive, held = Reader(np.empty(0, np.uint64)), [], [], 0
+    """In how many documents, and abusive ones, each word is."""
+    words, abusive, held = [], [], 0
 
     def rows() -> pa.RecordBatch:
         word, at = np.unique(np.concatenate(words), return_inverse=True)
         n, bad = np.bincount(at), np.bincount(at, np.concatenate(abusive))
-        return pa.record_batch({"word": word.view(np.int64), "n": n.astype(np.int64), "bad": bad.astype(np.int64)})
+        return pa.record_batch({"word": word, "n": n.astype(np.int64), "bad": bad.astype(np.int64)})
 
     for batch in batches:
-        data, at = utf8(batch.column("text"))
-        for a, b, bad in zip(at[:-1].tolist(), at[1:].tolist(), batch.column("abusive").to_pylist()):
-            words.append(np.unique(read.words(data[a:b])[-1]))
+        for found, bad in zip(batch.column("words").to_pylist(), batch.column("abusive").to_pylist()):
+            words.append(unpack(found, np.int64))
             abusive.append(np.full(len(words[-1]), bad))
             held += len(words[-1])
             if held >= HELD_WORDS:
@@ -180,16 +216,30 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
+def _counted_words(texts: DataFrame, reviewed: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """(word, n, bad) over the documents in ``reviewed``; only packed words of about these documents are shuffled."""
+    shipped = texts.sparkSession.sparkContext.broadcast((id_bits(reviewed), among))
+    found = texts.select("doc_id", _id_place().alias("place"), "text").mapInArrow(
+        lambda it: _document_words(it, *shipped.value), "doc_id long, words binary"
+    )
+    both = found.join(reviewed, "doc_id").select("words", (F.col("review") == 3).alias("abusive"))
+    return both.mapInArrow(_word_counts, "word long, n long, bad long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+
+
 def insulting_words(texts: DataFrame, reviewed: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that clearly go with abusive documents, from all reviewed ones, in any language."""
-    abusive = F.col("review") == 3
-    rate = min(max(reviewed.agg(F.avg(abusive.cast("double"))).first()[0] or 0.0, 1e-6), 1 - 1e-6)
-    both = texts.join(reviewed, "doc_id").select("text", abusive.alias("abusive"))
-    counted = both.mapInArrow(_word_counts, "word long, n long, bad long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    """Sorted hashes of the words that clearly go with abusive documents, from all reviewed ones, in any language.
+
+    Words that are in enough abusive documents are candidates; all reviewed documents are then searched for these.
+    """
+    rate = min(max(reviewed.agg(F.avg((F.col("review") == 3).cast("double"))).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+    abusive = _counted_words(texts, reviewed.where("review = 3"))
+    enough = abusive.where(2 * F.col("bad") * -math.log(rate) > INSULT_EVIDENCE).orderBy(F.desc("bad"), "word").limit(CANDIDATES)
+    candidates = np.sort(ints(enough.select("word").toArrow()["word"]).astype(np.int64).view(np.uint64))
     part = F.least(F.col("bad") / F.col("n"), F.lit(1 - 1e-9))
     evidence = 2 * F.col("n") * (part * F.log(part / rate) + (1 - part) * F.log((1 - part) / (1 - rate)))
+    counted = _counted_words(texts, reviewed, candidates)
     found = counted.where((part >= max(INSULT_SHARE, rate)) & (evidence > INSULT_EVIDENCE)).select("word").toArrow()
-    return np.sort(ints(found["word"]).astype(np.int64).view(np.uint64))
+    return np.sort(candidates[ints(found["word"]).astype(np.int64)])
 
 
 def _read(batches: Iterator[pa.RecordBatch], insults: np.ndarray, with_features: bool) -> Iterator[pa.RecordBatch]:

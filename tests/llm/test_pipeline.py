@@ -33,3 +33,20 @@ def test_repeated_rows_and_texts_without_id_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = sorted((tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()), key=repr)
     assert kept == sorted({rows[0], rows[3], rows[5], rows[6]}, key=repr)
+
+
+def test_other_columns_pass_through_every_stage(spark, scratch):
+    spark.createDataFrame([(100, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    passage = " ".join(f"shared{k}" for k in range(60))
+    texts = [None, "", *(" ".join(f"{w}{k}" for k in range(30)) for w in ("one", "two", "three")), f"first {passage}", f"second text {passage}"]
+    names = ["doc_id", "text", "near_row", "near_text", "n_removed", "row", "key", "copy", "column_2", "bad", "kept"]
+    rows = [(i, t, *range(10 * i, 10 * i + 9)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} {'string' if n == 'text' else 'long'}" for n in names))
+    for name, stage in STAGES[:-1]:
+        docs = stage(spark, docs, scratch).checkpoint()
+        assert docs.columns == names, name
+        assert all(tuple(r)[2:] == rows[r.doc_id][2:] for r in docs.collect()), name
+        assert {2, 3, 4, 5} <= {r.doc_id for r in docs.collect()}, name
+    assert STAGES[-1][1](spark, docs, scratch).count() == docs.count()
+    for name, stage in STAGES:
+        assert stage(spark, docs.limit(0), scratch).count() == 0, name
