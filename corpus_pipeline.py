@@ -38,15 +38,17 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id, once even if its row is repeated."""
-    keyed = docs.withColumn("near_row", row_key("doc_id"))
-    first = near_documents.near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("near_row")).distinct()
-    kept = keyed.join(first, "near_row", "left_semi").withColumn("near_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["near_row", "near_text"]).select(docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(row_key("doc_id").alias("key"), F.xxhash64("text").alias("copy"), row.alias("row"))
+    first = near_documents.near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key", "copy"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 50 bytes or more that an earlier one holds; those that hold nothing else go."""
-    return substrings.without_repeats(docs).where("n_removed = 0 or trim(text) <> ''").select(docs.columns)
+    own = [c if c in ("doc_id", "text", "n_chars") else f"column_{k}" for k, c in enumerate(docs.columns)]
+    cut = substrings.without_repeats(docs.toDF(*own)).where("n_removed = 0 or trim(text) <> ''")
+    return cut.drop("n_removed").toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
