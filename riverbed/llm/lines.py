@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -230,7 +230,7 @@ def empty_ledger(spark: SparkSession, min_docs: int = MIN_DOCS, shards: int | No
     return Ledger(counts, filters, min_docs, shards or shuffle_buckets(spark, 1))
 
 
-def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: dict[str, list] = {"n_lines": [], "n_dropped": [], "kept": []}
         texts = batch.column("text").cast(pa.binary()).to_pylist()
@@ -269,12 +269,15 @@ def drop_blocked_lines(docs: DataFrame, ledger: Ledger, keep_first: bool = False
             rows = [r for r, mine in zip(batch.column("row_key").to_pylist(), found) for _ in mine]
             yield pa.record_batch({"row_key": pa.array(rows, pa.int64()), "key": pa.array([k for mine in found for k in mine], pa.binary())})
 
-    def only(touched: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, found in reported_lines(batches, shipped, shards):
-                yield batch.filter(pa.array([bool(mine) == touched for mine in found], pa.bool_()))
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in reported_lines(batches, shipped, shards):
+            yield batch.filter(pa.array([bool(mine) for mine in found], pa.bool_()))
 
-        return run
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in reported_lines(batches, shipped, shards):
+            batch = batch.filter(pa.array([not mine for mine in found], pa.bool_()))
+            nothing = pa.nulls(batch.num_rows, pa.list_(pa.binary()))
+            yield from without_lines([pa.record_batch({"row": batch.column("row"), "text": batch.column("text"), "blocked": nothing})])
 
     exact = ledger.counts.where(F.col("n_docs") >= ledger.min_docs).select("key")
     held = texts.select("row_key", "text").mapInArrow(keys, "row_key long, key binary").join(exact, "key")
@@ -285,10 +288,9 @@ def drop_blocked_lines(docs: DataFrame, ledger: Ledger, keep_first: bool = False
         held = held.join(held.groupBy("key").agg(F.min("row_key").alias("first")), "key").where("row_key > first")
     blocked = held.groupBy("row_key").agg(F.collect_set("key").alias("blocked"))
     # Only texts with a reported line are shuffled; the others have nothing to lose.
-    own = f"row_key long, row {kind}, text string"
-    touched = texts.mapInArrow(only(True), own).join(blocked, "row_key", "left").select("row", "text", "blocked")
-    whole = texts.mapInArrow(only(False), own).select("row", "text", F.lit(None).cast("array<binary>").alias("blocked"))
-    return touched.union(whole).mapInArrow(without_lines, f"row {kind}, n_lines long, n_dropped long, kept string")
+    out = f"row {kind}, n_lines long, n_dropped long, kept string"
+    joined = texts.mapInArrow(touched, f"row_key long, row {kind}, text string").join(blocked, "row_key", "left")
+    return joined.select("row", "text", "blocked").mapInArrow(without_lines, out).union(texts.mapInArrow(untouched, out))
 
 
 def frequent_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:

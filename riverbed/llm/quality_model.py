@@ -45,10 +45,10 @@ LABELLERS = {
 INSULT_SHARE, INSULT_EVIDENCE = 0.8, 30
 #: Words that are in the most abusive documents, of which the insults are chosen, at most.
 CANDIDATES = 200_000
-#: Bits for hashed document ids (16 MB), by which tasks know the documents that matter.
-ID_BITS = 27
+#: Tasks know the documents that matter by hashes of their ids, with so many bits; one bit for each hash takes 2 MB.
+ID_BITS = 24
 #: Words whose counts a task gathers before it hands them on.
-HELD_WORDS = 4_000_000
+HELD_WORDS = 1_000_000
 SYMBOL_BYTES = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
