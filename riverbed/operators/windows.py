@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.timing import floor_to, sliding_ends, slot_of
@@ -75,26 +75,23 @@ def count_windows(
     return grouped.where(F.col("__n") == size).drop("__n")
 
 
-def sliding_count_windows(
-    df: DataFrame, keys: Sequence[str], position: str, size: int, slide: int, aggs: Sequence[Column]
-) -> DataFrame:
-    """Every ``slide`` rows of a key, aggregates over its last ``size`` rows.
+def sliding_extremes(df: DataFrame, by: Sequence[str], position: str, size: int, slide: int, value: str) -> DataFrame:
+    """Per key, at every ``slide``-th row: ``n``, the least (``low``) and greatest (``high``) ``value`` of the last ``size`` rows.
 
-    Row ``k`` belongs to the firings ``e`` (multiples of ``slide``) with
-    ``k <= e <= k + size - 1``; the rows fan out to those firings and are
-    aggregated per ``(key, e)`` in parallel, so a hot key is not one task.
-    A firing exists only if row ``e`` itself exists.
+    ``position`` numbers a key's rows from 1. The rows are cut into blocks of ``size``, so the last ``size`` rows
+    are the end of one block and the beginning of the next. Extremes run through each block from both of its ends;
+    a result needs one value of each, not all its rows.
     """
-    if size % slide:
-        raise ValueError("count window size must be a multiple of the slide")
-    k = F.col(position)
-    first = F.ceil(k / F.lit(slide)).cast("bigint") * F.lit(slide)
-    fanned = df.withColumn(
-        "__fire", F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide).cast("bigint")))
-    )
-    grouped = fanned.groupBy(*keys, "__fire").agg(F.max(k).alias("__last"), *aggs)
-    return (
-        grouped.where(F.col("__last") == F.col("__fire"))
-        .drop("__last")
-        .withColumnRenamed("__fire", position)
-    )
+    at = F.col(position)
+    rows = df.select(*by, at.alias("k"), value, F.floor((at - 1) / size).alias("__block"))
+    ends = {True: Window.partitionBy(*by, "__block").orderBy("k"), False: Window.partitionBy(*by, "__block").orderBy(F.desc("k"))}
+    for last, order in ends.items():
+        rows = rows.withColumn(f"low_{last}", F.min(value).over(order)).withColumn(f"high_{last}", F.max(value).over(order))
+    # The end of a block counts for the row ``size - 1`` later.
+    parts = [
+        F.struct((F.col("k") + (0 if last else size - 1)).alias("k"), F.col(f"low_{last}").alias("low"), F.col(f"high_{last}").alias("high"), F.lit(last).alias("last"))
+        for last in ends
+    ]
+    both = rows.select(*by, F.explode(F.array(*parts)).alias("__part")).select(*by, "__part.*")
+    found = both.where(F.col("k") % slide == 0).groupBy(*by, "k").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("last").alias("last"))
+    return found.where("last").select(*by, F.col("k").alias(position), F.least("k", F.lit(size)).cast("bigint").alias("n"), "low", "high")

@@ -15,7 +15,7 @@ from riverbed.functions.timing import MINUTE_MS, floor_to, render_ms
 from riverbed.operators.lateness import classify_late, with_running_max
 from riverbed.operators.ranking import top_n
 from riverbed.operators.running import Running, running
-from riverbed.operators.windows import count_windows, sliding_count_windows
+from riverbed.operators.windows import count_windows, sliding_extremes
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
 
@@ -171,10 +171,9 @@ def count_window_tumbling(spark: SparkSession, base_dir: str, size: int = 100) -
 def count_window_sliding(spark: SparkSession, base_dir: str, size: int = 100, slide: int = 5) -> DataFrame:
     """Per key, every ``slide`` rows, aggregates of the last ``size`` rows."""
     ev = _numbered(decoded_events(spark, base_dir), ["key"])
-    return sliding_count_windows(
-        ev, ["key"], "k", size, slide,
-        [F.count(F.lit(1)).alias("n"), F.min("ts_ms").alias("min_ms"), F.max("ts_ms").alias("max_ms")],
-    ).select("key", "k", "n", "min_ms", "max_ms")
+    return sliding_extremes(ev, ["key"], "k", size, slide, "ts_ms").select(
+        "key", "k", "n", F.col("low").alias("min_ms"), F.col("high").alias("max_ms")
+    )
 
 
 def window_early_results(spark: SparkSession, base_dir: str, every: int = 10, mode: str = "accumulate") -> DataFrame:

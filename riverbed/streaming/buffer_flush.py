@@ -1,71 +1,46 @@
 """Hold per-window item counts until the window's event-time deadline, then
 release them at once and clear them (a keyed buffer with a timer).
 
-Views fan out to the sliding windows that hold them and are grouped by
-window end. ``applyInPandasWithState`` keeps one state row per open window
-(its item ids and counts so far) and an event-time timeout at
-``window_end + 1 ms``. When the watermark passes it, the window's number of
-items, total views and top items are emitted and its state is removed, so
-state holds only windows that are still open. Rows for a window that was
-already released are late and are dropped.
+Three aggregations follow each other in one query, all in append mode. The first
+counts views per window and item and is the buffer: when the watermark passes the
+end of a window, Spark hands its counts on and drops them from its state. The
+second ranks the released items in parts, the third merges the parts, so that
+no task gets all items of a window. Rows for a window that was already released
+are late and are dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from riverbed.functions.timing import sliding_ends
 from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_TOP_N, HOT_WINDOW_MS, page_views
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table_stream
 from riverbed.streaming.ordered import run_to_end
 
 RELEASE_SCHEMA = "window_end_ms bigint, n_items bigint, total_views bigint, top_items array<bigint>"
-STATE_SCHEMA = "item_ids array<bigint>, view_counts array<bigint>"
-
-
-def _buffer(top_n: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        end = int(key[0])
-        if state.hasTimedOut:
-            ids, counts = state.get
-            state.remove()
-            ranked = sorted(zip(counts, ids), key=lambda p: (-p[0], p[1]))
-            yield pd.DataFrame(
-                {
-                    "window_end_ms": [end],
-                    "n_items": [len(ids)],
-                    "total_views": [int(sum(counts))],
-                    "top_items": [[int(i) for _, i in ranked[:top_n]]],
-                }
-            )
-            return
-        if end + 1 <= state.getCurrentWatermarkMs():
-            return
-        fresh = pd.concat(list(batches), ignore_index=True).groupby("item_id").size()
-        if state.exists:
-            ids, counts = state.get
-            fresh = fresh.add(pd.Series(list(counts), index=list(ids)), fill_value=0)
-        state.update(([int(i) for i in fresh.index], [int(c) for c in fresh.values]))
-        state.setTimeoutTimestamp(end + 1)
-
-    return step
+#: Parts that the items of a released window are ranked in.
+PARTS = 64
 
 
 def release_windows(log_stream: DataFrame, delay: str = "1 millisecond", top_n: int = HOT_TOP_N) -> DataFrame:
     """Streaming release of per-window view counts at each window's deadline."""
-    views = page_views(log_stream).select("item_id", F.timestamp_seconds("ts_s").alias("ts"), (F.col("ts_s") * 1000).alias("t"))
-    fanned = views.withWatermark("ts", delay).select(
-        "item_id", "ts", F.explode(sliding_ends(F.col("t"), HOT_WINDOW_MS, HOT_SLIDE_MS)).alias("window_end_ms")
+    slide = f"{HOT_SLIDE_MS} milliseconds"
+    views = page_views(log_stream).select("item_id", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", delay)
+    counts = views.groupBy(F.window("ts", f"{HOT_WINDOW_MS} milliseconds", slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("n"))
+    # A released window's time is just before its end, which the window of one slide around it shares.
+    same_end = F.window(F.window_time("w"), slide).alias("w")
+    best = lambda ranked: F.slice(F.sort_array(ranked), 1, top_n)
+    parts = counts.groupBy(same_end, F.pmod(F.xxhash64("item_id"), F.lit(PARTS)).alias("part")).agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("n").alias("total_views"),
+        best(F.collect_list(F.struct((-F.col("n")).alias("n"), "item_id"))).alias("top"),
     )
-    return fanned.groupBy("window_end_ms").applyInPandasWithState(
-        _buffer(top_n), RELEASE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    released = parts.groupBy(same_end).agg(
+        F.sum("n_items").alias("n_items"), F.sum("total_views").alias("total_views"), best(F.flatten(F.collect_list("top"))).alias("top")
     )
+    return released.select(F.unix_millis("w.end").alias("window_end_ms"), "n_items", "total_views", F.col("top.item_id").alias("top_items"))
 
 
 def start_buffer_flush(log_stream: DataFrame, root: str, trigger: dict | None = None, **kw):
