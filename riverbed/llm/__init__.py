@@ -1,5 +1,6 @@
 """Operators for preparing large text corpora: de-duplication, filtering,
-tokenization, page text, language-model scores and sequence packing.
+tokenization, page text, language-model scores, collocations, chat repair, web
+archives and sequence packing.
 
 Each module has one operator over DataFrames and the job that applies it to a
 table folder. Inputs follow the tables ``documents(doc_id, text, ...)``,
