@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.running import materialize
 from riverbed.plans.behavior import page_views, valid_actions
 from riverbed.plans.shopping import HOUR_S, cart_outcomes, hour_of
 from riverbed.session import scratch_path
@@ -64,7 +65,7 @@ def cart_purchase_scores(spark: SparkSession, base_dir: str, report_path: str |
     """
     log = read_table(spark, base_dir, "user_behavior")
     outcomes = cart_outcomes(spark, base_dir).withColumn("ts_s", F.unix_seconds("cart_ts"))
-    carts = with_views_before(outcomes.select("user_id", "item_id", "ts_s", "outcome"), page_views(log))
+    carts = materialize(with_views_before(outcomes.select("user_id", "item_id", "ts_s", "outcome"), page_views(log)))
     newest = valid_actions(log).agg(F.max("ts_s")).first()[0] or 0
     last_day = newest - newest % DAY_S
     known = carts.where(F.col("ts_s") + HOUR_S < last_day).withColumn("label", (F.col("outcome") == "bought").cast("double"))

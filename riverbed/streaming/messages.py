@@ -4,6 +4,7 @@ check-ins into the student table in 10-second batches."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from riverbed.functions.timing import floor_to
 from riverbed.plans.check_ins import ADDRESS_MAX, BATCH_WINDOW_MS, NAME_MAX, decode_check_ins
 from riverbed.session import scratch_path
 from riverbed.sinks import jdbc
-from riverbed.sources.tables import read_table_stream
-from riverbed.sources.topic import topic_text
+from riverbed.sources.tables import read_table, read_table_stream
+from riverbed.sources.topic import Start, first_offsets, from_first_offsets, topic_text
 from riverbed.streaming.ordered import BatchSnapshots, run_to_end
 
 TOPIC = "student_check_in"
+TOPIC_TEXT = "topic string, partition int, offset bigint, timestamp timestamp, key_text string, value_text string"
+#: Where the topic is read again from unless told otherwise.
+REREAD_FROM = datetime(2026, 11, 4, tzinfo=timezone.utc)
 #: Outcome of a row that was inserted (other outcomes name the failed rule).
 LOADED = "loaded"
 
@@ -41,6 +45,23 @@ def source_topic(spark: SparkSession, base_dir: str, root: str | None = None, ma
     return spark.read.parquet(f"{root}/records").select("topic", "partition", "offset", "timestamp", "key_text", "value_text")
 
 
+def source_topic_from_time(
+    spark: SparkSession, base_dir: str, start: Start = REREAD_FROM, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The check-in topic consumed again from a chosen position on, as after a faulty load.
+
+    The position is looked up once and kept under ``root``, so a restart goes on
+    after the last processed record whatever ``start`` it is given.
+    """
+    root = root or scratch_path(spark, "source_topic_from_time")
+    snaps = BatchSnapshots(spark, root)
+    if snaps.read("start", 0) is None:
+        snaps.write("start", 0, first_offsets(read_table(spark, base_dir, "check_in_messages"), start))
+    records = read_table_stream(spark, base_dir, "check_in_messages", max_files_per_trigger)
+    run_to_end(start_topic_landing(from_first_offsets(records, snaps.read("start", 0)), root))
+    return spark.read.schema(TOPIC_TEXT).parquet(f"{root}/records")
+
+
 def student_row_id() -> F.Column:
     """A key unique per consumed record: partition in the high bits, offset below."""
     return F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")

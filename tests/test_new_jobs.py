@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from riverbed.plans import cart_scores, shopping
 from riverbed.sources.tables import SCHEMAS
-from riverbed.streaming import kv_history, purchase_views
+from riverbed.streaming import kv_history, messages, purchase_views
 from tests.oracle import assert_same
 from tests.test_streams_more import restart_run
 
@@ -76,3 +76,26 @@ def test_quality_is_the_share_of_pairs_in_order(spark):
     got = cart_scores.ranking_quality(spark.createDataFrame(rows, "score double, outcome string")).first()
     assert (got.bought, got.abandoned) == (3, 2) and got.quality == pytest.approx(4.5 / 6)
     assert cart_scores.ranking_quality(spark.createDataFrame([], "score double, outcome string")).first().quality is None
+
+
+@pytest.mark.parametrize(
+    "start, first",
+    [
+        ("earliest", {(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)}),
+        ("latest", set()),
+        ({0: 1, 1: 5}, {(0, 1), (0, 2)}),
+        (START.replace(tzinfo=timezone.utc) + timedelta(minutes=5), {(0, 1), (0, 2)}),
+    ],
+    ids=["earliest", "latest", "offsets", "time"],
+)
+def test_topic_is_read_from_a_position_on(spark, scratch, start, first):
+    def add(*rows):
+        records = [(None, b"{}", "student_check_in", p, o, START + timedelta(minutes=m), 0) for p, o, m in rows]
+        spark.createDataFrame(records, SCHEMAS["check_in_messages"]).coalesce(1).write.mode("append").parquet(f"{scratch}/in/check_in_messages.parquet")
+
+    read = lambda at: sorted((r.partition, r.offset) for r in messages.source_topic_from_time(spark, f"{scratch}/in", at, root=f"{scratch}/out").collect())
+    # The third record of partition 0 is older than the second; partition 1 has none at or after the time.
+    add((0, 0, 1), (0, 1, 5), (0, 2, 2), (1, 0, 1), (1, 1, 2))
+    assert read(start) == sorted(first)
+    add((0, 3, 0), (1, 5, 0), (2, 0, 0))
+    assert read("earliest") == sorted(first | {(0, 3), (1, 5), (2, 0)})
