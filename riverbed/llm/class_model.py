@@ -2,12 +2,14 @@
 
 Words are counted over all training documents. The most frequent words, and the
 others grouped by their last two bytes, are clustered by exchange: a unit moves
-to the class that gains most likelihood, until none moves. A text's score is
-the sum of the logarithms of class transitions and of words within their class,
-both smoothed.
-
-The counts of the most frequent words travel to every task; rarer words are
-looked up by a join, so no vocabulary has to fit into a task.
+to the class that gains most likelihood, until none moves. From these first
+classes on, every training word moves by itself: Spark counts the classes that
+each word stands next to, and all words move at once to the class that fits
+these neighbours best. A text's score is the sum of the logarithms of class
+transitions and of words within their class, both smoothed.
+
+The counts and classes of the most frequent words travel to every task; rarer
+words are looked up by a join, so no vocabulary has to fit into a task.
 """
 
 from __future__ import annotations
@@ -19,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import ints, read_table, utf8
+from riverbed.llm.common import ints, pack, read_table, unpack, utf8
 from riverbed.llm.near_documents import IS_SPACE, LOWER
 from riverbed.llm.substrings import PieceHash
 from riverbed.session import scratch_path
 
-#: Words whose counts every task holds, words clustered by themselves, groups of the other words, classes.
+#: Words that every task holds, words and groups of other words in the first clustering, classes.
 FREQUENT, CLUSTERED, ENDINGS, CLASSES = 100_000, 512, 64, 32
+#: How often the words move after the first clustering, and the unit in which their gains are summed.
+ROUNDS, GAIN_UNIT = 2, 1e-4
 #: Added to every count.
 ADDED = 0.1
 #: The token after each text's words.
@@ -76,27 +80,88 @@ def lookup(words: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == words if len(table) else np.zeros(len(words), bool)
 
 
-def units(words: np.ndarray, endings: np.ndarray, clustered: np.ndarray) -> np.ndarray:
-    at, known = lookup(words, clustered)
-    return np.where(known, at, len(clustered) + endings)
+def _codes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Texts as places of their words among the frequent ones; a rare word is -1 less the group of its ending."""
+    read = Tokens()
+    for batch in batches:
+        data, at = utf8(batch.column("text"))
+        codes, rare = [], []
+        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+            word, ending = read(data[a:b])
+            place, known = lookup(word, frequent)
+            codes.append(pack(np.where(known, place, -1 - ending).astype(np.int32)))
+            rare.append(word[~known])
+        columns = {"codes": pa.array(codes, pa.binary()), "rare": pa.array(rare, pa.list_(pa.int64()))}
+        yield pa.record_batch({n: batch.column(n) for n in ("row", "doc_id", "held_out")} | columns)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], clustered: np.ndarray) -> Iterator[pa.RecordBatch]:
-    read, size = Tokens(), len(clustered) + ENDINGS
+def _pairs(batches: Iterator[pa.RecordBatch], kinds: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     total = np.zeros(size * size, np.int64)
-    end = int(units(np.array([END]), np.array([0]), clustered)[0])
     for batch in batches:
-        data, at = utf8(batch.column("text"))
-        codes = []
-        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-            unit = units(*read(data[a:b]), clustered)
-            codes.append(np.concatenate(([end], unit[:-1])) * size + unit)
-        if codes:
-            total += np.bincount(np.concatenate(codes), minlength=size * size)
+        found = [kinds[unpack(codes, np.int32)] for codes in batch.column("codes").to_pylist()]
+        if found:
+            total += np.bincount(np.concatenate([np.roll(k, 1) * size + k for k in found]), minlength=size * size)
     met = np.flatnonzero(total)
     yield pa.record_batch({"pair": met, "n": total[met]})
 
 
+def follows(coded: DataFrame, kinds: np.ndarray, size: int) -> np.ndarray:
+    """How often one kind of word follows another, from ``codes``; the end token also stands before a text's first word.
+
+    ``kinds`` holds the kind of each code, those of the endings of rare words from its end on.
+    """
+    counts = coded.select("codes").mapInArrow(lambda it: _pairs(it, kinds, size), "pair long, n long")
+    counts = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size * size)
+    total[ints(counts["pair"])] = ints(counts["n"])
+    return total.reshape(size, size)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, kinds: np.ndarray, every: bool) -> Iterator[pa.RecordBatch]:
+    places, near, rare, held = [], [], [], 0
+
+    def rows() -> pa.RecordBatch:
+        place = np.concatenate(places).astype(np.int64)
+        names, at = np.unique(np.concatenate(rare), return_inverse=True)
+        place[place < 0] = len(frequent) + at
+        met, n = np.unique((place * 2 * CLASSES + np.concatenate(near, axis=1)).ravel(), return_counts=True)
+        word = np.concatenate((frequent, names))[met // (2 * CLASSES)]
+        return pa.record_batch({"word": word, "near": (met % (2 * CLASSES)).astype(np.int32), "n": n.astype(np.int64)})
+
+    for batch in batches:
+        for codes in batch.column("codes").to_pylist():
+            place = unpack(codes, np.int32)
+            kind = kinds[place]
+            around = np.stack((np.roll(kind, 1), np.roll(kind, -1) + CLASSES))
+            moving = slice(None) if every else place >= 0
+            places.append(place[moving])
+            near.append(around[:, moving])
+            held += len(place)
+        rare.append(ints(batch.column("rare").flatten()) if every else np.empty(0, np.int64))
+        if held >= HELD_WORDS:
+            yield rows()
+            places, near, rare, held = [], [], [], 0
+    if held:
+        yield rows()
+
+
+def best_classes(neighbours: DataFrame, between: np.ndarray) -> DataFrame:
+    """``word, class``: the class that makes the neighbours of each word most likely.
+
+    ``near`` is the class of the word before, or CLASSES plus that of the word
+    after; ``between`` counts how often one class follows another. Gains are
+    summed as whole numbers, so that their order doesn't matter.
+    """
+    logs = np.log(between + ADDED)
+    before = logs - np.log(between.sum(0) + ADDED * len(between))
+    after = logs.T - np.log(between.sum(1) + ADDED * len(between))
+    gains = np.rint(np.concatenate((before, after)) / GAIN_UNIT).astype(int)
+    names = [f"gain_{k}" for k in range(len(between))]
+    of = [F.expr(f"sum(n * element_at(array({', '.join(map(str, gains[:, k]))}), near + 1))").alias(n) for k, n in enumerate(names)]
+    best = F.array_position(F.array(*names), F.greatest(*names)) - 1
+    return neighbours.groupBy("word").agg(*of).select("word", best.cast("int").alias("class"))
+
+
 def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> np.ndarray:
     """A class for each unit, from a matrix of how often one unit follows another."""
     f = lambda x: x * np.log(np.maximum(x, 1e-300))
@@ -139,98 +204,128 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> np.
     return of
 
 
-def _scores(batches: Iterator[pa.RecordBatch], model: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    read = Tokens()
-    end = int(units(np.array([END]), np.array([0]), model["clustered"])[0])
-    logs = np.log10(model["counts"] + ADDED)
+def lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The rows of a list column; null rows are empty."""
+    values, at = ints(column.values), ints(column.offsets).tolist()
+    return (values[a:b] for a, b in zip(at[:-1], at[1:]))
+
+
+def _classed(batches: Iterator[pa.RecordBatch], model: dict[str, np.ndarray], unknown: int) -> Iterator[pa.RecordBatch]:
+    """Texts as the classes of their words, with the logarithms of the words' counts summed."""
     for batch in batches:
-        data, at = utf8(batch.column("text"))
-        out: dict[str, list] = {n: [] for n in ("n_tokens", "known", "words", "classes", "rare", "times")}
-        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-            word, ending = read(data[a:b])
-            kind = model["class_of"][np.concatenate(([end], units(word, ending, model["clustered"])))]
-            place, frequent = lookup(word, model["frequent"])
-            rare, times = np.unique(word[~frequent], return_counts=True)
-            out["n_tokens"].append(len(word))
-            out["known"].append(int(frequent.sum()))
-            out["words"].append(float(logs[place[frequent]].sum()))
-            out["classes"].append(float(model["transition"][kind[:-1], kind[1:]].sum() - model["size"][kind[1:]].sum()))
-            out["rare"].append(rare)
-            out["times"].append(times.astype(np.int32))
-        kinds = {"n_tokens": pa.int64(), "known": pa.int64(), "rare": pa.list_(pa.int64()), "times": pa.list_(pa.int32())}
-        columns = {n: pa.array(v, kinds.get(n, pa.float64())) for n, v in out.items()}
-        yield pa.record_batch({"row": batch.column("row"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out")} | columns)
-
-
-def score(docs: DataFrame) -> DataFrame:
+        out: dict[str, list] = {n: [] for n in ("n_tokens", "n_known", "words", "codes")}
+        rows = [lists(batch.column(n)) for n in ("rare", "word", "n", "class")]
+        for codes, rare, word, n, of in zip(batch.column("codes").to_pylist(), *rows):
+            place = unpack(codes, np.int32)
+            kind, count = model["classes"][place], model["counts"][place]
+            order = np.argsort(word)
+            at, known = lookup(rare, word[order])
+            if len(rare):
+                kind[place < 0], count[place < 0] = unknown, 0
+            if known.any():
+                met = np.flatnonzero(place < 0)[known]
+                kind[met], count[met] = of[order][at[known]], n[order][at[known]]
+            out["n_tokens"].append(len(place))
+            out["n_known"].append(int((count > 0).sum()))
+            out["words"].append(float(np.log10(count + ADDED).sum()))
+            out["codes"].append(pack(kind.astype(np.int32)))
+        kinds = {"words": pa.float64(), "codes": pa.binary()}
+        yield pa.record_batch({n: batch.column(n) for n in ("doc_id", "held_out")} | {n: pa.array(v, kinds.get(n, pa.int64())) for n, v in out.items()})
+
+
+def _scores(batches: Iterator[pa.RecordBatch], transition: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+    names = ("doc_id", "held_out", "n_tokens", "n_known", "words")
+    for batch in batches:
+        kinds = [unpack(codes, np.int32) for codes in batch.column("codes").to_pylist()]
+        found = [float(transition[np.roll(k, 1), k].sum() - size[k].sum()) for k in kinds]
+        yield pa.record_batch({n: batch.column(n) for n in names} | {"classes": pa.array(found, pa.float64())})
+
+
+def score(docs: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score for every row of ``docs``.
 
     Documents whose crc32 of the id modulo 10 is 0 are held out of training.
     ``base_score`` is the log10 probability by smoothed word counts alone,
     ``score`` by the class model. A null text has the end token only; rows
-    without an id are trained on.
+    without an id are trained on. A word not met in training counts as one of
+    the class with most different words. The words with their counts and
+    classes are left in ``<path>/classes``.
     """
     spark = docs.sparkSession
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
-    training = rows.where("not held_out").select("text")
-    path = scratch_path(spark, "class-model")
-    counted = training.mapInArrow(_counts, "word long, ending long, n long").groupBy("word")
+    path = path or scratch_path(spark, "class-model")
+    counted = rows.where("not held_out").select("text").mapInArrow(_counts, "word long, ending long, n long").groupBy("word")
     counted.agg(F.sum("n").alias("n"), F.min("ending").alias("ending")).write.parquet(f"{path}/words")
     words = spark.read.schema("word long, n long, ending long").parquet(f"{path}/words")
 
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent, counts, endings = (ints(top[n]) for n in ("word", "n", "ending"))
-    clustered = np.sort(frequent[:CLUSTERED])
-    pairs = training.mapInArrow(lambda it: _pairs(it, clustered), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    size = len(clustered) + ENDINGS
-    follows = np.zeros(size * size)
-    follows[ints(pairs["pair"])] = ints(pairs["n"])
-    class_of = exchange(follows.reshape(size, size))
-
-    # Tokens and distinct words of each unit: whole endings, less the words that are clustered by themselves.
-    by_ending = {r.ending: (r.n, r.v) for r in words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    totals = np.zeros((size, 2))
-    for ending, found in by_ending.items():
-        totals[len(clustered) + ending] = found
-    own = lookup(frequent[:CLUSTERED], clustered)[0]
-    totals[own] = np.stack([counts[:CLUSTERED], np.ones(len(own))], 1)
-    np.subtract.at(totals, len(clustered) + endings[:CLUSTERED], totals[own])
-    train_tokens, distinct = int(sum(n for n, _ in by_ending.values())), sum(v for _, v in by_ending.values())
-    per_class = np.zeros((CLASSES, 2))
-    np.add.at(per_class, class_of, totals)
-    member = np.eye(CLASSES)[class_of]
-    between = member.T @ follows.reshape(size, size) @ member + ADDED
+    first = [F.col("word") != END, F.desc("n"), F.col("word")]
+    top = words.orderBy(*first).limit(FREQUENT).toArrow()
+    frequent, counts, endings = (ints(top[n]) if len(top) else np.zeros(1, np.int64) for n in ("word", "n", "ending"))
     order = np.argsort(frequent)
-    model = {
-        "clustered": clustered,
-        "class_of": class_of,
-        "frequent": frequent[order],
-        "counts": counts[order].astype(np.float64),
-        "transition": np.log10(between / between.sum(1, keepdims=True)),
-        "size": np.log10(per_class[:, 0] + ADDED * (per_class[:, 1] + 1)),
-    }
-    shipped = spark.sparkContext.broadcast(model)
+    rank = np.arange(len(frequent))
+    own = min(len(frequent), CLUSTERED)
+    units = np.append(np.where(rank < own, rank, own + endings)[order], own + np.arange(ENDINGS)[::-1])
+    frequent = frequent[order]
+    words_sent = spark.sparkContext.broadcast(frequent)
     rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        lambda it: _scores(it, shipped.value),
-        "row long, doc_id long, held_out boolean, n_tokens long, known long, words double, classes double, rare array<long>, times array<int>",
-    ).write.parquet(f"{path}/scores")
-    scored = spark.read.parquet(f"{path}/scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), "w.times")
-    found = rare.join(words.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_words"),
-    )
-    total = F.col("words") + F.coalesce("rare_words", F.lit(0.0))
+        lambda it: _codes(it, words_sent.value), "row long, doc_id long, held_out boolean, codes binary, rare array<long>"
+    ).write.parquet(f"{path}/codes")
+    coded = spark.read.parquet(f"{path}/codes")
+    training = coded.where("not held_out")
+
+    pairs = follows(training, units, own + ENDINGS)
+    class_of = exchange(pairs)
+    member = np.eye(CLASSES)[class_of]
+    between, classes = member.T @ pairs @ member, class_of[units]
+    for left in reversed(range(ROUNDS)):
+        near = training.select("codes", "rare").mapInArrow(
+            lambda it, classes=classes, every=not left: _neighbours(it, words_sent.value, classes, every), "word long, near int, n long"
+        )
+        moved = best_classes(near, between)
+        if left:
+            found = moved.toArrow()
+            classes = classes.copy()
+            classes[lookup(ints(found["word"]), frequent)[0]] = ints(found["class"])
+            between = follows(training, classes, CLASSES)
+    words.join(moved, "word").select("word", "n", "class").write.parquet(f"{path}/classes")
+    words = spark.read.schema("word long, n long, class int").parquet(f"{path}/classes")
+
+    top = words.orderBy(*first).limit(FREQUENT).toArrow()
+    at = lookup(ints(top["word"]), frequent)[0]
+    model = {"classes": classes.copy(), "counts": np.zeros(len(classes))}
+    model["classes"][at], model["counts"][at] = ints(top["class"]), ints(top["n"])
+    per_class = np.zeros((CLASSES, 2))
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        per_class[r["class"]] = r.n, r.v
+    train_tokens, distinct = map(int, per_class.sum(0))
+    unknown = int(per_class[:, 1].argmax())
+
+    rare = coded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(words, "word")
+    found = rare.groupBy("row").agg(F.collect_list(F.struct("word", "n", "class")).alias("found"))
+    looked_up = coded.join(found, "row", "left").select("doc_id", "held_out", "codes", "rare", "found.word", "found.n", "found.class")
+    model_sent = spark.sparkContext.broadcast(model)
+    looked_up.mapInArrow(
+        lambda it: _classed(it, model_sent.value, unknown),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, words double, codes binary",
+    ).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+
+    between = follows(texts.where("not held_out"), np.arange(CLASSES), CLASSES) + ADDED
+    transition = np.log10(between / between.sum(1, keepdims=True))
+    size = np.log10(per_class[:, 0] + ADDED * (per_class[:, 1] + 1))
     base = float(np.log10(train_tokens + ADDED * (distinct + 1)))
-    return scored.drop("rare", "times").join(found, "row", "left").select(
+    scored = texts.mapInArrow(
+        lambda it: _scores(it, transition, size), "doc_id long, held_out boolean, n_tokens long, n_known long, words double, classes double"
+    )
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (total - F.col("n_tokens") * base).alias("base_score"),
-        (total + F.col("classes")).alias("score"),
+        (F.col("words") - F.col("n_tokens") * base).alias("base_score"),
+        (F.col("words") + F.col("classes")).alias("score"),
     )
 
 
