@@ -34,7 +34,7 @@ ROUNDS, GAIN_UNIT = 2, 1e-4
 ADDED = 0.1
 #: The token after each text's words.
 END = 0
-HELD_WORDS = 4_000_000
+HELD_WORDS, HELD_NEIGHBOURS = 4_000_000, 1_000_000
 
 
 class Tokens:
@@ -117,6 +117,12 @@ def follows(coded: DataFrame, kinds: np.ndarray, size: int) -> np.ndarray:
     return total.reshape(size, size)
 
 
+def lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The rows of a list column; null rows are empty."""
+    values, at = ints(column.values), ints(column.offsets).tolist()
+    return (values[a:b] for a, b in zip(at[:-1], at[1:]))
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, kinds: np.ndarray, every: bool) -> Iterator[pa.RecordBatch]:
     places, near, rare, held = [], [], [], 0
 
@@ -129,18 +135,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, kinds:
         return pa.record_batch({"word": word, "near": (met % (2 * CLASSES)).astype(np.int32), "n": n.astype(np.int64)})
 
     for batch in batches:
-        for codes in batch.column("codes").to_pylist():
-            place = unpack(codes, np.int32)
-            kind = kinds[place]
+        for codes, words in zip(batch.column("codes"), lists(batch.column("rare"))):
+            place = unpack(codes.as_py(), np.int32)
+            kind = kinds[place].astype(np.int32)
             around = np.stack((np.roll(kind, 1), np.roll(kind, -1) + CLASSES))
             moving = slice(None) if every else place >= 0
             places.append(place[moving])
             near.append(around[:, moving])
+            rare.append(words if every else words[:0])
             held += len(place)
-        rare.append(ints(batch.column("rare").flatten()) if every else np.empty(0, np.int64))
-        if held >= HELD_WORDS:
-            yield rows()
-            places, near, rare, held = [], [], [], 0
+            if held >= HELD_NEIGHBOURS:
+                yield rows()
+                places, near, rare, held = [], [], [], 0
     if held:
         yield rows()
 
@@ -159,7 +165,8 @@ def best_classes(neighbours: DataFrame, between: np.ndarray) -> DataFrame:
     names = [f"gain_{k}" for k in range(len(between))]
     of = [F.expr(f"sum(n * element_at(array({', '.join(map(str, gains[:, k]))}), near + 1))").alias(n) for k, n in enumerate(names)]
     best = F.array_position(F.array(*names), F.greatest(*names)) - 1
-    return neighbours.groupBy("word").agg(*of).select("word", best.cast("int").alias("class"))
+    # Counts are shuffled before they are weighed, as a row of sums for every class would be far larger.
+    return neighbours.repartition("word").groupBy("word").agg(*of).select("word", best.cast("int").alias("class"))
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> np.ndarray:
@@ -204,12 +211,6 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> np.
     return of
 
 
-def lists(column: pa.ListArray) -> Iterator[np.ndarray]:
-    """The rows of a list column; null rows are empty."""
-    values, at = ints(column.values), ints(column.offsets).tolist()
-    return (values[a:b] for a, b in zip(at[:-1], at[1:]))
-
-
 def _classed(batches: Iterator[pa.RecordBatch], model: dict[str, np.ndarray], unknown: int) -> Iterator[pa.RecordBatch]:
     """Texts as the classes of their words, with the logarithms of the words' counts summed."""
     for batch in batches:
