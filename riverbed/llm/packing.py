@@ -1,6 +1,6 @@
 """Best-fit packing of documents into training sequences of several lengths.
 
-A document of n bytes takes n + 1 places, the last for a separator; documents
+A document of n bytes (or tokens) takes n + 1 places, the last for a separator; documents
 longer than the longest sequence are cut into pieces. Pieces are dealt at
 random to shards of bounded size, and each shard is packed by itself: pieces
 from long to short go to the open sequence they fill best; where none has room,
@@ -15,7 +15,7 @@ from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.common import read_table
@@ -80,22 +80,31 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> t
     return bins, starts, final[bins] if len(bins) else final
 
 
-def pack(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(
+    docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, shard_pieces: int = SHARD_PIECES, length: Column | None = None
+) -> DataFrame:
     """One row per piece: doc_id, piece_start, piece_length, sequence, sequence_start, sequence_length.
 
-    Lengths count UTF-8 bytes and one separator per document, so a null or
-    empty text takes one place. Rows with the same or no id are packed each by
-    itself. Other columns are ignored.
+    Lengths count UTF-8 bytes, or what ``length`` gives (for instance
+    ``F.col("n_tokens")`` of encoded documents), and one separator per document,
+    so a null or empty text takes one place. Rows with the same or no id are
+    packed each by itself. Other columns are ignored.
     """
     longest = max(capacities)
+    size = F.octet_length("text") if length is None else length
+    # Row numbers spread rows with the same or no id; written once, they stay the same when a task runs again.
     lengths = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("n")
-    )
-    pieces = lengths.select(
-        "doc_id", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(longest).cast("long"))).alias("piece_start")
-    ).select("doc_id", "piece_start", F.least(F.col("n") - F.col("piece_start"), F.lit(longest)).alias("piece_length"))
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (F.coalesce(size, F.lit(0)) + 1).cast("long").alias("n"),
+        F.monotonically_increasing_id().alias("row"),
+    ).checkpoint()
     total = lengths.agg(F.sum(F.ceil(F.col("n") / longest))).first()[0] or 0
     shards = max(1, -(-int(total) // shard_pieces))
+    shard = F.pmod(F.xxhash64("row", "piece_start"), F.lit(shards))
+    piece_length = F.least(F.col("n") - F.col("piece_start"), F.lit(longest))
+    pieces = lengths.select(
+        "doc_id", "n", "row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(longest).cast("long"))).alias("piece_start")
+    )
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("piece_length", "descending"), ("doc_id", "ascending"), ("piece_start", "ascending")])
@@ -106,7 +115,7 @@ def pack(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, shard_pieces
         ).append_column("sequence_length", pa.array(final))
 
     return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece_start"), F.lit(shards)))
+        pieces.select("doc_id", "piece_start", piece_length.alias("piece_length"), shard.alias("shard"))
         .groupBy("shard")
         .applyInArrow(
             run,

@@ -1,6 +1,7 @@
 """Packing: every piece placed once, nothing overlaps, several lengths waste less than one."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riverbed.llm.packing import best_fit, pack
 
@@ -30,3 +31,11 @@ def test_pieces_cover_each_document(spark):
     assert total == {1: 20001, 2: 1, 3: 1 + 1201, None: 5, 4: 8192, 5: 8193}
     assert sorted(r.piece_start for r in rows if r.doc_id == 1) == [0, 8192, 16384]
     assert pack(frame.where("doc_id > 9")).count() == 0
+
+
+def test_rows_without_an_id_are_spread(spark):
+    frame = spark.range(4000).selectExpr("cast(null as long) doc_id", "'same' text", "3 n_tokens")
+    rows = pack(frame, shard_pieces=100, length=F.col("n_tokens")).collect()
+    assert len(rows) == 4000 and {r.piece_length for r in rows} == {4}
+    shards = [r.sequence >> 32 for r in rows]
+    assert len(set(shards)) == 40 and max(map(shards.count, set(shards))) < 200
