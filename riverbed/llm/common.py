@@ -30,6 +30,13 @@ def shuffle_buckets(spark: SparkSession, per_partition: int = 4) -> int:
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def text_buckets(docs: DataFrame, bucket_bytes: int = 4 << 20) -> int:
+    """Number of hash buckets for work on all of ``text``: at least :func:`shuffle_buckets`,
+    and more for a larger table, so that the text behind a bucket does not grow with it."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_buckets(docs.sparkSession), -(-size // bucket_bytes))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the n + 1 offsets of its rows; null rows are empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -38,8 +38,8 @@ from riverbed.llm.common import (
     ranges,
     read_table,
     row_key,
-    shuffle_buckets,
     squeeze,
+    text_buckets,
     unpack_all,
     unsqueeze,
     utf8,
@@ -51,6 +51,8 @@ ANCHOR = 16
 LENGTH_BITS = 16
 #: Anchors that a task gathers before it hands them on.
 FLUSH_ANCHORS = 1_500_000
+#: Bytes of text that are hashed, and suffixes that are sorted, at once.
+HASH_BYTES, SORT_SUFFIXES = 1 << 20, 1 << 18
 
 REMOVED = pa.schema(
     [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
@@ -362,6 +364,24 @@ def removable(text: np.ndarray, lengths: np.ndarray, docs: np.ndarray, min_bytes
     return owner[hit], offset[hit], gone[hit]
 
 
+def fragment_hashes(text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each of the fragments that make up ``text``, by blocks, since hashing takes many times the text's memory."""
+    piece_hash, ends = PieceHash(), np.cumsum(lengths)
+    starts, cut = ends - lengths, groups(ends // HASH_BYTES)
+    blocks = [(a, b, starts[a]) for a, b in zip(cut[:-1], cut[1:])]
+    return np.concatenate([piece_hash(text[first : ends[b - 1]], starts[a:b] - first, ends[a:b] - first) for a, b, first in blocks])
+
+
+def anchor_blocks(anchors: np.ndarray, suffixes: np.ndarray) -> list[tuple[int, int]]:
+    """Sorted fragments cut into ranges of about ``SORT_SUFFIXES`` suffixes; those of one anchor stay together.
+
+    Equal windows have equal anchors, so no repeat lies across two ranges.
+    """
+    at = groups(anchors)
+    cut = at[groups(np.cumsum(suffixes)[at[1:] - 1] // SORT_SUFFIXES)]
+    return list(zip(cut[:-1].tolist(), cut[1:].tolist()))
+
+
 def _repeats(table: pa.Table, min_bytes: int) -> pa.Table:
     """Of one bucket of anchors: the spans that earlier documents hold too."""
     docs = unpack_all(table["docs"].to_pylist(), np.int64)
@@ -374,7 +394,7 @@ def _repeats(table: pa.Table, min_bytes: int) -> pa.Table:
     anchors = unpack_all(table["anchors"].to_pylist(), np.uint32)
     counts = unpack_all(table["counts"].to_pylist(), np.int32).astype(np.int64)
     ends, places = np.cumsum(lengths), np.cumsum(counts)
-    same = np.unique(PieceHash()(text, ends - lengths, ends), return_inverse=True)[1]
+    same = np.unique(fragment_hashes(text, lengths), return_inverse=True)[1]
     distinct = int(same.max()) + 1
     first = np.full(distinct, np.iinfo(np.int64).max)
     np.minimum.at(first, same, docs)
@@ -391,8 +411,13 @@ def _repeats(table: pa.Table, min_bytes: int) -> pa.Table:
     size = np.diff(at)
     one = one[np.repeat(size > 1, size)]
     if len(one):
-        part = text[ranges(ends[one] - lengths[one], lengths[one])]
-        fragment, offset, length = removable(part, lengths[one], docs[one], min_bytes)
+        found = []
+        for a, b in anchor_blocks(anchors[one], lengths[one] - min_bytes + 1):
+            own = one[a:b]
+            part = text[ranges(ends[own] - lengths[own], lengths[own])]
+            fragment, offset, length = removable(part, lengths[own], docs[own], min_bytes)
+            found.append((fragment + a, offset, length))
+        fragment, offset, length = map(np.concatenate, zip(*found))
         # The same fragment may have come from several tasks for one document.
         slot = np.full(distinct, -1, np.int64)
         order = np.argsort(same[open_entries], kind="stable")
@@ -439,7 +464,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, with_row: bool = False)
     ``span`` holds the first byte times 2^16 plus the length. ``tie`` tells
     rows with one id but different texts apart.
     """
-    buckets = shuffle_buckets(docs.sparkSession)
+    buckets = text_buckets(docs)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",

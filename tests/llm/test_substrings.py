@@ -2,7 +2,12 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+
+from riverbed.llm import substrings
+from riverbed.llm.common import text_buckets
 from riverbed.llm.substrings import remove_repeats
 
 
@@ -66,3 +71,25 @@ def test_long_text_is_whole(spark):
     rows = {r.doc_id: r for r in remove_repeats(spark.createDataFrame([(1, text), (2, text + "tail")], "doc_id long, text string")).collect()}
     assert rows[1].n_removed == 0
     assert (rows[2].n_removed, rows[2].n_spans, bytes(rows[2].kept)) == (len(text), 1, b"tail")
+
+
+def test_memory_of_a_bucket_does_not_follow_its_text(spark):
+    lengths = np.full(160_000, 100)
+    text = np.random.default_rng(1).integers(97, 123, lengths.sum(), dtype=np.uint8)
+    tracemalloc.start()
+    found = substrings.fragment_hashes(text, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(text)
+    ends = np.cumsum(lengths[:100])
+    assert (found[:100] == substrings.PieceHash()(text[:10_000], ends - 100, ends)).all()
+    texts = spark.range(40).selectExpr("id AS doc_id", "repeat('made up ', 1000) AS text")
+    assert text_buckets(texts, bucket_bytes=100) == 3200
+
+
+def test_sorting_by_blocks_finds_the_same(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SORT_SUFFIXES", 50)
+    anchors = np.repeat(np.arange(30), 4)
+    blocks = substrings.anchor_blocks(anchors, np.full(120, 20))
+    assert len(blocks) > 10 and blocks[0][0] == 0 and blocks[-1][1] == 120
+    assert all(a[1] == b[0] and anchors[b[0] - 1] != anchors[b[0]] for a, b in zip(blocks, blocks[1:]))
