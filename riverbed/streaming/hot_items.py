@@ -12,7 +12,9 @@ Each micro-batch (in ``foreachBatch``):
 1. reads the greatest time carried out of the previous batch,
 2. computes every row's watermark (a chunked running maximum in ``seq``
    order, combined with the carry) and keeps the on-time (view, window) pairs,
-3. adds their counts to the still-open window counts of the previous batch,
+3. adds their counts to the still-open window counts of the previous batch;
+   they stay grouped by the run of windows that a view falls in until an item's
+   counts are in one task, and tasks get the same number of rows in any batch,
 4. ranks the windows that closed and writes them under its batch id, and
    writes the remaining open counts and the new carry.
 
@@ -26,8 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.timing import sliding_ends
-from riverbed.operators.running import Running, running
+from riverbed.operators.running import DEFAULT_CHUNK_ROWS, Running, running
+from riverbed.operators.windows import span_counts, tasks_for, window_spans
 from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_WINDOW_MS, invalid_actions, rank_hot_items, valid_actions
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table_stream
@@ -37,44 +39,66 @@ from riverbed.streaming.ordered import BatchSnapshots, run_to_end
 ASCENDING_DELAY_MS = 1
 
 
-def on_time_counts(batch: DataFrame, carry_max: int | None) -> tuple[DataFrame, DataFrame]:
-    """(per-(window, item) counts of on-time views, valid rows with ``t``)."""
+def on_time_spans(batch: DataFrame, carry_max: int | None, rows: int) -> tuple[DataFrame, DataFrame]:
+    """(on-time views counted by item and run of windows, valid rows with ``t``) of a batch of so many ``rows``."""
     valid = valid_actions(batch).select("seq", "item_id", "behavior", (F.col("ts_s") * 1000).alias("t"))
-    ranked = running(valid, [Running("__prev", "max", F.col("t"))], ["seq"], inclusive=False)
-    carried = F.lit(carry_max).cast("bigint")
-    wm = F.greatest(F.col("__prev"), carried) - F.lit(ASCENDING_DELAY_MS)
-    views = ranked.where(F.col("behavior") == "pv").select("item_id", "t", wm.alias("wm"))
-    pairs = views.select("item_id", "wm", F.explode(sliding_ends(F.col("t"), HOT_WINDOW_MS, HOT_SLIDE_MS)).alias("window_end_ms"))
-    on_time = pairs.where(F.col("wm").isNull() | (F.col("window_end_ms") - 1 > F.col("wm")))
-    counts = on_time.groupBy("window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("view_count"))
-    return counts, valid
+    chunked = in_chunks(valid, rows)
+    ranked = running(chunked, [Running("__prev", "max", F.col("t"))], ["seq"], inclusive=False, chunk="chunk")
+    # A window is open while its end less 1 ms is past the watermark.
+    wm = F.greatest(F.col("__prev"), F.lit(carry_max).cast("bigint")) - F.lit(ASCENDING_DELAY_MS)
+    views = ranked.where(F.col("behavior") == "pv")
+    return window_spans(views, ["chunk", "item_id"], F.col("t"), HOT_WINDOW_MS, HOT_SLIDE_MS, wm + 1), valid
+
+
+def in_chunks(log: DataFrame, rows: int) -> DataFrame:
+    """The log dealt by ranges of ``seq``, numbered in ``chunk``, over as many tasks as its ``rows`` need."""
+    return log.withColumn("chunk", F.floor(F.col("seq") / DEFAULT_CHUNK_ROWS)).repartition(tasks_for(rows), "chunk")
+
+
+def with_open(spans: DataFrame, still_open: DataFrame | None, rows: int) -> DataFrame:
+    """A batch's spans and the window counts that the previous batch left open, all of an item in one task."""
+    spans = spans.select("item_id", "first", "last", "n")
+    if still_open is not None:
+        end = F.col("window_end_ms")
+        spans = spans.union(still_open.select("item_id", end, end, "view_count"))
+    return spans.repartition(tasks_for(rows), "item_id")
+
+
+def item_counts(spans: DataFrame) -> DataFrame:
+    return span_counts(spans, ["item_id"], HOT_SLIDE_MS, "view_count").select("window_end_ms", "item_id", "view_count")
+
+
+def split_at(spans: DataFrame, now_ms: int | None) -> tuple[DataFrame, DataFrame]:
+    """Item counts of the windows that end by ``now_ms`` (null: none do), and of the others."""
+    if now_ms is None:
+        return item_counts(spans.limit(0)), item_counts(spans)
+    # The first window end after now.
+    later = (now_ms // HOT_SLIDE_MS + 1) * HOT_SLIDE_MS
+    closed = spans.where(F.col("first") < later).withColumn("last", F.least("last", F.lit(later - HOT_SLIDE_MS)))
+    still_open = spans.where(F.col("last") >= later).withColumn("first", F.greatest("first", F.lit(later)))
+    return item_counts(closed), item_counts(still_open)
 
 
 def _process(snaps: BatchSnapshots):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        spans = None
         try:
+            rows = batch.count()
             snaps.write("invalid", batch_id, invalid_actions(batch))
             carry = snaps.read_carry(batch_id - 1)
-            counts, valid = on_time_counts(batch, carry)
+            spans, valid = on_time_spans(batch, carry, rows)
             batch_max = valid.agg(F.max("t")).first()[0]
-            known = [v for v in (carry, batch_max) if v is not None]
-            new_max = max(known) if known else None
-            prev_open = snaps.read("open", batch_id - 1)
-            merged = counts if prev_open is None else counts.unionByName(prev_open.select(*counts.columns))
-            merged = merged.groupBy("window_end_ms", "item_id").agg(F.sum("view_count").cast("bigint").alias("view_count"))
-            merged = merged.persist()
-            if new_max is None:
-                closed, still_open = merged.limit(0), merged
-            else:
-                closed = merged.where(F.col("window_end_ms") <= new_max)
-                still_open = merged.where(F.col("window_end_ms") > new_max)
+            new_max = max((v for v in (carry, batch_max) if v is not None), default=None)
+            spans = with_open(spans, snaps.read("open", batch_id - 1), rows).persist()
+            closed, still_open = split_at(spans, new_max)
             snaps.write("emitted", batch_id, rank_hot_items(closed))
             snaps.write("open", batch_id, still_open)
             snaps.write_carry(batch_id, new_max)
-            merged.unpersist()
         finally:
             batch.unpersist()
+            if spans is not None:
+                spans.unpersist()
 
     return handle
 

@@ -96,3 +96,13 @@ def test_hot_items_stream_survives_a_crash_inside_a_batch(spark, sf_small, scrat
     monkeypatch.setattr(ordered.BatchSnapshots, "write", real_write)
     df = hot_stream.hot_items_stream(spark, base, root=root, max_files_per_trigger=1)
     assert assert_same(df, hot_stream.HOT_ITEMS_STREAM_SQL, sf_small) > 0
+
+
+def test_tasks_of_a_batch_follow_its_rows(spark, sf_small):
+    """More rows mean more tasks, not larger ones."""
+    from riverbed.sources.tables import read_table
+
+    log = read_table(spark, sf_small, "user_behavior")
+    spans, _ = hot_stream.on_time_spans(log, None, 5_000_000)
+    assert hot_stream.in_chunks(log, 5_000_000).rdd.getNumPartitions() == 20
+    assert hot_stream.with_open(spans, None, 5_000_000).rdd.getNumPartitions() == 20
