@@ -391,15 +391,14 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str, out_path: str | None
     return landed.select("seq", "user_id", "item_id", "category_id", "behavior", "event_ts", "event_date")
 
 
-def buffered_window_release(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
+def release_windows(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
     """Per window: number of items, total views and the top ``n`` item ids.
 
-    The counts are checkpointed once and read twice: a partially aggregated
-    total per window, and a group-limited ranking that moves at most ``n``
-    rows per window and task through the shuffle, so no window's full item
-    list is sorted or gathered in one place.
+    The counts are read twice: for a partially aggregated total per window,
+    and for a group-limited ranking that moves at most ``n`` rows per window
+    and task through the shuffle, so no window's full item list is sorted or
+    gathered in one place.
     """
-    counts = materialize(counts)
     totals = counts.groupBy("window_end_ms").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("view_count").cast("bigint").alias("total_views")
     )
@@ -411,6 +410,11 @@ def buffered_window_release(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
     )
 
 
+def buffered_window_release(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
+    """:func:`release_windows` of counts that are checkpointed first, as they are costly to compute twice."""
+    return release_windows(materialize(counts), n)
+
+
 def keyed_buffer_flush(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-window item counts of the hot items job, released per window."""
     return buffered_window_release(item_view_counts(_log(spark, base_dir)))

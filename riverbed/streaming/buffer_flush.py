@@ -1,12 +1,12 @@
 """Hold per-window item counts until the window's event-time deadline, then
 release them at once and clear them (a keyed buffer with a timer).
 
-Three aggregations follow each other in one query, all in append mode. The first
-counts views per window and item and is the buffer: when the watermark passes the
-end of a window, Spark hands its counts on and drops them from its state. The
-second ranks the released items in parts, the third merges the parts, so that
-no task gets all items of a window. Rows for a window that was already released
-are late and are dropped.
+The watermark is the greatest view time so far less ``delay_ms``. Each
+micro-batch adds its counts to the buffer of the one before it, writes the
+windows that end by the watermark under its batch id, and hands on the rest.
+Rows for a window that was already released are late and are dropped. A view
+is counted once for all its windows until an item's counts are in one task;
+only there are they spread over the windows.
 """
 
 from __future__ import annotations
@@ -14,40 +14,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_TOP_N, HOT_WINDOW_MS, page_views
+from riverbed.operators.windows import window_spans
+from riverbed.plans.behavior import HOT_SLIDE_MS, HOT_TOP_N, HOT_WINDOW_MS, page_views, release_windows
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table_stream
-from riverbed.streaming.ordered import run_to_end
+from riverbed.streaming.hot_items import in_chunks, split_at, with_open
+from riverbed.streaming.ordered import BatchSnapshots, run_to_end
 
 RELEASE_SCHEMA = "window_end_ms bigint, n_items bigint, total_views bigint, top_items array<bigint>"
-#: Parts that the items of a released window are ranked in.
-PARTS = 64
-
-
-def release_windows(log_stream: DataFrame, delay: str = "1 millisecond", top_n: int = HOT_TOP_N) -> DataFrame:
-    """Streaming release of per-window view counts at each window's deadline."""
-    slide = f"{HOT_SLIDE_MS} milliseconds"
-    views = page_views(log_stream).select("item_id", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", delay)
-    counts = views.groupBy(F.window("ts", f"{HOT_WINDOW_MS} milliseconds", slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("n"))
-    # A released window's time is just before its end, which the window of one slide around it shares.
-    same_end = F.window(F.window_time("w"), slide).alias("w")
-    best = lambda ranked: F.slice(F.sort_array(ranked), 1, top_n)
-    parts = counts.groupBy(same_end, F.pmod(F.xxhash64("item_id"), F.lit(PARTS)).alias("part")).agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum("n").alias("total_views"),
-        best(F.collect_list(F.struct((-F.col("n")).alias("n"), "item_id"))).alias("top"),
-    )
-    released = parts.groupBy(same_end).agg(
-        F.sum("n_items").alias("n_items"), F.sum("total_views").alias("total_views"), best(F.flatten(F.collect_list("top"))).alias("top")
-    )
-    return released.select(F.unix_millis("w.end").alias("window_end_ms"), "n_items", "total_views", F.col("top.item_id").alias("top_items"))
+
+
+def hold_and_release(snaps: BatchSnapshots, delay_ms: int = 1, top_n: int = HOT_TOP_N):
+    """``foreachBatch`` handler: writes the windows that are due and the buffer of those that are not."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        views = page_views(batch).select("seq", "item_id", (F.col("ts_s") * 1000).alias("t")).persist()
+        spans = None
+        try:
+            rows, newest = views.agg(F.count(F.lit(1)), F.max("t")).first()
+            released = snaps.read_carry(batch_id - 1)
+            due = max((v for v in (released, None if newest is None else newest - delay_ms) if v is not None), default=None)
+            closed = F.lit(released).cast("bigint")
+            spans = window_spans(in_chunks(views, rows), ["chunk", "item_id"], F.col("t"), HOT_WINDOW_MS, HOT_SLIDE_MS, closed)
+            spans = with_open(spans, snaps.read("open", batch_id - 1), rows).persist()
+            ended, still_open = split_at(spans, due)
+            snaps.write("released", batch_id, release_windows(ended, top_n))
+            snaps.write("open", batch_id, still_open)
+            snaps.write_carry(batch_id, due)
+        finally:
+            views.unpersist()
+            if spans is not None:
+                spans.unpersist()
+
+    return handle
 
 
 def start_buffer_flush(log_stream: DataFrame, root: str, trigger: dict | None = None, **kw):
-    """Append each released window to ``<root>/released`` (file sink, exactly once)."""
+    """Append each released window to ``<root>/released``, exactly once."""
     return (
-        release_windows(log_stream, **kw).writeStream.outputMode("append").format("parquet")
-        .option("path", f"{root}/released").option("checkpointLocation", f"{root}/_checkpoint")
+        log_stream.writeStream.foreachBatch(hold_and_release(BatchSnapshots(log_stream.sparkSession, root), **kw))
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -56,7 +62,10 @@ def start_buffer_flush(log_stream: DataFrame, root: str, trigger: dict | None =
 def keyed_buffer_flush_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the keyed window buffer over the behaviour log to the end of the
     available input; returns the windows released by then (a window is
-    released once the watermark passes its end + 1 ms)."""
+    released once the watermark reaches its end)."""
     root = root or scratch_path(spark, "keyed_buffer_flush_stream")
     run_to_end(start_buffer_flush(read_table_stream(spark, base_dir, "user_behavior"), root))
-    return spark.read.schema(RELEASE_SCHEMA).parquet(f"{root}/released")
+    snaps = BatchSnapshots(spark, root)
+    if not snaps.batches("released"):
+        return spark.createDataFrame([], RELEASE_SCHEMA)
+    return snaps.read_all("released").select("window_end_ms", "n_items", "total_views", "top_items")

@@ -69,3 +69,28 @@ def test_stream_release_matches_table_counts(spark, sf_small):
     assert len(table) - len(got) <= 12
     for end, v in got.items():
         assert table[end] == v
+
+
+def test_buffer_is_not_kept_row_by_row(spark, sf_small, scratch):
+    """A row of streaming state per window and item made the job many times slower than its input grew."""
+    from riverbed.sources.tables import read_table_stream
+
+    query = start_buffer_flush(read_table_stream(spark, sf_small, "user_behavior"), os.path.join(scratch, "out"))
+    query.awaitTermination()
+    assert query.exception() is None and query.lastProgress["stateOperators"] == []
+
+
+def test_views_after_a_release_count_only_in_open_windows(spark, scratch):
+    from riverbed.streaming.buffer_flush import hold_and_release
+    from riverbed.streaming.ordered import BatchSnapshots
+
+    snaps = BatchSnapshots(spark, os.path.join(scratch, "out"))
+    handle, t0 = hold_and_release(snaps), 1_799_999_700
+    batches = [[(0, 5, 10), (1, 6, 4_000)], [(2, 5, 20), (3, 7, 3_900), (4, 7, 20_000)]]
+    for number, rows in enumerate(batches):
+        log = [(seq, 1, item, 1, "pv", t0 + t) for seq, item, t in rows]
+        handle(spark.createDataFrame(log, SCHEMAS["user_behavior"]), number)
+    got = {(r.window_end_ms // 1000 - t0): (r.n_items, r.total_views, list(r.top_items)) for r in snaps.read_all("released").collect()}
+    late = {end: (1, 1, [5]) for end in range(300, 3_601, 300)}
+    # The view at 20 s came after all its windows; that at 3,900 s is in time for all of its own.
+    assert got == late | {end: (2, 2, [6, 7]) for end in range(4_200, 7_501, 300)}
