@@ -10,11 +10,13 @@ from riverbed.functions.text import tokens
 from riverbed.functions.timing import floor_to
 from riverbed.operators.ranking import top_n
 from riverbed.operators.running import Running, running
-from riverbed.operators.windows import sliding_counts
+from riverbed.operators.windows import sliding_counts, span_counts, tasks_for
 from riverbed.sources.tables import read_table
 
 ARRIVAL_WINDOW_MS = 5_000
 ARRIVAL_SLIDE_MS = 1_000
+#: A line gives some ten words, each of which counts in five windows.
+LINES_PER_TASK = 20_000
 
 
 def explode_tokens(lines: DataFrame, mode: str, name: str = "token", keep=()) -> DataFrame:
@@ -52,10 +54,22 @@ def _ms(col: str) -> F.Column:
     return F.unix_millis(col)
 
 
+def sliding_word_counts(lines: DataFrame, mode: str) -> DataFrame:
+    """``word, window_end_ms, count`` of 5 s windows every second of arrival time.
+
+    Lines are dealt by second and the counts of a second by word, so that each
+    group is complete in one task; the number of tasks follows that of lines.
+    """
+    tasks = tasks_for(lines.count(), LINES_PER_TASK)
+    dealt = lines.withColumn("second", floor_to(_ms("arrival_ts"), ARRIVAL_SLIDE_MS)).repartition(tasks, "second")
+    seconds = explode_tokens(dealt, mode, "word", keep=("second",)).groupBy("second", "word").agg(F.count(F.lit(1)).alias("n"))
+    ends = [(F.col("second") + ms).alias(name) for name, ms in (("first", ARRIVAL_SLIDE_MS), ("last", ARRIVAL_WINDOW_MS))]
+    return span_counts(seconds.select("word", *ends, "n").repartition(tasks, "word"), ["word"], ARRIVAL_SLIDE_MS, "count")
+
+
 def word_count_sliding_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whitespace-split word counts per 5 s window every second of arrival time."""
-    tok = explode_tokens(_lines(spark, base_dir), "whitespace", "word", keep=("arrival_ts",))
-    counts = sliding_counts(tok, ["word"], _ms("arrival_ts"), ARRIVAL_WINDOW_MS, ARRIVAL_SLIDE_MS, "count")
+    counts = sliding_word_counts(_lines(spark, base_dir), "whitespace")
     return counts.select(
         F.timestamp_millis(F.col("window_end_ms") - ARRIVAL_WINDOW_MS).alias("window_start"),
         F.timestamp_millis("window_end_ms").alias("window_end"),
@@ -76,8 +90,7 @@ def window_reduce(spark: SparkSession, base_dir: str, size_ms: int = ARRIVAL_WIN
 
 def word_count_sliding_top(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most frequent words per 5 s window, every second."""
-    tok = explode_tokens(_lines(spark, base_dir), "words", "word", keep=("arrival_ts",))
-    counts = sliding_counts(tok, ["word"], _ms("arrival_ts"), ARRIVAL_WINDOW_MS, ARRIVAL_SLIDE_MS, "count")
+    counts = sliding_word_counts(_lines(spark, base_dir), "words")
     ranked = top_n(counts, ["window_end_ms"], [F.col("count").desc(), F.col("word").asc()], n)
     return ranked.select(
         F.timestamp_millis(F.col("window_end_ms") - ARRIVAL_WINDOW_MS).alias("window_start"), "rank", "word", "count"

@@ -106,3 +106,14 @@ def test_early_results_stream_both_modes(spark, scratch):
         got = {(r["key"], r["window_start_ms"], r["fire_index"]): (r["n"], r["max_ms"])
                for r in early_results_stream(spark, root, mode=mode).collect()}
         assert got == _brute_early(rows, 10, mode)
+
+
+def test_tasks_of_word_windows_follow_the_lines(spark, monkeypatch):
+    """More rows mean more tasks, not larger ones."""
+    from riverbed.plans import text
+
+    monkeypatch.setattr(text, "LINES_PER_TASK", 10)
+    lines = spark.range(300).selectExpr("id AS seq", "timestamp_seconds(id) AS arrival_ts", "concat('made up ', id) AS line")
+    counts = text.sliding_word_counts(lines, "words")
+    assert counts.rdd.getNumPartitions() == 30
+    assert counts.where("word = 'up'").count() == 304 and counts.agg({"count": "sum"}).first()[0] == 5 * 900
