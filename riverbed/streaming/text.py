@@ -3,11 +3,14 @@ micro-batches, and word or line counts per sliding window of arrival time."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.running import Running
-from riverbed.plans.text import explode_tokens, render_word_counts
+from riverbed.operators.windows import tasks_for
+from riverbed.plans.text import LINES_PER_TASK, explode_tokens, render_word_counts
 from riverbed.session import scratch_path
 from riverbed.sinks.text import read_lines, write_lines
 from riverbed.sources.tables import read_table_stream
@@ -38,20 +41,25 @@ def word_count_running(spark: SparkSession, base_dir: str, root: str | None = No
     return running_counts_result(spark, root)
 
 
-def start_second_counts(rows: DataFrame, root: str, by: tuple[str, ...] = (), trigger: dict | None = None):
-    """Adds up rows per second of ``arrival_ts`` and ``by``.
+def start_second_counts(
+    lines: DataFrame, root: str, by: tuple[str, ...] = (), trigger: dict | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None
+):
+    """Adds up lines, or the rows that ``prepare`` makes of them, per ``second`` of arrival and ``by``.
 
     Each micro-batch writes only its own counts, one row per second and group.
     They are additions, so a row counts however late its batch is, and what is
     read while the query runs is up to date for all windows, open ones too.
     """
-    snaps = BatchSnapshots(rows.sparkSession, root)
+    snaps = BatchSnapshots(lines.sparkSession, root)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        second = F.date_trunc("second", "arrival_ts").alias("second")
-        snaps.write("seconds", batch_id, batch.groupBy(second, *by).agg(F.count(F.lit(1)).alias("n")))
+        rows = batch.withColumn("second", F.date_trunc("second", "arrival_ts"))
+        if prepare:
+            # All lines of a second in one task, and as many tasks as the lines need.
+            rows = prepare(rows.repartition(tasks_for(batch.count(), LINES_PER_TASK), "second"))
+        snaps.write("seconds", batch_id, rows.groupBy("second", *by).agg(F.count(F.lit(1)).alias("n")))
 
-    stream = rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoint")
+    stream = lines.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoint")
     return stream.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -63,6 +71,9 @@ def window_totals(spark: SparkSession, root: str, name: str, by: tuple[tuple[str
     else:
         seconds = spark.createDataFrame([], ", ".join(["second timestamp", *map(" ".join, by), "n bigint"]))
     groups = [column for column, _ in by]
+    if groups:
+        # A group's windows are then added up without another exchange.
+        seconds = seconds.repartition(tasks_for(seconds.count()), *groups)
     totals = seconds.groupBy("second", *groups).agg(F.sum("n").alias("n"))
     first = F.col("second") - F.expr("INTERVAL 4 SECONDS")
     spread = totals.withColumn("window_start", F.explode(F.sequence(first, F.col("second"), F.expr("INTERVAL 1 SECOND"))))
@@ -85,8 +96,7 @@ def sliding_window_arrival(spark: SparkSession, base_dir: str, root: str | None
 
 def start_word_count_sliding(lines: DataFrame, root: str, trigger: dict | None = None):
     """Whitespace-split words per second of arrival time, for 5 s windows every second."""
-    words = explode_tokens(lines, "whitespace", "word", keep=("arrival_ts",))
-    return start_second_counts(words, root, ("word",), trigger)
+    return start_second_counts(lines, root, ("word",), trigger, lambda batch: explode_tokens(batch, "whitespace", "word", keep=("second",)))
 
 
 def word_count_sliding(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -350,3 +350,16 @@ def test_watermarked_window_streams_equal_tables(spark, sf_small, scratch):
         assert len(got) >= 0.9 * len(want), name
         for k, v in got.items():
             assert want[k] == v, name
+
+
+def test_tasks_of_landed_words_follow_the_lines(spark, sf_small, scratch, monkeypatch):
+    """More lines mean more tasks, not larger ones."""
+    import glob
+
+    from riverbed.sources.tables import read_table_stream
+    from riverbed.streaming import text as text_streams
+
+    monkeypatch.setattr(text_streams, "LINES_PER_TASK", 100)
+    query = text_streams.start_word_count_sliding(read_table_stream(spark, sf_small, "text_lines"), f"{scratch}/out")
+    query.awaitTermination()
+    assert query.exception() is None and len(glob.glob(f"{scratch}/out/seconds/batch=0/part-*")) > 20
