@@ -18,7 +18,7 @@ from riverbed.operators.ranking import top_n
 from riverbed.operators.running import Running, materialize, running
 from riverbed.operators.sessions import session_buckets, sessions
 from riverbed.operators.sketches import heavy_hitters
-from riverbed.operators.windows import sliding_counts, tumbling_counts
+from riverbed.operators.windows import sliding_counts, tasks_for, tumbling_counts
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
 
@@ -303,7 +303,9 @@ ACTION_FIELDS = ("user_id", "item_id", "category_id", "behavior", "ts_s")
 
 def drop_replays(log: DataFrame) -> DataFrame:
     """One row per set of copies (all fields equal, nulls equal), the first
-    arrival kept. A plain aggregate: copies collapse map-side."""
+    arrival kept. Copies meet in one task, which keeps one row of them; few
+    rows have any, so the number of tasks follows that of rows."""
+    log = log.repartition(tasks_for(log.count()), *ACTION_FIELDS)
     return log.groupBy(*ACTION_FIELDS).agg(F.min("seq").alias("seq")).select("seq", *ACTION_FIELDS)
 
 

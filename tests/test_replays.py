@@ -45,3 +45,11 @@ def test_batches_change_nothing(spark, sf_tiny, odd_dir, scratch):
         base = os.path.join(scratch, str(k))
         land(split_by_order(f"{folder}/user_behavior.parquet", f"{base}/staged", 3), f"{base}/user_behavior.parquet")
         assert assert_same(dedup_replayed_events_stream(spark, base, max_files_per_trigger=1), DEDUP_REPLAYED_EVENTS_STREAM_SQL, folder) > 0
+
+
+def test_tasks_of_a_log_with_replays_follow_its_rows(spark):
+    """More rows mean more tasks, not larger ones."""
+    from riverbed.plans import behavior
+
+    log = spark.range(600_000).selectExpr("id AS seq", "id % 50 AS user_id", "id AS item_id", "int(id % 3) AS category_id", "string(id % 2) AS behavior", "id AS ts_s")
+    assert behavior.drop_replays(log).rdd.getNumPartitions() == 3
