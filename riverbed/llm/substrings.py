@@ -191,16 +191,15 @@ def _hand_on(data: np.ndarray, found: dict[str, np.ndarray], buckets: int) -> pa
     bucket = bucket_of(found["anchor"][entry], buckets)
     order = np.argsort(bucket, kind="stable")
     entry, counts, bucket = entry[order], counts[order], bucket[order]
-    lengths = found["length"][entry]
-    text = data[ranges(found["begin"][entry], lengths)]
+    begin, lengths = found["begin"][entry], found["length"][entry]
     places = ranges(entry, counts)
-    text_end, place_end = np.concatenate(([0], np.cumsum(lengths))), np.concatenate(([0], np.cumsum(counts)))
+    place_end = np.concatenate(([0], np.cumsum(counts)))
     cut = groups(bucket)
     out: dict[str, list] = {n: [] for n in ("bucket", "text", "lengths", "anchors", "docs", "counts", "starts", "ties")}
     for a, b in zip(cut[:-1], cut[1:]):
         mine, here = entry[a:b], places[place_end[a] : place_end[b]]
         out["bucket"].append(int(bucket[a]))
-        out["text"].append(squeeze(text[text_end[a] : text_end[b]].tobytes()))
+        out["text"].append(squeeze(data[ranges(begin[a:b], lengths[a:b])].tobytes()))
         out["lengths"].append(pack(lengths[a:b].astype(np.int32)))
         out["anchors"].append(pack(found["anchor"][mine].astype(np.uint32)))
         out["docs"].append(pack(found["doc"][mine]))
@@ -253,24 +252,19 @@ def _fragments(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int)
     for batch in batches:
         data, at = utf8(batch.column("text"))
         docs, ties = ints(batch.column("doc_id")), ints(batch.column("tie"))
-        runs = [anchor_runs(data[a:b], min_bytes) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-        size = np.array([len(a) for a, _ in runs])
-        row = np.repeat(np.arange(len(runs), dtype=np.uint64), size)
         wanted = batch.column("anchors")
-        rows_wanted = np.repeat(np.arange(len(runs), dtype=np.uint64), np.diff(ints(wanted.offsets)))
-        hit = np.isin(
-            np.concatenate([a for a, _ in runs]) ^ row * MIX, ints(wanted.flatten()).view(np.uint64) ^ rows_wanted * MIX
-        )
+        repeated, of = ints(wanted.flatten()).view(np.uint64), ints(wanted.offsets) - wanted.offsets[0].as_py()
         found: dict[str, list] = {n: [] for n in ("anchor", "start", "length", "piece", "row")}
-        for i, end in enumerate(np.cumsum(size).tolist()):
-            mine = np.flatnonzero(hit[end - size[i] : end])
+        for i in range(len(docs)):
+            text = data[at[i] : at[i + 1]]
+            anchors, first = anchor_runs(text, min_bytes)
+            mine = np.flatnonzero(np.isin(anchors, repeated[of[i] : of[i + 1]]))
             if len(mine):
-                anchors, first = runs[i]
                 start, stop = first[mine], first[mine + 1] + min_bytes - 1
                 found["anchor"].append(anchors[mine])
                 found["start"].append(start)
                 found["length"].append(stop - start)
-                found["piece"].append(piece_hash(data[at[i] : at[i + 1]], start, stop))
+                found["piece"].append(piece_hash(text, start, stop))
                 found["row"].append(np.full(len(mine), i))
         if found["row"]:
             got = {n: np.concatenate(v) for n, v in found.items()}

@@ -5,6 +5,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from riverbed.llm import substrings
 from riverbed.llm.common import text_buckets
@@ -93,3 +94,20 @@ def test_sorting_by_blocks_finds_the_same(spark, monkeypatch):
     blocks = substrings.anchor_blocks(anchors, np.full(120, 20))
     assert len(blocks) > 10 and blocks[0][0] == 0 and blocks[-1][1] == 120
     assert all(a[1] == b[0] and anchors[b[0] - 1] != anchors[b[0]] for a, b in zip(blocks, blocks[1:]))
+
+
+def test_cutting_out_repeats_holds_little_besides_the_text():
+    """Made-up texts that all repeat each other's passages."""
+    rng = np.random.default_rng(4)
+    passages = ["".join(map(chr, rng.integers(97, 123, 2000))) for _ in range(300)]
+    texts = ["".join(passages[k] for k in rng.permutation(300)[:5]) for _ in range(600)]
+    anchors = [np.unique(substrings.anchor_runs(np.frombuffer(t.encode(), np.uint8), 50)[0]).view(np.int64) for t in texts]
+    columns = {"doc_id": pa.array(range(600), pa.int64()), "tie": pa.array([0] * 600, pa.int32())}
+    batch = pa.record_batch(columns | {"text": texts, "anchors": pa.array(anchors, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in substrings._fragments(iter([batch]), 50, 64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15 * sum(map(len, texts))
