@@ -21,7 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import ints, pack, read_table, unpack, utf8
+from riverbed.llm.common import (
+    bucket_of,
+    groups,
+    ints,
+    pack,
+    read_table,
+    shuffle_buckets,
+    squeeze,
+    unpack,
+    unpack_all,
+    unsqueeze,
+    utf8,
+)
 from riverbed.llm.near_documents import IS_SPACE, LOWER
 from riverbed.llm.substrings import PieceHash
 from riverbed.session import scratch_path
@@ -35,6 +47,8 @@ ADDED = 0.1
 #: The token after each text's words.
 END = 0
 HELD_WORDS, HELD_NEIGHBOURS = 4_000_000, 1_000_000
+#: Frequent words whose neighbours travel in one row, and words of text for each bucket of rare ones.
+BLOCK, BUCKET_WORDS = 128, 500_000
 
 
 class Tokens:
@@ -123,50 +137,79 @@ def lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(at[:-1], at[1:]))
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, kinds: np.ndarray, every: bool) -> Iterator[pa.RecordBatch]:
-    places, near, rare, held = [], [], [], 0
+def _neighbours(batches: Iterator[pa.RecordBatch], frequent: int, kinds: np.ndarray, every: bool, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The classes next to each word: 0 to CLASSES - 1 for the word before, from CLASSES on for the word after.
+
+    A task counts them for the frequent words, and sends a row for each ``BLOCK`` of these, numbered
+    from -1 down. Rare words are dealt over ``buckets``, each with the two classes of every place.
+    """
+    blocks = -(-frequent // BLOCK)
+    total = np.zeros(blocks * BLOCK * 2 * CLASSES, np.int32)
+    words, near, held = [], [], 0
 
     def rows() -> pa.RecordBatch:
-        place = np.concatenate(places).astype(np.int64)
-        names, at = np.unique(np.concatenate(rare), return_inverse=True)
-        place[place < 0] = len(frequent) + at
-        met, n = np.unique((place * 2 * CLASSES + np.concatenate(near, axis=1)).ravel(), return_counts=True)
-        word = np.concatenate((frequent, names))[met // (2 * CLASSES)]
-        return pa.record_batch({"word": word, "near": (met % (2 * CLASSES)).astype(np.int32), "n": n.astype(np.int64)})
+        word, around = np.concatenate(words), np.concatenate(near, axis=1)
+        bucket = bucket_of(word.view(np.uint64), buckets)
+        order = np.lexsort((word, bucket))
+        word, around, bucket = word[order], around[:, order], bucket[order]
+        cut = groups(bucket)
+        parts = list(zip(cut[:-1], cut[1:]))
+        return packed(bucket[cut[:-1]], [pack(word[a:b]) for a, b in parts], [around[:, a:b].tobytes() for a, b in parts])
+
+    def packed(bucket: np.ndarray, words: list[bytes], near: list[bytes]) -> pa.RecordBatch:
+        columns = {"words": pa.array(words, pa.binary()), "near": pa.array(near, pa.binary())}
+        return pa.record_batch({"bucket": pa.array(bucket, pa.int32())} | columns)
 
     for batch in batches:
-        for codes, words in zip(batch.column("codes"), lists(batch.column("rare"))):
-            place = unpack(codes.as_py(), np.int32)
-            kind = kinds[place].astype(np.int32)
+        for codes, rare in zip(batch.column("codes"), lists(batch.column("rare"))):
+            place = unpack(codes.as_py(), np.int32).astype(np.int64)
+            kind = kinds[place]
             around = np.stack((np.roll(kind, 1), np.roll(kind, -1) + CLASSES))
-            moving = slice(None) if every else place >= 0
-            places.append(place[moving])
-            near.append(around[:, moving])
-            rare.append(words if every else words[:0])
-            held += len(place)
-            if held >= HELD_NEIGHBOURS:
-                yield rows()
-                places, near, rare, held = [], [], [], 0
+            known = place >= 0
+            np.add.at(total, (place * 2 * CLASSES + around)[:, known].ravel(), 1)
+            if every and len(rare):
+                words.append(rare)
+                near.append(around[:, ~known].astype(np.uint8))
+                held += len(rare)
+                if held >= HELD_NEIGHBOURS:
+                    yield rows()
+                    words, near, held = [], [], 0
     if held:
         yield rows()
-
-
-def best_classes(neighbours: DataFrame, between: np.ndarray) -> DataFrame:
-    """``word, class``: the class that makes the neighbours of each word most likely.
-
-    ``near`` is the class of the word before, or CLASSES plus that of the word
-    after; ``between`` counts how often one class follows another. Gains are
-    summed as whole numbers, so that their order doesn't matter.
+    total = total.reshape(blocks, -1)
+    met = np.flatnonzero(total.any(1))
+    if len(met):
+        yield packed(-1 - met, [b""] * len(met), [squeeze(pack(total[k])) for k in met])
+
+
+def _best(table: pa.Table, frequent: np.ndarray, gains: np.ndarray) -> pa.Table:
+    """Of one block or bucket of words: the class of most gain for each."""
+    bucket, near = table["bucket"][0].as_py(), table["near"].to_pylist()
+    if bucket < 0:
+        word = frequent[(-1 - bucket) * BLOCK :][:BLOCK]
+        counts = np.zeros(BLOCK * 2 * CLASSES, np.int64)
+        for x in near:
+            counts += unpack(unsqueeze(x), np.int32)
+        counts = counts.reshape(BLOCK, -1)[: len(word)]
+        met = counts.any(1)
+        word, gain = word[met], counts[met] @ gains
+    else:
+        word, at = np.unique(unpack_all(table["words"].to_pylist(), np.int64), return_inverse=True)
+        before, after = np.concatenate([np.frombuffer(x, np.uint8).reshape(2, -1) for x in near], axis=1)
+        gain = np.stack([np.bincount(at, of[before] + of[after]) for of in gains.T], axis=1)
+    return pa.table({"word": word, "class": gain.argmax(1).astype(np.int32)})
+
+
+def class_gains(between: np.ndarray) -> np.ndarray:
+    """What each neighbour of a word (row) adds to the likelihood of each class (column).
+
+    ``between`` counts how often one class follows another. Gains are whole
+    numbers, so that the order in which they are summed doesn't matter.
     """
     logs = np.log(between + ADDED)
     before = logs - np.log(between.sum(0) + ADDED * len(between))
     after = logs.T - np.log(between.sum(1) + ADDED * len(between))
-    gains = np.rint(np.concatenate((before, after)) / GAIN_UNIT).astype(int)
-    names = [f"gain_{k}" for k in range(len(between))]
-    of = [F.expr(f"sum(n * element_at(array({', '.join(map(str, gains[:, k]))}), near + 1))").alias(n) for k, n in enumerate(names)]
-    best = F.array_position(F.array(*names), F.greatest(*names)) - 1
-    # Counts are shuffled before they are weighed, as a row of sums for every class would be far larger.
-    return neighbours.repartition("word").groupBy("word").agg(*of).select("word", best.cast("int").alias("class"))
+    return np.rint(np.concatenate((before, after)) / GAIN_UNIT).astype(np.int64)
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 20) -> np.ndarray:
@@ -279,11 +322,14 @@ def score(docs: DataFrame, path: str | None = None) -> DataFrame:
     class_of = exchange(pairs)
     member = np.eye(CLASSES)[class_of]
     between, classes = member.T @ pairs @ member, class_of[units]
+    buckets = max(shuffle_buckets(spark), int(pairs.sum()) // BUCKET_WORDS)
     for left in reversed(range(ROUNDS)):
         near = training.select("codes", "rare").mapInArrow(
-            lambda it, classes=classes, every=not left: _neighbours(it, words_sent.value, classes, every), "word long, near int, n long"
+            lambda it, classes=classes, every=not left: _neighbours(it, len(frequent), classes, every, buckets),
+            "bucket int, words binary, near binary",
         )
-        moved = best_classes(near, between)
+        gains = class_gains(between)
+        moved = near.groupBy("bucket").applyInArrow(lambda t: _best(t, words_sent.value, gains), "word long, class int")
         if left:
             found = moved.toArrow()
             classes = classes.copy()

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from riverbed.llm import class_model
 from riverbed.llm.class_model import exchange, score
@@ -77,3 +78,12 @@ def test_every_word_has_a_class_of_its_neighbours(spark, scratch, monkeypatch):
     read = class_model.Tokens()
     kinds = [{of[w] for k in range(1, 61) if (w := int(read(np.frombuffer(f"{x}{k}x".encode(), np.uint8))[0][0])) in of} for x in "ab"]
     assert len(of) > 100 and not kinds[0] & kinds[1]
+
+
+def test_neighbours_of_frequent_words_travel_as_counts():
+    rng = np.random.default_rng(6)
+    codes = [class_model.pack(rng.integers(0, 600, 5000).astype(np.int32)) for _ in range(100)]
+    batch = pa.record_batch({"codes": codes, "rare": pa.array([[]] * 100, pa.list_(pa.int64()))})
+    kinds = rng.integers(0, class_model.CLASSES, 600)
+    sent = list(class_model._neighbours(iter([batch, batch]), 600, kinds, True, 8))
+    assert sum(b.num_rows for b in sent) == 5 and sum(b.nbytes for b in sent) < 100_000
