@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import MIX, groups, ints, read_table, row_key, shuffle_buckets, utf8
+from riverbed.llm.common import MIX, groups, in_parts, ints, read_table, row_key, shuffle_buckets, utf8
 from riverbed.llm.components import components, in_blocks
 from riverbed.llm.substrings import PieceHash
 
@@ -81,7 +81,7 @@ class MinHash:
 
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
     piece_hash, min_hash = PieceHash(), MinHash(bands)
-    for batch in batches:
+    for batch in in_parts(batches):
         data, at = utf8(batch.column("text"))
         sets, band = [], []
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
@@ -95,7 +95,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     piece_hash = PieceHash()
-    for batch in batches:
+    for batch in in_parts(batches):
         data, at = utf8(batch.column("text"))
         found = [shingles(data[a:b], piece_hash).tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
         wanted = batch.column("row").field("shingle_set").to_pylist()

@@ -33,6 +33,7 @@ from riverbed.llm.common import (
     MIX,
     bucket_of,
     groups,
+    in_parts,
     ints,
     pack,
     ranges,
@@ -431,7 +432,7 @@ def _repeats(table: pa.Table, min_bytes: int) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         data, at = utf8(batch.column("text"))
         own, spans = batch.column("tie").to_pylist(), batch.column("spans").to_pylist()
         out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
@@ -507,7 +508,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 def _cut_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their spans, which are narrowed to whole characters."""
-    for batch in batches:
+    for batch in in_parts(batches):
         data, at = utf8(batch.column("text"))
         own, spans = batch.column("tie").to_pylist(), batch.column("spans").to_pylist()
         removed, kept = [], []

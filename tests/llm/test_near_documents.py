@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riverbed.llm import near_documents
@@ -62,3 +63,10 @@ def test_empty_table_and_rows_without_id(spark):
 def test_bands_meet_the_recall():
     assert bands_for(0.8, 6, 0.999) == 23
     assert 1 - (1 - np.float64(0.8) ** 6) ** 23 >= 0.999
+
+
+def test_signatures_leave_in_small_batches():
+    batch = pa.record_batch({"row": pa.array(range(2500), pa.int64()), "text": [f"word {k}" for k in range(2500)]})
+    found = list(near_documents._signatures(iter([batch]), 4))
+    assert max(b.num_rows for b in found) <= 1000
+    assert [k for b in found for k in b.column("row").to_pylist()] == list(range(2500))
