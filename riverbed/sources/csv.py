@@ -20,7 +20,9 @@ def read_csv_typed(
     (spaces included). Other lines, blank ones too, are written with their text to
     ``quarantine_path`` when given. Nothing is inferred and nothing quoted.
     """
-    fields = F.split("value", ",", -1)
+    # A row of its own for the fields: a filter on mere expressions would cut the line again for each use of a field.
+    lines = spark.read.text(path).select("value", F.explode(F.array(F.split("value", ",", -1))).alias("fields"))
+    fields = F.col("fields")
     typed, fits = [], F.size(fields) == len(schema.fields)
     for i, field in enumerate(schema.fields):
         text = F.nullif(F.get(fields, F.lit(i)), F.lit(""))
@@ -28,7 +30,6 @@ def read_csv_typed(
         value = text.try_cast(field.dataType) if not whole else F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text.try_cast(field.dataType))
         typed.append(value.alias(field.name))
         fits = fits & (text.isNull() | value.isNotNull())
-    lines = spark.read.text(path)
     if quarantine_path:
-        lines.where(~fits).write.mode("errorifexists").text(quarantine_path)
+        lines.where(~fits).select("value").write.mode("errorifexists").text(quarantine_path)
     return lines.where(fits).select(*typed)

@@ -126,3 +126,12 @@ def test_lines_count_however_late_they_are(spark, scratch):
     words = text.word_count_sliding(spark, scratch, max_files_per_trigger=1)
     assert words.agg(F.sum("count")).first()[0] == 25
     assert text.sliding_window_arrival(spark, scratch, max_files_per_trigger=1).agg(F.sum("lines")).first()[0] == 25
+
+
+def test_csv_lines_are_cut_once(spark, scratch):
+    """Filters and columns use the fields of a line without cutting it again for each use."""
+    spark.createDataFrame([("1,2,3,pv,4",), ("1,x,3,pv,4",)], "value string").write.text(f"{scratch}/in")
+    df = read_csv_typed(spark, f"{scratch}/in")
+    assert [tuple(r) for r in df.collect()] == [(1, 2, 3, "pv", 4)]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("split(" in line for line in plan.splitlines() if "Filter" in line) == 0
