@@ -1,11 +1,11 @@
 """Purchases matched with what their user viewed in the hour before, while both still stream in.
 
-A first query reads the log in arrival order and sets rows aside that are more
-than three hours behind the newest row of their kind. Views and purchases land in
-a table each. A second query joins the two tables as streams, each with a
-watermark: Spark then forgets views and purchases that can no longer match, and
-answers a purchase without views once no view can come for it. Rows that the first
-query lets through are never behind the second one's watermark.
+Each micro-batch reads the log in arrival order and sets rows aside that are more
+than three hours behind the newest row of their kind. The views and purchases that
+are left land in a table each. New purchases are then matched with new and earlier
+views, and earlier purchases with new views. Only rows that can still match are
+carried on to the next batch: a purchase waits until no view can come for it, and is
+then answered without one if it found none.
 """
 
 from __future__ import annotations
@@ -21,12 +21,11 @@ from riverbed.streaming.ordered import BatchSnapshots, run_to_end
 
 DELAY_S, BEFORE_S = 10_800, 3_600
 KINDS = {"pv": "views", "buy": "purchases"}
-ACTION = "seq bigint, user_id bigint, item_id bigint, ts_s bigint, at timestamp"
 PAIR = "buy_seq bigint, view_seq bigint, user_id bigint, buy_item_id bigint, view_item_id bigint, seconds_before bigint"
 
 
-def sort_by_lateness(snaps: BatchSnapshots, delay_s: int = DELAY_S):
-    """``foreachBatch`` handler: lands views, purchases and too late rows; carries the newest time of each kind on."""
+def sort_and_match(snaps: BatchSnapshots, delay_s: int = DELAY_S):
+    """``foreachBatch`` handler: lands views, purchases, too late rows and pairs; carries the newest time of each kind on."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts_s").between(0, SECONDS_LIMIT - 1)
@@ -42,29 +41,29 @@ def sort_by_lateness(snaps: BatchSnapshots, delay_s: int = DELAY_S):
             snaps.write("late", batch_id, rows.where("late").select("seq", "user_id", "item_id", "ts_s", "behavior"))
             for kind, name in KINDS.items():
                 kept = rows.where((F.col("behavior") == kind) & ~F.col("late"))
-                snaps.write(name, batch_id, kept.select("seq", "user_id", "item_id", "ts_s", F.timestamp_seconds("ts_s").alias("at")))
+                snaps.write(name, batch_id, kept.select("seq", "user_id", "item_id", "ts_s"))
             seen = rows.groupBy("behavior").agg(F.max("ts_s").alias("ts_s")).collect()
         finally:
             rows.unpersist()
+        before_batch = dict(newest)
         for r in seen:
             newest[r.behavior] = max(r.ts_s, newest.get(r.behavior, r.ts_s))
+        match(snaps, batch_id, before_batch, newest, delay_s)
         snaps.write("newest", batch_id, snaps.spark.createDataFrame(list(newest.items()), "behavior string, ts_s bigint").coalesce(1))
 
     return handle
 
 
-def start_sorting(log: DataFrame, root: str, trigger: dict | None = None):
-    stream = log.writeStream.foreachBatch(sort_by_lateness(BatchSnapshots(log.sparkSession, root)))
-    return stream.option("checkpointLocation", f"{root}/_sorting").trigger(**(trigger or {"availableNow": True})).start()
-
+def pairs_of(purchases: DataFrame, views: DataFrame, before_s: int = BEFORE_S) -> DataFrame:
+    """Each purchase with each view of its user in the ``before_s`` seconds before it.
 
-def matched(purchases: DataFrame, views: DataFrame, delay_s: int = DELAY_S, before_s: int = BEFORE_S) -> DataFrame:
-    """Each purchase with each view of its user in the ``before_s`` seconds before it, or with nulls; tables or streams."""
-    delay = f"{delay_s} seconds"
-    b = purchases.withWatermark("at", delay).alias("b")
-    v = views.withWatermark("at", delay).alias("v")
-    near = F.expr(f"v.user_id = b.user_id AND v.at <= b.at AND v.at >= b.at - INTERVAL {before_s} SECONDS")
-    return b.join(v, near, "left").select(
+    They meet by user and slot of ``before_s`` seconds, so that a busy user is not one task.
+    """
+    slot = F.floor(F.col("ts_s") / before_s)
+    b = purchases.withColumn("slot", F.explode(F.array(slot - 1, slot))).alias("b")
+    v = views.withColumn("slot", slot).alias("v")
+    near = F.col("v.ts_s").between(F.col("b.ts_s") - before_s, F.col("b.ts_s"))
+    return b.join(v, (F.col("b.user_id") == F.col("v.user_id")) & (F.col("b.slot") == F.col("v.slot")) & near).select(
         F.col("b.seq").alias("buy_seq"),
         F.col("v.seq").alias("view_seq"),
         F.col("b.user_id").alias("user_id"),
@@ -74,26 +73,63 @@ def matched(purchases: DataFrame, views: DataFrame, delay_s: int = DELAY_S, befo
     )
 
 
-def start_matching(spark: SparkSession, root: str, trigger: dict | None = None):
-    """Joins the landed views and purchases as they come; appends to ``<root>/pairs``."""
-    sides = [spark.readStream.schema(ACTION).parquet(f"{root}/{name}/batch=*") for name in ("purchases", "views")]
-    stream = matched(*sides).writeStream.format("parquet").option("path", f"{root}/pairs")
-    return stream.option("checkpointLocation", f"{root}/_matching").trigger(**(trigger or {"availableNow": True})).start()
+def without_view(purchases: DataFrame) -> DataFrame:
+    """The answer to those of the carried ``purchases`` that found no view."""
+    nothing = F.lit(None).cast("bigint")
+    return purchases.where("not found").select(
+        F.col("seq").alias("buy_seq"), nothing.alias("view_seq"), "user_id", F.col("item_id").alias("buy_item_id"),
+        nothing.alias("view_item_id"), nothing.alias("seconds_before"),
+    )
+
+
+def match(snaps: BatchSnapshots, batch_id: int, before: dict[str, int], newest: dict[str, int], delay_s: int) -> None:
+    """Writes the batch's ``pairs``, and the views and purchases that rows of later batches can still match.
+
+    ``before`` and ``newest`` hold the newest time of each kind before and after the batch. Rows that
+    come later are at most ``delay_s`` older than that.
+    """
+    views, purchases = snaps.read("views", batch_id), snaps.read("purchases", batch_id)
+    open_views, waiting = snaps.read("open_views", batch_id - 1), snaps.read("waiting", batch_id - 1)
+    known = views if open_views is None else views.unionByName(open_views)
+    pairs = pairs_of(purchases, known)
+    asked = purchases.withColumn("found", F.lit(False))
+    if waiting is not None:
+        # No view of this batch or a later one is old enough for these.
+        over = F.col("ts_s") < F.lit(before.get("pv")).cast("bigint") - delay_s
+        over = F.coalesce(over, F.lit(False))
+        pairs = pairs.unionByName(pairs_of(waiting.where(~over), views)).unionByName(without_view(waiting.where(over)))
+        asked = asked.unionByName(waiting.where(~over))
+    snaps.write("pairs", batch_id, pairs)
+
+    answered = snaps.read("pairs", batch_id).select(F.col("buy_seq").alias("seq"), F.lit(True).alias("now")).distinct()
+    asked = asked.join(answered, "seq", "left").withColumn("found", F.col("found") | F.col("now").isNotNull()).drop("now")
+    if "pv" in newest:
+        asked = asked.where(~F.col("found") | (F.col("ts_s") >= newest["pv"] - delay_s))
+    snaps.write("waiting", batch_id, asked)
+    if "buy" in newest:
+        known = known.where(F.col("ts_s") >= newest["buy"] - delay_s - BEFORE_S)
+    snaps.write("open_views", batch_id, known)
+
+
+def start_sorting(log: DataFrame, root: str, trigger: dict | None = None):
+    """Sorts the log's rows by lateness and matches them; ``<root>/pairs`` holds what was found, ``<root>/late`` what came too late."""
+    stream = log.writeStream.foreachBatch(sort_and_match(BatchSnapshots(log.sparkSession, root)))
+    return stream.option("checkpointLocation", f"{root}/_sorting").trigger(**(trigger or {"availableNow": True})).start()
 
 
 def views_before_purchases(spark: SparkSession, root: str) -> DataFrame:
     """The pairs found so far; purchases that still wait for a view are answered without one."""
-    pairs = spark.read.schema(PAIR).parquet(f"{root}/pairs")
-    waiting = BatchSnapshots(spark, root).read_all("purchases").join(pairs.select(F.col("buy_seq").alias("seq")), "seq", "left_anti")
-    nothing = F.lit(None).cast("bigint")
-    return pairs.union(waiting.select("seq", nothing, "user_id", "item_id", nothing, nothing))
+    snaps = BatchSnapshots(spark, root)
+    last = snaps.last_batch("newest")
+    if last is None:
+        return spark.createDataFrame([], PAIR)
+    return snaps.read_all("pairs").drop("batch").unionByName(without_view(snaps.read("waiting", last)))
 
 
 def views_before_purchase_stream(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Every purchase with each view of the same user in the hour before it, from two running streams."""
     root = root or scratch_path(spark, "purchase_views")
     run_to_end(start_sorting(read_table_stream(spark, base_dir, "user_behavior", max_files_per_trigger), root))
-    run_to_end(start_matching(spark, root))
     return views_before_purchases(spark, root)
 
 

@@ -61,6 +61,17 @@ def test_matching_goes_on_and_forgets_old_rows(spark, scratch):
     assert answered == 1
 
 
+def test_only_rows_that_can_still_match_are_carried_on(spark, scratch):
+    t = 1_793_577_600
+    rows = [(1, 5, 1, 0, "pv", t), (2, 5, 2, 0, "buy", t), (3, 6, 2, 0, "buy", t), (4, 5, 1, 0, "pv", t + 50_000), (5, 5, 2, 0, "buy", t + 50_000)]
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).coalesce(1).write.parquet(f"{scratch}/in/user_behavior.parquet")
+    got = purchase_views.views_before_purchase_stream(spark, f"{scratch}/in", root=f"{scratch}/out").collect()
+    assert {(r.buy_seq, r.view_seq) for r in got} == {(2, 1), (3, None), (5, 4)} and len(got) == 3
+    carried = lambda name: {r.seq for r in spark.read.parquet(f"{scratch}/out/{name}").collect()}
+    # Purchase 3 is still to be answered.
+    assert carried("open_views") == {4} and carried("waiting") == {3, 5}
+
+
 def test_cart_scores_rank_bought_carts_first(spark, sf_small, scratch):
     scores = cart_scores.cart_purchase_scores(spark, sf_small, f"{scratch}/report").cache()
     quality = spark.read.parquet(f"{scratch}/report").first()
