@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import MIX, read_table, row_key, shuffle_buckets
+from riverbed.llm.common import MIX, in_parts, read_table, row_key, shuffle_buckets
 from riverbed.session import scratch_path
 
 MIN_DOCS = 10
@@ -150,7 +150,7 @@ def line_counts(docs: DataFrame) -> DataFrame:
         def rows() -> pa.RecordBatch:
             return pa.record_batch({"key": pa.array(list(held), pa.binary()), "n": pa.array(list(held.values()), pa.int64())})
 
-        for batch in batches:
+        for batch in in_parts(batches):
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 held.update({k for k in map(line_key, (text or b"").split(b"\n")) if k})
                 if len(held) >= HELD_KEYS:
@@ -214,7 +214,7 @@ class Ledger:
 def reported_lines(batches: Iterator[pa.RecordBatch], shipped: Broadcast | None, shards: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
     """Each batch, and for each of its texts the line keys that the filters report as blocked, false reports included."""
     filters = {s: CuckooFilter.load(f) for s, f in shipped.value.items()} if shipped else None
-    for batch in batches:
+    for batch in in_parts(batches):
         found = [list({k for k in map(line_key, (text or b"").split(b"\n")) if k}) for text in batch.column("text").cast(pa.binary()).to_pylist()]
         keys = [k for mine in found for k in mine]
         if filters is not None and keys:
@@ -231,7 +231,7 @@ def empty_ledger(spark: SparkSession, min_docs: int = MIN_DOCS, shards: int | No
 
 
 def without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         out: dict[str, list] = {"n_lines": [], "n_dropped": [], "kept": []}
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         for text, blocked in zip(texts, batch.column("blocked").to_pylist()):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import ints, pack, read_table, unpack, utf8
+from riverbed.llm.common import in_parts, ints, pack, read_table, unpack, utf8
 from riverbed.llm.near_documents import IS_SPACE, LOWER, shingles
 from riverbed.llm.substrings import PieceHash
 
@@ -181,7 +181,7 @@ def _id_place() -> Column:
 def _document_words(batches: Iterator[pa.RecordBatch], bits: np.ndarray, among: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Distinct words of the documents whose bit is set: their hashes, or their places in the sorted hashes ``among``."""
     read = Reader(np.empty(0, np.uint64))
-    for batch in batches:
+    for batch in in_parts(batches):
         place = ints(batch.column("place"))
         mine = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
         data, at = utf8(batch.column("text"))
@@ -244,7 +244,7 @@ def insulting_words(texts: DataFrame, reviewed: DataFrame) -> np.ndarray:
 
 def _read(batches: Iterator[pa.RecordBatch], insults: np.ndarray, with_features: bool) -> Iterator[pa.RecordBatch]:
     read = Reader(insults)
-    for batch in batches:
+    for batch in in_parts(batches):
         data, at = utf8(batch.column("text"))
         found = [read(data[a:b], with_features) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
         yield pa.record_batch(
@@ -292,7 +292,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, known = Reader(insults), shipped.value
-        for batch in batches:
+        for batch in in_parts(batches):
             data, at = utf8(batch.column("text"))
             z = []
             for a, b in zip(at[:-1].tolist(), at[1:].tolist()):

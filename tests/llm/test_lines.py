@@ -5,8 +5,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from riverbed.llm.lines import CuckooFilter, drop_blocked_lines, empty_ledger, line_key
+from riverbed.llm.lines import CuckooFilter, drop_blocked_lines, empty_ledger, line_key, reported_lines, without_lines
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -74,3 +75,14 @@ def test_cuckoo_filter_takes_keys_out_again():
     assert again.contains(part(1000, 2000)).all()
     assert again.contains(part(0, 1000)).mean() < 0.01
     assert not CuckooFilter(expected=1).insert(keys[:100])
+
+
+def test_texts_come_back_in_small_batches():
+    """What a task holds beside its input does not follow the size of a batch."""
+    n = 2500
+    batch = pa.record_batch({"row": pa.array(range(n)), "text": pa.array(["a\nb"] * n), "blocked": pa.array([[line_key(b"b")]] * n)})
+    kept = list(without_lines([batch]))
+    assert [b.num_rows for b in kept] == [1000, 1000, 500]
+    assert [x for b in kept for x in b.column("row").to_pylist()] == list(range(n))
+    assert {x for b in kept for x in b.column("kept").to_pylist()} == {"a"}
+    assert [(b.num_rows, len(found)) for b, found in reported_lines([batch], None, 1)] == [(1000, 1000), (1000, 1000), (500, 500)]
