@@ -8,7 +8,7 @@ Between micro-batches only the counts of hours that can still change are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.running import Running, running
@@ -25,59 +25,80 @@ COLUMNS = ["hour_start", "behavior", "revision", "op", "n", "cause_seq"]
 OPEN = "hour long, behavior string, n long, revision long"
 
 
-def _closing_rows(judged: DataFrame, hours: DataFrame) -> DataFrame:
-    """``hour, cause_seq``: the first row past each of the hours, from rows that entered a new hour."""
-    entered = judged.where(F.col("before").isNull() | (F.col("hour") > F.floor(F.col("before") / HOUR_S))).select("hour", "seq")
-    marks = entered.unionByName(hours.select("hour", F.lit(None).cast("long").alias("seq")))
-    marks = marks.groupBy("hour").agg(F.min("seq").alias("seq")).withColumn("back", -F.col("hour"))
-    return running(marks, [Running("cause_seq", "min", F.col("seq"))], ["back"], inclusive=False).select("hour", "cause_seq")
+def _closing_rows(slices: DataFrame, kept: DataFrame) -> DataFrame:
+    """``hour, cause_seq, refused_seq, ts_s`` for each hour: the first row past its end, the first one past the time for corrections, the hour's last time."""
+    none = F.lit(None).cast("long")
+    marks = slices.select("hour", "seq", none.alias("settling_seq"), "ts_s")
+    marks = marks.unionByName(slices.select(F.col("settled").alias("hour"), none.alias("seq"), F.col("seq").alias("settling_seq"), none.alias("ts_s")))
+    marks = marks.unionByName(kept.select("hour", none.alias("seq"), none.alias("settling_seq"), none.alias("ts_s")))
+    marks = marks.groupBy("hour").agg(F.min("seq").alias("seq"), F.min("settling_seq").alias("settling_seq"), F.max("ts_s").alias("ts_s"))
+    firsts = [Running("cause_seq", "min", F.col("seq")), Running("refused_seq", "min", F.col("settling_seq"))]
+    marks = running(marks.withColumn("back", -F.col("hour")), firsts, ["back"], inclusive=False)
+    return marks.select("hour", "cause_seq", "refused_seq", "ts_s")
 
 
 def correct_counts(snaps: BatchSnapshots, corrected_for_s: int = CORRECTED_FOR_S):
-    """``foreachBatch`` handler that writes ``changes`` and ``refused`` rows."""
+    """``foreachBatch`` handler that writes ``changes`` and ``refused`` rows.
+
+    Whether a row comes late depends only on its hour and on where the first row
+    past that hour stands. Those places come from a count per hour and behavior,
+    so only late rows are put in order.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = snaps.read_carry(batch_id - 1)
-        rows = valid_actions(batch).where("ts_s >= 0").withColumn("hour", F.floor(F.col("ts_s") / HOUR_S))
-        judged = running(rows, [Running("earlier", "max", F.col("ts_s"))], ["seq"], inclusive=False)
-        judged = judged.withColumn("before", F.greatest("earlier", F.lit(newest).cast("long"))).drop("earlier")
-        past_end = F.coalesce(F.col("before") - (F.col("hour") + 1) * HOUR_S, F.lit(-1))
-        judged = judged.withColumn("past_end", past_end).persist()
+        before = snaps.read_carry(batch_id - 1)
+        kept = snaps.read("open", batch_id - 1)
+        kept = batch.sparkSession.createDataFrame([], OPEN) if kept is None else kept
+        hour_end = (F.col("hour") + 1) * HOUR_S
+        held = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return df
+
         try:
-            snaps.write("refused", batch_id, judged.where(F.col("past_end") >= corrected_for_s).select(*batch.columns))
-            known = [t for t in (newest, judged.agg(F.max("ts_s")).first()[0]) if t is not None]
+            rows = hold(valid_actions(batch).where("ts_s >= 0").withColumn("hour", F.floor(F.col("ts_s") / HOUR_S)))
+            settled = F.floor((F.col("ts_s") - corrected_for_s) / HOUR_S).alias("settled")
+            slices = hold(rows.groupBy(*SLICE, settled).agg(F.count("*").alias("n"), F.min("seq").alias("seq"), F.max("ts_s").alias("ts_s")))
+            closing = hold(_closing_rows(slices, kept))
+            known = [t for t in (before, closing.agg(F.max("ts_s")).first()[0]) if t is not None]
             newest = max(known, default=-1)
-            is_closed = (F.col("hour") + 1) * HOUR_S <= newest
 
-            in_time = judged.where("past_end < 0").groupBy(*SLICE).agg(F.count("*").alias("n"), F.lit(None).cast("long").alias("revision"))
-            kept = snaps.read("open", batch_id - 1)
-            counts = in_time if kept is None else in_time.unionByName(kept).groupBy(*SLICE).agg(F.sum("n").alias("n"), F.max("revision").alias("revision"))
-            closing = counts.where(F.col("revision").isNull() & is_closed)
-            given = closing.join(_closing_rows(judged, closing), "hour").select(*SLICE, F.lit(0).cast("long").alias("revision"), "n", "cause_seq")
+            def is_past(seq: str, end: Column) -> Column:
+                return F.coalesce(F.col("seq") > F.col(seq), F.lit(False)) | (end <= F.lit(-1 if before is None else before))
 
-            late = judged.where(F.col("past_end").between(0, corrected_for_s - 1)).select("seq", *SLICE)
-            late = running(late, [Running("nth", "count")], ["seq"], SLICE)
+            past = rows.join(closing.select("hour", "cause_seq", "refused_seq"), "hour").where(is_past("cause_seq", hour_end))
+            past = hold(past.select(*batch.columns, "hour", is_past("refused_seq", hour_end + corrected_for_s).alias("refused")))
+            snaps.write("refused", batch_id, past.where("refused").select(*batch.columns))
+
+            no_revision = F.lit(None).cast("long").alias("revision")
+            counts = slices.select(*SLICE, "n", no_revision).unionByName(past.select(*SLICE, F.lit(-1).cast("long").alias("n"), no_revision))
+            counts = counts.unionByName(kept).groupBy(*SLICE).agg(F.sum("n").alias("n"), F.max("revision").alias("revision"))
+            counts = hold(counts.where("n > 0"))
+            given = counts.where(F.col("revision").isNull() & (hour_end <= newest)).join(closing, "hour")
+            given = given.select(*SLICE, F.lit(0).cast("long").alias("revision"), "n", "cause_seq", F.lit("give").alias("op"))
+
+            late = running(past.where("not refused").select("seq", *SLICE), [Running("nth", "count")], ["seq"], SLICE)
             last = counts.select(*SLICE, F.col("n").alias("old"), F.coalesce("revision", F.lit(0)).alias("given"))
             late = late.join(last, SLICE, "left").select(
                 *SLICE,
                 (F.coalesce("given", F.lit(-1)) + F.col("nth")).alias("revision"),
                 (F.coalesce("old", F.lit(0)) + F.col("nth")).alias("n"),
                 F.col("seq").alias("cause_seq"),
+                F.explode(F.array(F.lit("give"), F.lit("withdraw"))).alias("op"),
             )
-            give = given.unionByName(late).withColumn("op", F.lit("give"))
-            withdraw = late.where("revision > 0").withColumn("n", F.col("n") - 1).withColumn("op", F.lit("withdraw"))
-            snaps.write("changes", batch_id, give.unionByName(withdraw))
+            late = late.where("op = 'give' or revision > 0").withColumn("n", F.when(F.col("op") == "give", F.col("n")).otherwise(F.col("n") - 1))
+            snaps.write("changes", batch_id, given.unionByName(late))
 
-            newer = late.groupBy(*SLICE).agg(F.max("n").alias("new_n"), F.max("revision").alias("new_revision"))
+            newer = snaps.read("changes", batch_id).where("op = 'give'").groupBy(*SLICE).agg(F.max("n").alias("new_n"), F.max("revision").alias("new_revision"))
             after = counts.join(newer, SLICE, "full").select(
-                *SLICE,
-                F.coalesce("new_n", "n").alias("n"),
-                F.coalesce("new_revision", "revision", F.when(is_closed, F.lit(0))).cast("long").alias("revision"),
+                *SLICE, F.coalesce("new_n", "n").alias("n"), F.coalesce("new_revision", "revision").alias("revision")
             )
-            snaps.write("open", batch_id, after.where((F.col("hour") + 1) * HOUR_S + corrected_for_s > newest))
+            snaps.write("open", batch_id, after.where(hour_end + corrected_for_s > newest))
             snaps.write_carry(batch_id, newest if known else None)
         finally:
-            judged.unpersist()
+            for df in held:
+                df.unpersist()
 
     return handle
 

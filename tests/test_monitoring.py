@@ -12,6 +12,7 @@ from riverbed.plans import events, monitoring
 from riverbed.sources import change_log
 from riverbed.sources.tables import SCHEMAS
 from riverbed.streaming import count_corrections
+from riverbed.streaming.ordered import BatchSnapshots
 from tests.oracle import assert_same
 from tests.test_streams_more import restart_run
 
@@ -86,6 +87,29 @@ def test_late_actions_replace_a_count(spark, scratch, cuts):
     assert [r.seq for r in spark.read.parquet(f"{scratch}/out/refused").collect()] == [9]
 
 
+def test_a_batch_is_read_once(spark, scratch):
+    """Made-up actions: disordered, some twice, some with nulls, corrected for an hour and a half."""
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    times = [600 * (i + (-1) ** i * (i * 7 % 23)) for i in range(120)]
+    rows = [(i, None if i % 17 == 3 else 1, 1, None, None if i % 19 == 5 else "pv", None if i % 29 == 7 else t) for i, t in enumerate(times)]
+    rows = [r for r in rows for _ in range(1 + (r[0] % 5 == 0))]
+    handle = count_corrections.correct_counts(BatchSnapshots(spark, scratch), corrected_for_s=5400)
+    for n, part in enumerate((rows[:70], rows[70:])):
+        handle(spark.createDataFrame(part, SCHEMAS["user_behavior"]).mapInArrow(watched, SCHEMAS["user_behavior"]), n)
+    assert read.value == len(rows)
+
+    valid = [r for r in rows if r[1] and r[4] and r[5] is not None and r[5] >= 0]
+    newest = lambda r: max((x[5] for x in valid if x[0] < r[0]), default=-1)
+    refused = [r for r in valid if newest(r) - (r[5] // 3600 + 1) * 3600 >= 5400]
+    assert refused and sorted(r.seq for r in spark.read.parquet(f"{scratch}/refused").collect()) == [r[0] for r in refused]
+
+
 def test_change_log_goes_on_where_it_stopped(spark, sf_small, scratch):
     assert assert_same(change_log.source_kv_changes(spark, sf_small), change_log.SOURCE_KV_CHANGES_SQL, sf_small) > 0
     rows = [(i, f"k{i % 3}", START, [None, "", " x "][i % 3]) for i in range(9)]
