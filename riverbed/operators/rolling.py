@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.running import AGGREGATES, COMBINERS, DEFAULT_CHUNK_ROWS, Running, running
 
+#: Rows of a key up to which one task joins all its texts.
+WHOLE_ROWS = 4096
+
 
 def rolling_sum(df: DataFrame, key: str, value: str, order: Sequence[str], out: str) -> DataFrame:
     """Running BIGINT sum of ``value`` per ``key``."""
@@ -68,22 +71,27 @@ def running_concat(
     column per numeric running aggregate in ``specs`` (same pass, same carry).
 
     The output grows with every row of a key (quadratic in the key's size),
-    but the work is spread: each ``(key, chunk)`` joins its own prefix, and
-    the joined text of the key's earlier chunks is carried in by a join, so
-    a task holds one chunk of rows, never a whole key.
+    but the work is spread: a key of more than ``WHOLE_ROWS`` (or
+    ``chunk_rows``) rows is cut into chunks, each ``(key, chunk)`` joins its own
+    prefix, and the joined text of the key's earlier chunks is carried in by a
+    join. Smaller keys stay whole, so their rows are shuffled only once. The
+    large keys are broadcast: each stands for millions of characters of output.
     """
     by = list(by)
-    base = df.withColumn("__chunk", F.floor(F.col(order[0]) / F.lit(chunk_rows)).cast("bigint")).withColumn("__txt", text)
+    large = df.groupBy(*by).agg(F.count("*").alias("__rows")).where(F.col("__rows") > min(chunk_rows, WHOLE_ROWS))
+    base = df.join(F.broadcast(large), by, "left").withColumn("__txt", text)
+    base = base.withColumn("__chunk", F.when(F.col("__rows").isNotNull(), F.floor(F.col(order[0]) / F.lit(chunk_rows)).cast("bigint")))
     for i, s in enumerate(specs):
         base = base.withColumn(f"__m{i}", s.measure())
     in_chunk = Window.partitionBy(*by, "__chunk").orderBy(*order)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    inner = base.withColumn("__pre", F.array_join(F.collect_list("__txt").over(upto), sep)).withColumn(
-        "__rn", F.row_number().over(in_chunk)
-    )
+    whole = F.listagg("__txt", F.lit(sep)).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    length = F.sum(F.octet_length("__txt") + len(sep.encode())).over(upto) - len(sep.encode())
+    inner = base.withColumn("__pre", F.substring(whole.cast("binary"), F.lit(1), length.cast("int")).cast("string"))
+    inner = inner.withColumn("__pre", F.coalesce("__pre", F.lit(""))).withColumn("__rn", F.row_number().over(in_chunk))
     for i, s in enumerate(specs):
         inner = inner.withColumn(f"__r{i}", AGGREGATES[s.kind](f"__m{i}").over(upto))
-    per_chunk = base.groupBy(*by, "__chunk").agg(
+    per_chunk = base.where(F.col("__rows").isNotNull()).groupBy(*by, "__chunk").agg(
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("__txt").alias("t")))), lambda r: r["t"]),
             sep,

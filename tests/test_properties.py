@@ -94,3 +94,15 @@ def test_running_concat_equals_brute_force(spark, rows, chunk):
     assert list(out["__first"]) == first
     assert list(out["n"]) == list(pdf.groupby("k").cumcount() + 1)
     assert list(out["longest"]) == list(pdf["t"].str.len().groupby(pdf["k"]).cummax())
+
+
+def test_running_concat_shuffles_rows_of_small_keys_once(spark):
+    from riverbed.operators.rolling import running_concat
+
+    texts = ["a", None, "é", "", "a"]
+    df = spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts * 2)], "seq long, k long, t string")
+    out = running_concat(df, ["k"], ["seq"], F.col("t"), " || ", "joined")
+    got = {r.seq: r.joined for r in out.collect()}
+    assert got == {i: " || ".join(t for t in (texts * 2)[i % 2 : i + 1 : 2] if t is not None) for i in range(10)}
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1 and "Join" not in final
