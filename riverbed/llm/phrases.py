@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import MIX, bucket_of, groups, pack, read_table, shuffle_buckets, unpack_all, utf8
+from riverbed.llm.common import MIX, bucket_of, groups, pack, read_table, shuffle_buckets, squeeze, unpack_all, unsqueeze, utf8
 from riverbed.llm.near_documents import LOWER
 from riverbed.llm.substrings import PieceHash
 from riverbed.session import scratch_path
@@ -43,6 +43,8 @@ PART_BITS = 16
 SLICE = 1 << 20
 #: Sequences in a container before it bursts, and in all containers of a task before some are handed on.
 BURST, HELD = 4096, 500_000
+#: Sequences of several slices that are added up before they go to the containers.
+WAITING = 200_000
 
 ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 IS_GAP = ENDS_PIECE | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
@@ -208,9 +210,19 @@ def sequences(words: Words, filters: list[np.ndarray]) -> np.ndarray:
     return found
 
 
+def distinct(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different sequence once, with its counts added up."""
+    mixed = found[:, 0]
+    for k in range(1, LONGEST):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX + found[:, k]
+    order = np.argsort(mixed)
+    start = groups(mixed[order])[:-1]
+    return found[order[start]], np.add.reduceat(n[order], start)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of sequences, and the spelling of each hashed word, by language and bucket."""
-    piece_hash, tries, names, seen = PieceHash(), {}, {}, {}
+    """Sorted runs of sequences, and the spelling of the words that may be in a phrase, by language and bucket."""
+    piece_hash, tries, waiting, names, seen = PieceHash(), {}, {}, {}, {}
 
     def packed(lang: str, key: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         bucket = bucket_of(key, buckets)
@@ -219,7 +231,10 @@ def _runs(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], buckets:
         for a, b in zip(cut[:-1].tolist(), cut[1:].tolist()):
             mine, row = order[a:b], {"sequences": None, "n": None, "hashes": None, "spelling": None}
             for name, values in columns.items():
-                row[name] = b"\n".join(values[mine].tolist()) if name == "spelling" else pack(values[mine].T.reshape(-1))
+                if name == "spelling":
+                    row[name] = b"\n".join(values[mine].tolist())
+                else:
+                    row[name] = squeeze(values[mine].T.tobytes()) if name == "sequences" else pack(values[mine])
             yield pa.record_batch(
                 {"lang": pa.array([lang]), "bucket": pa.array([bucket[mine[0]]], pa.int32())}
                 | {name: pa.array([x], pa.binary()) for name, x in row.items()}
@@ -231,30 +246,37 @@ def _runs(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], buckets:
             if len(found):
                 yield from packed(names[lang], (found[:, 0] * MIX + found[:, 1]) * MIX + found[:, 2], sequences=found, n=n)
 
+    def count(least: int) -> None:
+        """Adds the waiting sequences to the tries once there are ``least`` of them."""
+        if sum(len(n) for parts in waiting.values() for _, n in parts) >= least:
+            for lang, parts in waiting.items():
+                tries.setdefault(lang, PhraseTrie()).add(*distinct(*map(np.concatenate, zip(*parts))))
+            waiting.clear()
+
     for batch in batches:
         for x in set(batch.column("lang").to_pylist()):
             names[int.from_bytes(blake2b(x.encode(), digest_size=4).digest(), "little")] = x
         for words in words_of(batch, piece_hash):
             found = sequences(words, filters)
+            starts_pair = found[:, 1] != 0
+            in_phrase = starts_pair | np.concatenate(([False], starts_pair))[: len(found)]
             for lang in np.unique(words.lang).tolist():
-                mine = np.flatnonzero(words.lang == lang)
-                own = found[mine]
-                mixed = own[:, 0]
-                for k in range(1, LONGEST):
-                    mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX + own[:, k]
-                _, first, n = np.unique(mixed, return_index=True, return_counts=True)
-                tries.setdefault(lang, PhraseTrie()).add(own[first], n)
-                hashed, at = np.unique(own[:, 0], return_index=True)
+                mine = words.lang == lang
+                waiting.setdefault(lang, []).append(distinct(found[mine], np.ones(np.count_nonzero(mine), np.int64)))
+                mine = np.flatnonzero(mine & in_phrase)
+                hashed, at = np.unique(words.hashed[mine], return_index=True)
                 known = seen.setdefault(lang, set())
-                new = [(h, mine[i]) for h, i in zip(hashed.tolist(), at.tolist()) if h and h not in known]
+                new = [(h, mine[i]) for h, i in zip(hashed.tolist(), at.tolist()) if h not in known]
                 if new:
                     known.update(h for h, _ in new)
                     text = words.text.tobytes()
                     spelling = np.array([text[words.begin[i] : words.end[i]] for _, i in new] + [None], object)[:-1]
                     hashes = np.array([h for h, _ in new], np.uint64)
                     yield from packed(names[lang], hashes, hashes=hashes, spelling=spelling)
+            count(WAITING)
             if sum(t.size for t in tries.values()) > HELD:
                 yield from handed_on(HELD // 2)
+    count(0)
     yield from handed_on(0)
 
 
@@ -267,7 +289,7 @@ def _merged(table: pa.Table, min_count: int) -> pa.Table:
     lang, words, counts, spelled = table["lang"][0], [], [], []
     runs = [x for x in table["sequences"].to_pylist() if x]
     if runs:
-        found = np.concatenate([unpack_all([x], np.uint64).reshape(LONGEST, -1).T for x in runs])
+        found = np.concatenate([np.frombuffer(unsqueeze(x), np.uint64).reshape(LONGEST, -1).T for x in runs])
         n = unpack_all([x for x in table["n"].to_pylist() if x], np.int64)
         order = np.lexsort(found.T[::-1])
         found, n = found[order], n[order]
@@ -302,7 +324,7 @@ def _merged(table: pa.Table, min_count: int) -> pa.Table:
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
-    """(lang, words, n) of all phrases of up to four words found often enough, and (lang, word, spelling).
+    """(lang, words, n) of all phrases of up to four words found often enough, and (lang, word, spelling) of their words.
 
     ``words`` holds word hashes; the phrase without words has the number of all words of its language.
     """

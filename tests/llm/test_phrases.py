@@ -5,8 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from riverbed.llm import phrases
+from riverbed.llm.common import unpack, unsqueeze
 
 
 def brute(docs, least, top):
@@ -78,10 +80,35 @@ def test_trie_bursts_and_spills_without_losing_counts():
 
 def test_slices_end_with_a_piece(spark, monkeypatch):
     docs = made_up(40)
-    import pyarrow as pa
-
     batch = pa.record_batch({"lang": pa.array([x or "und" for x, _ in docs]), "text": pa.array([t for _, t in docs])})
     whole = [w for part in phrases.words_of(batch, phrases.PieceHash()) for w in zip(part.hashed.tolist(), part.goes_on.tolist(), part.lang.tolist())]
     monkeypatch.setattr(phrases, "SLICE", 50)
     cut = [w for part in phrases.words_of(batch, phrases.PieceHash()) for w in zip(part.hashed.tolist(), part.goes_on.tolist(), part.lang.tolist())]
     assert cut == whole
+
+
+def test_runs_hold_every_sequence_and_spell_only_words_of_phrases(monkeypatch):
+    docs = [d for d in made_up(40) if d[0] == "en"] + [("en", "alone. " * 50), ("en", "sea alone")]
+    batch = pa.record_batch({"lang": pa.array([x for x, _ in docs]), "text": pa.array([t for _, t in docs])})
+    everything = [np.full(1 << phrases.SLOT_BITS - 3, 255, np.uint8)] * 2
+
+    def counted(rows):
+        total, spelled = Counter(), []
+        for row in (r for b in rows for r in b.to_pylist()):
+            if row["sequences"]:
+                found = np.frombuffer(unsqueeze(row["sequences"]), np.uint64).reshape(phrases.LONGEST, -1).T
+                for sequence, n in zip(found.tolist(), unpack(row["n"], np.int64).tolist()):
+                    total[tuple(sequence)] += n
+            else:
+                spelled += row["spelling"].split(b"\n")
+        return total, sorted(spelled)
+
+    total, spelled = counted(phrases._runs(iter([batch]), everything, 7))
+    assert sum(total.values()) == sum(len(re.findall(r"[^ \t.,;:!?\x0A-\x0D]+", t or "")) for _, t in docs)
+    assert b"alone" in spelled and len(set(spelled)) == len(spelled)
+    for name, value in (("SLICE", 200), ("WAITING", 60), ("HELD", 100)):
+        monkeypatch.setattr(phrases, name, value)
+    assert counted(phrases._runs(iter([batch]), everything, 7)) == (total, spelled)
+
+    apart = pa.record_batch({"lang": ["en", "en"], "text": ["alone. " * 50, "deep sea"]})
+    assert counted(phrases._runs(iter([apart]), everything, 7))[1] == [b"deep", b"sea"]
